@@ -1,0 +1,21 @@
+"""SQL statements of query results, one ``NAME.sql`` file per query.
+
+Each statement runs in DuckDB over the landed tables registered as views
+under their names (``price_bars``, ``profiles``, ``fetch_log``, ``load_runs``,
+``universe``) and states what the job of the same name returns. The tests
+compare every job with its statement.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def statements() -> dict[str, str]:
+    """Map of query name to its SQL text."""
+    folder = resources.files(__name__)
+    return {
+        entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
+        for entry in sorted(folder.iterdir(), key=lambda e: e.name)
+        if entry.name.endswith(".sql")
+    }

@@ -9,6 +9,7 @@ produces the same table because every job is deterministic.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,20 +19,31 @@ from pyspark.sql import functions as F
 def work_dir(spark: SparkSession) -> str:
     """Shared scratch folder of the cluster: the session's checkpoint directory.
 
-    Jobs that cut lineage or stage tables write below it, so every executor
-    sees the files. It must be set on the session (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``).
+    Jobs that cut lineage, keep stream progress or stage tables write below
+    it, so every executor sees the files. It is read from the session
+    (``SparkContext.setCheckpointDir`` or ``spark.checkpoint.dir``). Only in
+    local mode, where driver and executors share one machine, is a fresh
+    folder made when neither is set.
     """
-    sc_dir = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    sc_dir = sc.getCheckpointDir()
     if sc_dir:
         return sc_dir.rstrip("/")
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-        return conf_dir.rstrip("/")
+        sc.setCheckpointDir(conf_dir)
+        return (sc.getCheckpointDir() or conf_dir).rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickerframe-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
+def new_work_path(spark: SparkSession, name: str) -> str:
+    """A fresh, unused path below the shared work folder."""
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -89,3 +101,49 @@ def publish_views(relations: dict[str, DataFrame]) -> dict[str, DataFrame]:
     for name, df in relations.items():
         df.createOrReplaceTempView(name)
     return relations
+
+
+class SnapshotTable:
+    """A table kept as numbered full snapshots below one root folder.
+
+    Plain Parquet has no ``MERGE``, so an upsert writes the new content to the
+    next snapshot folder and readers take the newest complete one. A snapshot
+    is complete once Spark's commit marker is present. Writing snapshot ``n``
+    again replaces it, which makes a retried micro-batch or refresh step
+    idempotent, and a step never writes over a path it reads.
+    """
+
+    MARKER = "_SUCCESS"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/v{version:010d}"
+
+    def versions(self) -> list[int]:
+        fs, hpath = _fs(self.spark, self.root)
+        if not fs.exists(hpath):
+            return []
+        found = []
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
+                marker = self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), self.MARKER)
+                if fs.exists(marker):
+                    found.append(int(name[1:]))
+        return sorted(found)
+
+    def latest(self, before: int | None = None) -> int | None:
+        """The newest complete snapshot, optionally older than ``before``."""
+        vs = [v for v in self.versions() if before is None or v < before]
+        return vs[-1] if vs else None
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        v = self.latest() if version is None else version
+        return None if v is None else self.spark.read.parquet(self.path(v))
+
+    def write(self, df: DataFrame, version: int, sort_by: list[str] | None = None) -> None:
+        out = df.sortWithinPartitions(*sort_by) if sort_by else df
+        out.write.mode("overwrite").parquet(self.path(version))

@@ -33,7 +33,9 @@ from tickerframe.config import (
 PERIOD_KEYS = ("ticker", "range")
 SNAPSHOT_KEYS = ("as_of", "ticker", "range")
 
-r = F.col("daily_return")
+def _r() -> Column:
+    """The daily return column."""
+    return F.col("daily_return")
 
 
 def _w(keys: Sequence[str]):
@@ -101,7 +103,7 @@ def _iso(value: date | str) -> str:
 
 def valid_returns(slices: DataFrame) -> DataFrame:
     """Rows of a slice that have a return."""
-    return slices.where(r.isNotNull())
+    return slices.where(_r().isNotNull())
 
 
 def require_benchmark(slices: DataFrame, benchmark: str, keys: Sequence[str] = PERIOD_KEYS) -> DataFrame:
@@ -126,7 +128,7 @@ def wealth_index(slices: DataFrame, keys: Sequence[str] = PERIOD_KEYS) -> DataFr
     NULL before the first valid return; a row without a return repeats the
     wealth so far (callers that want only valid rows filter first).
     """
-    return slices.withColumn("wealth", F.product(1 + r).over(_run(keys)))
+    return slices.withColumn("wealth", F.product(1 + _r()).over(_run(keys)))
 
 
 def drawdown_series(slices: DataFrame, seed_peak: bool = False, keys: Sequence[str] = PERIOD_KEYS) -> DataFrame:
@@ -169,20 +171,20 @@ def period_rolling_volatility(
     """Annualised deviation of the last ``window`` valid returns, once ``min_periods`` exist."""
     frame = _w(keys).rowsBetween(1 - window, Window.currentRow)
     df = valid_returns(slices)
-    df = df.withColumn("_n", F.count(r).over(frame)).withColumn(
-        "volatility", F.stddev_samp(r).over(frame) * F.lit(math.sqrt(periods))
+    df = df.withColumn("_n", F.count(_r()).over(frame)).withColumn(
+        "volatility", F.stddev_samp(_r()).over(frame) * F.lit(math.sqrt(periods))
     )
     return df.where(F.col("_n") >= min_periods).drop("_n")
 
 
 def gain_loss_days(slices: DataFrame, keys: Sequence[str] = PERIOD_KEYS) -> DataFrame:
     """Per period and side (``gain`` for r >= 0, ``loss`` for r < 0): day count and mean return."""
-    side = F.when(r >= 0, F.lit("gain")).otherwise(F.lit("loss"))
+    side = F.when(_r() >= 0, F.lit("gain")).otherwise(F.lit("loss"))
     return (
         valid_returns(slices)
         .withColumn("side", side)
         .groupBy(*keys, "side")
-        .agg(F.count(F.lit(1)).alias("days"), F.avg(r).alias("avg_return"))
+        .agg(F.count(F.lit(1)).alias("days"), F.avg(_r()).alias("avg_return"))
     )
 
 
@@ -230,18 +232,18 @@ def kpi_panel(
     over the same keys, so Spark shuffles the slices once.
     """
     s = require_benchmark(slices, benchmark, keys)
-    valid = r.isNotNull()
-    wealth = F.product(1 + r).over(_run(keys))
+    valid = _r().isNotNull()
+    wealth = F.product(1 + _r()).over(_run(keys))
     s = s.withColumn("_wealth", F.when(valid, wealth))
     s = s.withColumn("_peak", F.max("_wealth").over(_run(keys)))
     s = s.withColumn(
         "_dd", F.when(valid & (F.col("_peak") != 0), (F.col("_wealth") - F.col("_peak")) / F.col("_peak"))
     )
-    e = r - F.lit(float(rf) / periods)
+    e = _r() - F.lit(float(rf) / periods)
     agg = s.groupBy(*keys).agg(
         F.avg(e).alias("_mean_e"),
         F.stddev_samp(e).alias("_sd_e"),
-        F.stddev_samp(r).alias("_sd_r"),
+        F.stddev_samp(_r()).alias("_sd_r"),
         F.min("_dd").alias("max_drawdown"),
         F.min("date").alias("_d0"),
         F.max("date").alias("_d1"),

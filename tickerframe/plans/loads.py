@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 
 from tickerframe import schemas
 from tickerframe.operators import ingest, monitor
-from tickerframe.plans.tables import bars, landed, metadata
+from tickerframe.plans.tables import (
+    BARS_SQL,
+    LANDED_BARS_SQL,
+    METADATA_SQL,
+    PARSED_PROFILES_SQL,
+    bars,
+    landed,
+    metadata,
+    metadata_sql,
+)
 from tickerframe.sources.landed import scan_prices
 from tickerframe.sources.sinks import replace_table
 
@@ -113,3 +122,97 @@ def load_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per loader run: attempts by status, landed rows, tickers with rows, early stop."""
     t = landed(spark, base_dir)
     return monitor.load_run_summary(t.load_runs, t.fetch_log, t.price_bars)
+
+
+# ---------------------------------------------------------------------------
+# Results of the jobs above stated in SQL (DuckDB, over the landed tables
+# registered as views under their names); the tests compare each job with
+# the statement named after it.
+# ---------------------------------------------------------------------------
+
+DAILY_PRICE_LOAD_SQL = "WITH " + BARS_SQL + "\nSELECT date, ticker, open, high, low, close, volume FROM bars"
+
+NORMALIZE_BAR_DATES_SQL = (
+    "WITH " + LANDED_BARS_SQL + "\nSELECT fetch_id, line_no, ticker, trading_date FROM landed_bars"
+)
+
+PROFILE_LOAD_SQL = (
+    "WITH " + METADATA_SQL + "\nSELECT ticker, company_name, sector, industry, market_cap, country, exchange FROM metadata"
+)
+
+LATEST_PROFILES_SQL = (
+    "WITH "
+    + metadata_sql(newest=True)
+    + "\nSELECT ticker, company_name, sector, industry, market_cap, country, exchange FROM metadata"
+)
+
+PARSE_PROFILES_SQL = (
+    "WITH "
+    + PARSED_PROFILES_SQL
+    + """
+SELECT fetch_id, ticker, fetched_at, valid, company_name, sector, industry, market_cap, country, exchange
+FROM parsed_profiles"""
+)
+
+FAILED_FETCH_SPLIT_SQL = (
+    "WITH "
+    + LANDED_BARS_SQL
+    + """,
+usable AS (
+    SELECT DISTINCT fetch_id FROM landed_bars WHERE ticker IS NOT NULL AND trading_date IS NOT NULL
+)
+SELECT f.fetch_id, f.run_id, f.ticker, f.started_at,
+       CASE f.status WHEN 'error' THEN 'error' WHEN 'empty' THEN 'empty' ELSE 'no_rows' END AS reason
+FROM fetch_log f
+WHERE f.status IN ('error', 'empty')
+   OR (f.status = 'ok' AND f.fetch_id NOT IN (SELECT fetch_id FROM usable))"""
+)
+
+SCAN_PRICES_WINDOW_SQL = (
+    "WITH "
+    + BARS_SQL
+    + """
+SELECT date, ticker, open, high, low, close, volume FROM bars
+WHERE date >= DATE '2024-01-01' AND ticker IN (SELECT ticker FROM universe)"""
+)
+
+STRICT_BACKFILL_LOAD_SQL = (
+    "WITH "
+    + LANDED_BARS_SQL.replace(
+        "FROM price_bars", "FROM price_bars WHERE run_id IN (SELECT run_id FROM load_runs WHERE mode = 'backfill')"
+    )
+    + BARS_SQL[len(LANDED_BARS_SQL):]
+    + """
+SELECT date, ticker, open, high, low, close, volume FROM bars
+WHERE NOT EXISTS (
+    SELECT 1 FROM fetch_log
+    WHERE status = 'error' AND run_id IN (SELECT run_id FROM load_runs WHERE mode = 'backfill'))"""
+)
+
+REFETCH_WORKLIST_SQL = """
+WITH latest AS (
+    SELECT ticker, arg_max(status, (started_at, fetch_id)) AS last_status, max(started_at) AS last_attempt_at
+    FROM fetch_log GROUP BY ticker
+)
+SELECT u.ticker, l.last_status, l.last_attempt_at
+FROM universe u LEFT JOIN latest l ON l.ticker = u.ticker
+WHERE l.last_status IS NULL OR l.last_status <> 'ok'"""
+
+LOAD_RUN_SUMMARY_SQL = """
+WITH a AS (
+    SELECT run_id, count(*) AS attempts,
+           count(*) FILTER (WHERE status = 'ok') AS ok_attempts,
+           count(*) FILTER (WHERE status = 'empty') AS empty_attempts,
+           count(*) FILTER (WHERE status = 'error') AS error_attempts
+    FROM fetch_log GROUP BY run_id
+),
+b AS (
+    SELECT run_id, count(*) AS bar_rows, count(DISTINCT ticker) AS tickers_with_bars
+    FROM price_bars GROUP BY run_id
+)
+SELECT r.run_id, r.started_at, r.finished_at, r.mode,
+       coalesce(a.attempts, 0) AS attempts, coalesce(a.ok_attempts, 0) AS ok_attempts,
+       coalesce(a.empty_attempts, 0) AS empty_attempts, coalesce(a.error_attempts, 0) AS error_attempts,
+       coalesce(b.bar_rows, 0) AS bar_rows, coalesce(b.tickers_with_bars, 0) AS tickers_with_bars,
+       r.finished_at IS NULL AS stopped
+FROM load_runs r LEFT JOIN a ON a.run_id = r.run_id LEFT JOIN b ON b.run_id = r.run_id"""

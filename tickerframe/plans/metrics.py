@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerframe.operators import compare, mart as mart_ops, series
-from tickerframe.plans.tables import BENCHMARK, bars, mart, metadata
+from tickerframe.plans.tables import BARS_SQL, BENCHMARK, MART_SQL, SERIES_SQL, bars, mart, metadata
 from tickerframe.sources.sinks import publish_views, replace_table
 
 
@@ -102,3 +102,87 @@ def benchmark_excess_return(
 ) -> DataFrame:
     """Excess cumulative return over the benchmark on the same date, scaled."""
     return compare.benchmark_excess(_cumulative(spark, base_dir), benchmark, scale)
+
+
+# ---------------------------------------------------------------------------
+# Results of the jobs above stated in SQL (DuckDB, over the landed tables
+# registered as views under their names).
+# ---------------------------------------------------------------------------
+
+_SERIES = "WITH " + BARS_SQL + SERIES_SQL
+
+DAILY_RETURNS_SQL = _SERIES + "\nSELECT date, ticker, close, prev_close, daily_return FROM returns"
+
+EXCESS_DAILY_RETURNS_SQL = (
+    _SERIES + "\nSELECT date, ticker, daily_return, daily_return - 0.04::DOUBLE / 252 AS excess_return FROM returns"
+)
+
+CUMULATIVE_RETURNS_SQL = _SERIES + "\nSELECT date, ticker, daily_return, cum_return FROM cumulative"
+
+ROLLING_VOLATILITY_SQL = _SERIES + "\nSELECT date, ticker, volatility FROM series"
+
+RETURN_DRAWDOWN_SQL = (
+    _SERIES
+    + """
+SELECT date, ticker, cum_return, running_max,
+       CASE WHEN running_max <> 0 THEN (cum_return - running_max) / running_max END AS drawdown
+FROM series"""
+)
+
+WEALTH_DRAWDOWN_SQL = (
+    _SERIES
+    + """
+SELECT date, ticker, cum_return, running_max,
+       CASE WHEN 1 + running_max <> 0 THEN (cum_return - running_max) / (1 + running_max) END AS drawdown
+FROM series"""
+)
+
+ROLLING_SHARPE_SQL = (
+    _SERIES + "\nSELECT date, ticker, CASE WHEN sd_e <> 0 THEN mean_e / sd_e * sqrt(252) END AS sharpe_ratio FROM series"
+)
+
+LIFETIME_CAGR_SQL = _SERIES + "\nSELECT ticker, final_cum_return, start_date, end_date, cagr FROM cagr"
+
+LIFETIME_CAGR_LAST_SQL = (
+    _SERIES
+    + """,
+last_cagr AS (
+    SELECT ticker, arg_max_null(cum_return, date) AS final_cum_return,
+           min(date) AS start_date, max(date) AS end_date
+    FROM cumulative GROUP BY ticker
+)
+SELECT ticker, final_cum_return, start_date, end_date,
+       CASE WHEN date_diff('day', start_date, end_date) <> 0 AND final_cum_return IS NOT NULL
+                 AND 1 + final_cum_return > 0
+            THEN pow(1 + final_cum_return, 365.0 / date_diff('day', start_date, end_date)) - 1 END AS cagr
+FROM last_cagr"""
+)
+
+MART_BUILD_SQL = (
+    "WITH "
+    + MART_SQL
+    + """
+SELECT date, ticker, company_name, sector, industry, price, daily_return, cum_return, volatility,
+       drawdown, sharpe_ratio, cagr
+FROM mart"""
+)
+
+TICKER_LIST_SQL = "WITH " + BARS_SQL + "\nSELECT DISTINCT ticker FROM bars ORDER BY ticker"
+
+TICKER_HISTORY_SQL = (
+    "WITH "
+    + MART_SQL
+    + """
+SELECT date, ticker, price, daily_return, cum_return, volatility, drawdown, cagr, sharpe_ratio
+FROM mart WHERE ticker = '^QMX' AND date >= DATE '2025-01-01' ORDER BY date"""
+)
+
+BENCHMARK_EXCESS_RETURN_SQL = (
+    _SERIES
+    + """
+SELECT s.date, s.ticker, s.cum_return / 100.0 AS stock_cum_return, b.cum_return / 100.0 AS benchmark_cum_return,
+       s.cum_return / 100.0 - coalesce(b.cum_return / 100.0, 0) AS excess_return
+FROM cumulative s
+LEFT JOIN (SELECT date, cum_return FROM cumulative WHERE ticker = '^QMX') b ON b.date = s.date
+WHERE s.ticker <> '^QMX'"""
+)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickerframe import schemas
 from tickerframe.operators import ingest, refresh
 from tickerframe.operators.mart import build_mart
-from tickerframe.plans.tables import landed, metadata
+from tickerframe.plans.tables import LANDED_BARS_SQL, landed, mart_sql, metadata
 from tickerframe.sources.sinks import SnapshotTable, new_work_path
 
 SORT = ["ticker", "date"]
@@ -84,3 +84,52 @@ def daily_refresh_replay(spark: SparkSession, base_dir: str) -> DataFrame:
         version += 1
         refresh_step(spark, bars, marts, updates, meta, version, newest=True)
     return marts.read(version)
+
+
+# ---------------------------------------------------------------------------
+# Results of the jobs above stated in SQL (DuckDB, over the landed tables
+# registered as views under their names): the mart over the bars a refresh
+# ends with, built in one pass.
+# ---------------------------------------------------------------------------
+
+INCREMENTAL_MART_REFRESH_SQL = (
+    "WITH "
+    + mart_sql(
+        LANDED_BARS_SQL
+        + """,
+clean AS (SELECT * FROM landed_bars WHERE ticker IS NOT NULL AND trading_date IS NOT NULL),
+stored AS (
+    SELECT * FROM clean WHERE fetched_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+    QUALIFY row_number() OVER (PARTITION BY ticker, trading_date ORDER BY fetched_at, fetch_id, line_no) = 1
+),
+updated AS (
+    SELECT * FROM clean WHERE fetched_at >= TIMESTAMPTZ '2026-07-01 00:00:00+00'
+    QUALIFY row_number() OVER (
+        PARTITION BY ticker, trading_date ORDER BY fetched_at DESC, fetch_id DESC, line_no DESC) = 1
+),
+bars AS (
+    SELECT trading_date AS date, ticker, open, high, low, close, volume FROM updated
+    UNION ALL
+    SELECT trading_date AS date, ticker, open, high, low, close, volume FROM stored s
+    WHERE NOT EXISTS (SELECT 1 FROM updated u WHERE u.ticker = s.ticker AND u.trading_date = s.trading_date)
+)"""
+    )
+    + "\nSELECT date, ticker, company_name, sector, industry, price, daily_return, cum_return, volatility,"
+    + " drawdown, sharpe_ratio, cagr FROM mart"
+)
+
+DAILY_REFRESH_REPLAY_SQL = (
+    "WITH "
+    + mart_sql(
+        LANDED_BARS_SQL
+        + """,
+bars AS (
+    SELECT trading_date AS date, ticker, open, high, low, close, volume FROM landed_bars
+    WHERE ticker IS NOT NULL AND trading_date IS NOT NULL AND run_id IN (SELECT run_id FROM load_runs)
+    QUALIFY row_number() OVER (
+        PARTITION BY ticker, trading_date ORDER BY fetched_at DESC, fetch_id DESC, line_no DESC) = 1
+)"""
+    )
+    + "\nSELECT date, ticker, company_name, sector, industry, price, daily_return, cum_return, volatility,"
+    + " drawdown, sharpe_ratio, cagr FROM mart"
+)

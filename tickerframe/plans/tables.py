@@ -107,7 +107,7 @@ parsed_profiles AS (
            CASE WHEN v.valid THEN json_extract_string(p.payload, '$.exchange') END AS exchange
     FROM profiles p
     CROSS JOIN LATERAL (
-        SELECT coalesce(json_valid(p.payload) AND json_type(p.payload) = 'OBJECT', false) AS valid
+        SELECT CASE WHEN json_valid(p.payload) THEN json_type(p.payload) = 'OBJECT' ELSE false END AS valid
     ) v
     LEFT JOIN universe u ON u.ticker = p.ticker
 )"""
@@ -186,13 +186,13 @@ cagr AS (
     FROM cumulative GROUP BY ticker
 )"""
 
-# mart_prices over ``bars`` and ``metadata``.
-MART_SQL = (
-    BARS_SQL
-    + ","
-    + METADATA_SQL
-    + SERIES_SQL
-    + """,
+
+def mart_sql(bars_sql: str = BARS_SQL) -> str:
+    """mart_prices CTEs over the ``bars`` CTE that ``bars_sql`` defines, and ``metadata``."""
+    return bars_sql + "," + METADATA_SQL + SERIES_SQL + _MART_SELECT
+
+
+_MART_SELECT = """,
 mart AS (
     SELECT s.date, s.ticker, m.company_name, m.sector, m.industry, s.close AS price, s.daily_return,
            s.cum_return, s.volatility,
@@ -203,7 +203,9 @@ mart AS (
     LEFT JOIN cagr c ON c.ticker = s.ticker
     LEFT JOIN metadata m ON m.ticker = s.ticker
 )"""
-)
+
+# mart_prices over ``bars`` and ``metadata``.
+MART_SQL = mart_sql()
 
 
 def slices_sql(as_of: str = "2026-12-31") -> str:

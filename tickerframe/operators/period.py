@@ -291,6 +291,25 @@ def kpi_vs_benchmark(kpis: DataFrame, benchmark: str, keys: Sequence[str] = PERI
     )
 
 
+def relative_strength(slices: DataFrame, benchmark: str, keys: Sequence[str] = PERIOD_KEYS) -> DataFrame:
+    """Each ticker's period return relative to the benchmark's over the same range.
+
+    ``relative_return = (1 + period_return) / (1 + bench_return) - 1``: above 0
+    when the ticker grew more than the benchmark. Only periods in which the
+    benchmark has rows are reported; its one row per range and reporting date
+    is broadcast.
+    """
+    gk = group_keys(keys)
+    returns = period_return_and_cagr(require_benchmark(slices, benchmark, keys), keys)
+    bench = returns.where(F.col("ticker") == F.lit(benchmark)).select(
+        *gk, F.col("period_return").alias("bench_return")
+    )
+    joined = returns.where(F.col("ticker") != F.lit(benchmark)).join(F.broadcast(bench), gk, "left")
+    denom = 1 + F.col("bench_return")
+    rel = F.when(denom != 0, (1 + F.col("period_return")) / denom - 1)
+    return joined.select(*keys, "period_return", "bench_return", rel.alias("relative_return"))
+
+
 def month_ends(first: date, last: date) -> list[date]:
     """Last calendar day of every month from ``first``'s month to ``last``'s month."""
     out = []

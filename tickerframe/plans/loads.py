@@ -51,6 +51,11 @@ def profile_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return metadata(spark, base_dir)
 
 
+def rejected_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile downloads whose payload is not a JSON object: the metadata load's quarantine."""
+    return ingest.rejected_profiles(landed(spark, base_dir).profiles)
+
+
 def publish_company_metadata(spark: SparkSession, base_dir: str, target: str, quarantine: str) -> int:
     """Write rejected payloads to ``quarantine`` and replace company_metadata at ``target``."""
     t = landed(spark, base_dir)
@@ -216,3 +221,7 @@ SELECT r.run_id, r.started_at, r.finished_at, r.mode,
        coalesce(b.bar_rows, 0) AS bar_rows, coalesce(b.tickers_with_bars, 0) AS tickers_with_bars,
        r.finished_at IS NULL AS stopped
 FROM load_runs r LEFT JOIN a ON a.run_id = r.run_id LEFT JOIN b ON b.run_id = r.run_id"""
+
+REJECTED_PROFILES_SQL = """
+SELECT fetch_id, ticker, fetched_at, payload FROM profiles
+WHERE NOT CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END"""

@@ -84,6 +84,13 @@ def kpi_vs_benchmark(
     return period.kpi_vs_benchmark(kpi_panel(spark, base_dir, as_of, benchmark), benchmark)
 
 
+def benchmark_relative_strength(
+    spark: SparkSession, base_dir: str, as_of: date | str = AS_OF, benchmark: str = BENCHMARK
+) -> DataFrame:
+    """Each ticker's period return against the benchmark's, as a relative return."""
+    return period.relative_strength(slices(spark, base_dir, as_of), benchmark)
+
+
 def benchmark_asof_alignment(
     spark: SparkSession, base_dir: str, as_of: date | str = AS_OF, benchmark: str = BENCHMARK
 ) -> DataFrame:
@@ -429,3 +436,21 @@ SELECT s.ticker, s.bars, s.off_benchmark_bars, s.first_date, s.last_date,
           AND NOT EXISTS (SELECT 1 FROM bars x WHERE x.ticker = s.ticker AND x.date = b.date)) AS benchmark_days
 FROM spans s"""
 )
+
+BENCHMARK_RELATIVE_STRENGTH_SQL = (
+    "WITH "
+    + SLICES_SQL
+    + """,
+ends AS (
+    SELECT ticker, range, arg_min_null(price, date) AS p0, arg_max_null(price, date) AS p1
+    FROM slices WHERE range IN (SELECT range FROM slices WHERE ticker = '^QMX') GROUP BY ticker, range
+),
+period_returns AS (
+    SELECT ticker, range, CASE WHEN p0 IS NOT NULL AND p1 IS NOT NULL AND p0 <> 0 THEN p1 / p0 - 1 END AS r
+    FROM ends
+)
+SELECT s.ticker, s.range, s.r AS period_return, b.r AS bench_return,
+       CASE WHEN 1 + b.r <> 0 THEN (1 + s.r) / (1 + b.r) - 1 END AS relative_return
+FROM period_returns s LEFT JOIN (SELECT range, r FROM period_returns WHERE ticker = '^QMX') b USING (range)
+WHERE s.ticker <> '^QMX'"""
+)

@@ -19,10 +19,7 @@ def trading_day(date_text: str | Column) -> Column:
     valid date.
     """
     text = F.col(date_text) if isinstance(date_text, str) else date_text
-    return F.when(
-        text.rlike(_DATE_PREFIX),
-        F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"),
-    )
+    return F.when(text.rlike(_DATE_PREFIX), F.substring(text, 1, 10).try_cast("date"))
 
 
 def valid_trading_day(date_text: str | Column) -> Column:

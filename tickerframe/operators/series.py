@@ -65,23 +65,43 @@ def cumulative_returns(returns: DataFrame, keys: Keys | str = "ticker", price: s
     The product is formed from price ratios rather than from the returns: a run
     of consecutive positive closes compounds to exactly ``close / base``, where
     ``base`` is the run's first close, so a price back at its base gives exactly
-    0. A bad close ends a run; the finished runs' ratios are multiplied in
-    order. This is the same quantity as ``exp(sum(ln(1 + r)))`` without its
-    rounding noise, which would otherwise turn exact zeros into tiny peaks.
+    0. A bad close (NULL, zero or negative) ends a run; the finished runs'
+    ratios are multiplied in order. This is the same quantity as
+    ``exp(sum(ln(1 + r)))`` without its rounding noise, which would otherwise
+    turn exact zeros into tiny peaks. Input must carry ``prev_close`` and
+    ``daily_return`` from :func:`daily_returns`; two window passes follow it.
     """
     w = series_window(keys)
-    run = running(keys)
     good = F.coalesce(F.col(price) > 0, F.lit(False))
-    prev_good = F.coalesce(F.lag(price).over(w) > 0, F.lit(False))
-    df = returns.withColumn("_good", good).withColumn("_run_start", good & ~prev_good)
-    df = df.withColumn("_base", F.last(F.when(F.col("_run_start"), F.col(price)), ignorenulls=True).over(run))
-    df = df.withColumn("_ratio", F.when(F.col("_good"), F.col(price) / F.col("_base")))
-    # On a bad close the previous run is finished: remember its final ratio.
-    df = df.withColumn("_carry", F.when(~F.col("_good"), F.lag("_ratio").over(w)))
-    df = df.withColumn("_done", F.product(F.coalesce(F.col("_carry"), F.lit(1.0))).over(run))
-    df = df.withColumn("_seen", F.count("daily_return").over(run))
-    cum = F.when(F.col("_seen") > 0, F.col("_done") * F.coalesce(F.col("_ratio"), F.lit(1.0)) - 1)
-    return df.withColumn("cum_return", cum).drop("_good", "_run_start", "_base", "_ratio", "_carry", "_done", "_seen")
+    prev_good = F.coalesce(F.col("prev_close") > 0, F.lit(False))
+    start_close = F.when(good & ~prev_good, F.col(price))
+    # Pass 1: base close of the run holding this row and of the run holding the previous row.
+    df = returns.withColumns(
+        {
+            "_base": F.last(start_close, ignorenulls=True).over(running(keys)),
+            "_prev_base": F.last(start_close, ignorenulls=True).over(
+                w.rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            "_seen": F.count("daily_return").over(running(keys)),
+        }
+    )
+    # A bad close right after a good one closes that run at ratio prev_close / its base.
+    closed = F.when(~good & prev_good, F.col("prev_close") / F.col("_prev_base"))
+    # Pass 2: product of the closed runs' ratios so far.
+    df = df.withColumn("_done", F.product(F.coalesce(closed, F.lit(1.0))).over(running(keys)))
+    current = F.when(good, F.col(price) / F.col("_base"))
+    cum = F.when(F.col("_seen") > 0, F.col("_done") * F.coalesce(current, F.lit(1.0)) - 1)
+    return df.withColumn("cum_return", cum).drop("_base", "_prev_base", "_seen", "_done")
+
+
+def volatility_column(
+    window: int = VOLATILITY_WINDOW, periods: int = PERIODS_PER_YEAR, keys: Keys | str = "ticker"
+) -> Column:
+    """Sample deviation of the last ``window`` bars' returns, annualised.
+
+    Partial frames at the start count; NULL with under two returns in the frame.
+    """
+    return F.stddev_samp("daily_return").over(trailing(window, keys)) * F.lit(math.sqrt(periods))
 
 
 def rolling_volatility(
@@ -90,12 +110,8 @@ def rolling_volatility(
     periods: int = PERIODS_PER_YEAR,
     keys: Keys | str = "ticker",
 ) -> DataFrame:
-    """Add ``volatility``: sample deviation of the last ``window`` bars' returns, annualised.
-
-    Partial frames at the start count; NULL with under two returns in the frame.
-    """
-    sd = F.stddev_samp("daily_return").over(trailing(window, keys))
-    return returns.withColumn("volatility", sd * F.lit(math.sqrt(periods)))
+    """Add ``volatility``: sample deviation of the last ``window`` bars' returns, annualised."""
+    return returns.withColumn("volatility", volatility_column(window, periods, keys))
 
 
 def excess_returns(
@@ -107,23 +123,43 @@ def excess_returns(
     return returns.withColumn("excess_return", F.col("daily_return") - F.lit(float(rf) / periods))
 
 
-def rolling_sharpe(
-    returns: DataFrame,
+def sharpe_column(
     window: int = SHARPE_WINDOW,
     rf: float = RISK_FREE_RATE,
     periods: int = PERIODS_PER_YEAR,
     keys: Keys | str = "ticker",
-) -> DataFrame:
-    """Add ``sharpe_ratio`` over the last ``window`` bars.
+) -> Column:
+    """Mean over sample deviation of excess returns across the last ``window`` bars, annualised.
 
-    Mean over sample deviation of excess returns, times ``sqrt(periods)``; NULL
-    when the deviation is NULL (under two values) or 0.
+    NULL when the deviation is NULL (under two values) or 0. Both moments
+    share one frame, so Spark computes them in the same window pass.
     """
     e = F.col("daily_return") - F.lit(float(rf) / periods)
     frame = trailing(window, keys)
-    df = returns.withColumn("_m", F.avg(e).over(frame)).withColumn("_s", F.stddev_samp(e).over(frame))
-    ratio = F.when(F.col("_s") != 0, F.col("_m") / F.col("_s") * F.lit(math.sqrt(periods)))
-    return df.withColumn("sharpe_ratio", ratio).drop("_m", "_s")
+    mean, sd = F.avg(e).over(frame), F.stddev_samp(e).over(frame)
+    return F.when(sd != 0, mean / sd * F.lit(math.sqrt(periods)))
+
+
+def rolling_sharpe(
+    returns: DataFrame,
+    window: int = SHARPE_WINDOW,
+    rf: float = RISK_FREE_RATE,
+    periods: int = PERIODS_PER_YEAR,
+    keys: Keys | str = "ticker",
+) -> DataFrame:
+    """Add ``sharpe_ratio`` over the last ``window`` bars (see :func:`sharpe_column`)."""
+    return returns.withColumn("sharpe_ratio", sharpe_column(window, rf, periods, keys))
+
+
+def _drawdown(basis: str) -> Column:
+    gap = F.col("cum_return") - F.col("running_max")
+    if basis == "return":
+        denom = F.col("running_max")
+    elif basis == "wealth":
+        denom = 1 + F.col("running_max")
+    else:
+        raise ValueError("basis must be 'return' or 'wealth'")
+    return F.when(denom != 0, gap / denom)
 
 
 def return_drawdown(cum: DataFrame, basis: str = "return", keys: Keys | str = "ticker") -> DataFrame:
@@ -135,14 +171,7 @@ def return_drawdown(cum: DataFrame, basis: str = "return", keys: Keys | str = "t
     the conventional drawdown in ``[-1, 0]``.
     """
     df = cum.withColumn("running_max", F.max("cum_return").over(running(keys)))
-    gap = F.col("cum_return") - F.col("running_max")
-    if basis == "return":
-        denom = F.col("running_max")
-    elif basis == "wealth":
-        denom = 1 + F.col("running_max")
-    else:
-        raise ValueError("basis must be 'return' or 'wealth'")
-    return df.withColumn("drawdown", F.when(denom != 0, gap / denom))
+    return df.withColumn("drawdown", _drawdown(basis))
 
 
 def _cagr(final: Column, start: Column, end: Column) -> Column:
@@ -175,27 +204,44 @@ def lifetime_cagr(cum: DataFrame, terminal: str = "peak", keys: Keys | str = "ti
     return agg.withColumn("cagr", _cagr(F.col("final_cum_return"), F.col("start_date"), F.col("end_date")))
 
 
-def attach_lifetime_cagr(cum: DataFrame, terminal: str = "peak", keys: Keys | str = "ticker") -> DataFrame:
-    """Add the lifetime ``cagr`` to every row of its key, without a join.
+def lifetime_cagr_column(terminal: str = "peak", keys: Keys | str = "ticker") -> Column:
+    """The key's lifetime CAGR on every row, as a window over the whole series.
 
-    An unordered window over the key computes the same aggregate as
-    :func:`lifetime_cagr` on the partitions the series already live in.
+    The frame spans the whole partition but keeps the series' ordering, so it
+    runs in the same window pass as the trailing frames.
     """
-    whole = Window.partitionBy(*_keys(keys))
-    final = F.max("cum_return").over(whole) if terminal == "peak" else F.max_by("cum_return", "date").over(whole)
-    return cum.withColumn(
-        "cagr", _cagr(final, F.min("date").over(whole), F.max("date").over(whole))
-    )
+    whole = series_window(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    if terminal == "peak":
+        final = F.max("cum_return").over(whole)
+    elif terminal == "last":
+        final = F.last("cum_return").over(whole)
+    else:
+        raise ValueError("terminal must be 'peak' or 'last'")
+    return _cagr(final, F.first("date").over(whole), F.last("date").over(whole))
+
+
+def attach_lifetime_cagr(cum: DataFrame, terminal: str = "peak", keys: Keys | str = "ticker") -> DataFrame:
+    """Add the lifetime ``cagr`` to every row of its key, without a join."""
+    return cum.withColumn("cagr", lifetime_cagr_column(terminal, keys))
 
 
 def series_metrics(prices: DataFrame, keys: Keys | str = "ticker", price: str = "close") -> DataFrame:
-    """All full-history series of the mart in one window pass per key."""
-    df = daily_returns(prices, keys, price)
-    df = cumulative_returns(df, keys, price)
-    df = rolling_volatility(df, keys=keys)
-    df = return_drawdown(df, "return", keys)
-    df = rolling_sharpe(df, keys=keys)
-    return attach_lifetime_cagr(df, "peak", keys)
+    """All full-history series of the mart over one partitioning of the prices.
+
+    Returns, then compounding (two passes), then one pass holding every
+    other frame: the running peak, the 252- and 30-bar trailing frames and
+    the whole-series CAGR inputs.
+    """
+    df = cumulative_returns(daily_returns(prices, keys, price), keys, price)
+    df = df.withColumns(
+        {
+            "running_max": F.max("cum_return").over(running(keys)),
+            "volatility": volatility_column(keys=keys),
+            "sharpe_ratio": sharpe_column(keys=keys),
+            "cagr": lifetime_cagr_column("peak", keys),
+        }
+    )
+    return df.withColumn("drawdown", _drawdown("return"))
 
 
 def sort_series(df: DataFrame, keys: Keys | str = "ticker") -> DataFrame:

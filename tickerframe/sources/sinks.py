@@ -147,3 +147,81 @@ class SnapshotTable:
     def write(self, df: DataFrame, version: int, sort_by: list[str] | None = None) -> None:
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         out.write.mode("overwrite").parquet(self.path(version))
+
+
+class BucketedTable:
+    """A table stored in hash buckets of one key column, replaced bucket by bucket.
+
+    Rows live under ``root/data`` in folders ``key_bucket=<n>``, where ``n`` is a
+    hash of the key modulo ``buckets``. An upsert reads only the buckets its
+    keys fall in (dynamic partition pruning on the bucket column), writes their
+    new content to a staging folder of its own, and then replaces exactly
+    those buckets with Spark's dynamic partition overwrite. The cost of a step
+    therefore follows the keys it touches, not the size of the table, and no
+    step writes over a path it reads.
+
+    A step that stops half way leaves some buckets replaced and some not.
+    Callers merge idempotently (the same input applied twice gives the same
+    content), so a rerun of the step reaches the same table.
+    """
+
+    BUCKET = "key_bucket"
+
+    def __init__(self, spark: SparkSession, root: str, key: str = "ticker", buckets: int = 128):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+
+    @property
+    def data_path(self) -> str:
+        return f"{self.root}/data"
+
+    def bucket_of(self, col: str | None = None):
+        """The bucket number of a key column."""
+        return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(self.BUCKET, self.bucket_of())
+
+    def exists(self) -> bool:
+        """True once a first step has committed buckets (the folder appears at commit)."""
+        return path_exists(self.spark, self.data_path)
+
+    def read(self) -> DataFrame | None:
+        """The whole table without the bucket column, or None before the first write."""
+        if not self.exists():
+            return None
+        return self.spark.read.parquet(self.data_path).drop(self.BUCKET)
+
+    def read_buckets(self, buckets: DataFrame) -> DataFrame | None:
+        """Rows of the buckets listed in ``buckets`` (one ``key_bucket`` column), with that column."""
+        if not self.exists():
+            return None
+        rows = self.spark.read.parquet(self.data_path)
+        # At most ``self.buckets`` rows: a broadcast bounded by the parameter.
+        return rows.join(F.broadcast(buckets.select(self.BUCKET).distinct()), self.BUCKET, "left_semi")
+
+    def replace_buckets(self, df: DataFrame, step: str, sort_by: list[str] | None = None) -> None:
+        """Replace the buckets present in ``df`` (which carries ``key_bucket``) by its rows.
+
+        ``step`` names the staging folder of this step below ``root``; it is
+        written, copied into the table and removed within this call.
+        """
+        staging = f"{self.root}/staging-{step}"
+        out = df.repartition(self.BUCKET)
+        if sort_by:
+            out = out.sortWithinPartitions(*sort_by)
+        out.write.mode("overwrite").partitionBy(self.BUCKET).parquet(staging)
+        try:
+            staged = self.spark.read.parquet(staging)
+            if sort_by:
+                staged = staged.sortWithinPartitions(*sort_by)
+            (
+                staged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(self.BUCKET)
+                .parquet(self.data_path)
+            )
+        finally:
+            _remove_own(self.spark, staging)

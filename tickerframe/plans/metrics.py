@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerframe.operators import compare, mart as mart_ops, series
+from tickerframe.operators import compare, mart as mart_ops, quality, series
 from tickerframe.plans.tables import BARS_SQL, BENCHMARK, MART_SQL, SERIES_SQL, bars, mart, metadata
 from tickerframe.sources.sinks import publish_views, replace_table
 
@@ -74,11 +74,29 @@ def mart_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return mart(spark, base_dir)
 
 
+class PublishCheckError(RuntimeError):
+    """A published relation has a NULL key; the mart was not replaced."""
+
+
 def publish_mart(spark: SparkSession, base_dir: str, target: str) -> int:
-    """Expose the staged and intermediate relations as views and store the mart sorted by ticker and date."""
-    relations = mart_ops.intermediate_relations(bars(spark, base_dir), metadata(spark, base_dir))
-    publish_views({**relations, "mart_prices": mart(spark, base_dir)})
-    return replace_table(mart(spark, base_dir), target, sort_by=["ticker", "date"])
+    """Publish the models: named views, key checks, then the stored mart.
+
+    The staged, intermediate and mart relations become temporary views under
+    their names. Every relation's ``date`` and ``ticker`` must be non-NULL;
+    otherwise nothing is written. The mart is stored range-partitioned and
+    sorted by ticker and date, so each file holds a contiguous key range and
+    ticker or date predicates skip files and row groups. Returns its row count.
+    """
+    relations = {**mart_ops.intermediate_relations(bars(spark, base_dir), metadata(spark, base_dir))}
+    relations["mart_prices"] = mart(spark, base_dir)
+    publish_views(relations)
+    not_null = [c for c in quality.DECLARED_CHECKS if c[2] == "not_null"]
+    failed = quality.quality_suite(relations, not_null).where("failures > 0").collect()
+    if failed:
+        names = ", ".join(f"{r.relation}.{r.column_name}" for r in failed)
+        raise PublishCheckError(f"NULL keys in {names}")
+    stored = relations["mart_prices"].repartitionByRange("ticker", "date")
+    return replace_table(stored, target, sort_by=["ticker", "date"])
 
 
 def ticker_list(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,9 +11,10 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerframe.config import LOOKBACK_RANGES
-from tickerframe.operators import ingest, mart as mart_ops, period
+from tickerframe.operators import ingest, mart as mart_ops, period, series
 from tickerframe.sources.landed import LandedTables
 
 # Defaults of the named jobs: the index ticker used as benchmark and the
@@ -48,8 +49,13 @@ def slices(
     as_of: date | str | Iterable[date | str] = AS_OF,
     ranges: Sequence[tuple[str, int]] = LOOKBACK_RANGES,
 ) -> DataFrame:
-    """Mart rows (ticker, date, price, daily_return) cut into the lookback ranges."""
-    rows = mart(spark, base_dir).select("ticker", "date", "price", "daily_return")
+    """Mart rows (ticker, date, price, daily_return) cut into the lookback ranges.
+
+    Only the mart's price and full-history return are needed, so they are
+    taken from the bars' return series directly, without the company join.
+    """
+    returns = series.daily_returns(bars(spark, base_dir).select("date", "ticker", "close"))
+    rows = returns.select("ticker", "date", F.col("close").alias("price"), "daily_return")
     return period.lookback_slices(rows, as_of, ranges)
 
 

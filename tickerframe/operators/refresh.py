@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tickerframe import schemas
 from tickerframe.operators import ingest
 from tickerframe.operators.mart import build_mart
+from tickerframe.sources.sinks import BucketedTable
 
 BAR_STATE_COLUMNS = [*schemas.MARKET_PRICE_COLUMNS, *schemas.ARRIVAL_ORDER]
 
@@ -57,3 +58,41 @@ def before(raw: DataFrame, cutoff: str) -> DataFrame:
 def at_or_after(raw: DataFrame, cutoff: str) -> DataFrame:
     """Landed rows that arrived at or after ``cutoff``."""
     return raw.where(F.col("fetched_at") >= F.lit(cutoff).cast("timestamp"))
+
+
+def upsert_bucketed_bars(bars: BucketedTable, updates_raw: DataFrame, step: str, newest: bool) -> DataFrame | None:
+    """Merge landed rows into a bucketed bar state; returns the touched buckets.
+
+    Per (ticker, date) the earliest arrival wins, or the latest with
+    ``newest=True``. Only the buckets holding a ticker of the update are read
+    and rewritten. Either merge is idempotent, so a retried step reaches the
+    same state. Returns None, writing nothing, when no landed row is usable.
+    The returned frame is cached; release it with ``unpersist``.
+    """
+    rows = bars.with_bucket(ingest.clean_bars(updates_raw).select(BAR_STATE_COLUMNS))
+    touched = rows.select(bars.BUCKET).distinct().cache()
+    if touched.isEmpty():
+        touched.unpersist()
+        return None
+    current = bars.read_buckets(touched)
+    merged = rows if current is None else current.unionByName(rows)
+    kept = ingest.dedup_bars(merged, newest).select(*BAR_STATE_COLUMNS, bars.BUCKET)
+    bars.replace_buckets(kept, f"bars-{step}", ["ticker", "date"])
+    return touched
+
+
+def rebuild_bucketed_mart(
+    bars: BucketedTable, marts: BucketedTable, touched: DataFrame, metadata: DataFrame, step: str
+) -> None:
+    """Rebuild the mart rows of every ticker in the touched buckets from their whole bar history."""
+    history = bars.read_buckets(touched)
+    rebuilt = build_mart(history.select(schemas.MARKET_PRICE_COLUMNS), metadata)
+    marts.replace_buckets(marts.with_bucket(rebuilt), f"mart-{step}", ["ticker", "date"])
+
+
+def read_bucketed_mart(marts: BucketedTable, metadata: DataFrame) -> DataFrame:
+    """The whole bucketed mart, or an empty mart before the first step."""
+    current = marts.read()
+    if current is None:
+        current = build_mart(empty_bar_state(metadata.sparkSession).select(schemas.MARKET_PRICE_COLUMNS), metadata)
+    return current.select(schemas.MART_COLUMNS)

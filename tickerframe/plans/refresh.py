@@ -1,9 +1,11 @@
 """Named refresh jobs: upsert newly landed downloads and rebuild only the affected tickers.
 
-State (the bars with their arrival order, and the mart) is kept as numbered
-snapshots below the session's shared work folder, so each step reads one
-snapshot and writes the next: nothing is written over a path being read, a
-retried step rewrites the same snapshot, and lineage is cut at every step.
+State (the bars with their arrival order, and the mart) is kept below the
+session's shared work folder, either as numbered snapshots (each step reads
+one snapshot and writes the next, at a new location) or in ticker hash
+buckets (each step replaces only the buckets it touches). Nothing is written
+over a path being read, a retried step reaches the same state, and lineage is
+cut at every step.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from tickerframe import schemas
 from tickerframe.operators import ingest, refresh
 from tickerframe.operators.mart import build_mart
 from tickerframe.plans.tables import LANDED_BARS_SQL, landed, mart_sql, metadata
-from tickerframe.sources.sinks import SnapshotTable, new_work_path
+from tickerframe.sources.sinks import BucketedTable, SnapshotTable, new_work_path
 
 SORT = ["ticker", "date"]
 
@@ -61,29 +63,30 @@ def incremental_mart_refresh(spark: SparkSession, base_dir: str, cutoff: str = "
     return marts.read(1)
 
 
-def daily_refresh_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+def daily_refresh_replay(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Replay every loader run in start order as one daily refresh each; return the final mart.
 
-    Each step upserts the run's downloads (latest arrival wins) and rebuilds
-    the tickers they touch; the loop is over loader runs, one small metadata
-    row each, and every step is a distributed job.
+    Each step upserts the run's downloads into the bar state (latest arrival
+    wins) and rebuilds the mart rows of the tickers in the hash buckets those
+    downloads touch, so after every step the stored mart equals a rebuild
+    over the bars applied so far, and a step costs what it touches. The loop
+    is over loader runs, one small metadata row each; every step is a
+    distributed job, and a step that is rerun reaches the same state.
     """
     t = landed(spark, base_dir)
     raw = t.price_bars
     meta = metadata(spark, base_dir)
-    bars = SnapshotTable(spark, new_work_path(spark, "bars"))
-    marts = SnapshotTable(spark, new_work_path(spark, "mart"))
+    work = work or new_work_path(spark, "replay")
+    bars = BucketedTable(spark, f"{work}/bars")
+    marts = BucketedTable(spark, f"{work}/mart")
     runs = [row.run_id for row in t.load_runs.orderBy("started_at", "run_id").select("run_id").collect()]
-    version = 0
-    marts.write(build_mart(refresh.empty_bar_state(spark).select(schemas.MARKET_PRICE_COLUMNS), meta), version)
-    bars.write(refresh.empty_bar_state(spark), version)
-    for run_id in runs:
-        updates = raw.where(F.col("run_id") == F.lit(run_id))
-        if ingest.clean_bars(updates).isEmpty():
+    for step, run_id in enumerate(runs):
+        touched = refresh.upsert_bucketed_bars(bars, raw.where(F.col("run_id") == F.lit(run_id)), str(step), newest=True)
+        if touched is None:
             continue
-        version += 1
-        refresh_step(spark, bars, marts, updates, meta, version, newest=True)
-    return marts.read(version)
+        refresh.rebuild_bucketed_mart(bars, marts, touched, meta, str(step))
+        touched.unpersist()
+    return refresh.read_bucketed_mart(marts, meta)
 
 
 # ---------------------------------------------------------------------------

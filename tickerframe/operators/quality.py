@@ -162,14 +162,32 @@ def quality_suite(
     relations: dict[str, DataFrame],
     checks: Sequence[tuple[str, str, str]] = DECLARED_CHECKS,
 ) -> DataFrame:
-    """One row per declared check with its number of violating rows."""
-    counts = [
-        _violations(relations, rel, col, chk).agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(rel).alias("relation"), F.lit(col).alias("column_name"), F.lit(chk).alias("check_name"), "failures"
+    """One row per declared check with its number of violating rows.
+
+    All NULL checks of one relation are counted in a single pass over it
+    (one ``count_if`` per column); unique and relationship checks count their
+    violating rows. The relations share their upstream shuffles, which Spark
+    runs once and reuses.
+    """
+    parts = []
+    not_null: dict[str, list[str]] = {}
+    for rel, col, chk in checks:
+        if chk == "not_null":
+            not_null.setdefault(rel, []).append(col)
+        else:
+            parts.append(
+                _violations(relations, rel, col, chk)
+                .agg(F.count(F.lit(1)).alias("failures"))
+                .select(F.lit(rel).alias("relation"), F.lit(col).alias("column_name"), F.lit(chk).alias("check_name"), "failures")
+            )
+    for rel, cols in not_null.items():
+        counts = relations[rel].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+        parts.append(
+            counts.unpivot([], cols, "column_name", "failures").select(
+                F.lit(rel).alias("relation"), "column_name", F.lit("not_null").alias("check_name"), "failures"
+            )
         )
-        for rel, col, chk in checks
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def quality_violations(

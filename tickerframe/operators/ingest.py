@@ -171,6 +171,15 @@ def accepted_bars(raw: DataFrame, fetch_log: DataFrame) -> DataFrame:
     return raw.join(rejected, "fetch_id", "left_anti")
 
 
+def tolerant_split(raw: DataFrame, fetch_log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a load into (market_prices of the usable downloads, rejected attempts with a reason).
+
+    A download that failed, came back empty or landed no usable row is
+    skipped and reported instead of failing the whole load.
+    """
+    return market_prices(accepted_bars(raw, fetch_log)), failed_fetches(fetch_log, raw)
+
+
 # ---------------------------------------------------------------------------
 # Company profiles
 # ---------------------------------------------------------------------------

@@ -41,6 +41,19 @@ def publish_market_prices(spark: SparkSession, base_dir: str, target: str) -> in
     return replace_table(bars(spark, base_dir), target, sort_by=["ticker", "date"])
 
 
+def publish_tolerant_load(spark: SparkSession, base_dir: str, target: str, rejects: str) -> int:
+    """Tolerant daily load: skip and report failed downloads, then replace market_prices.
+
+    The rejected attempts are written to ``rejects``; the prices of every
+    usable download replace the table at ``target``, and when none is usable
+    nothing is written and the previous table stays. Returns the row count.
+    """
+    t = landed(spark, base_dir)
+    prices, rejected = ingest.tolerant_split(t.price_bars, t.fetch_log)
+    rejected.write.mode("overwrite").parquet(rejects)
+    return replace_table(prices, target, sort_by=["ticker", "date"])
+
+
 def normalize_bar_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every landed bar row with its trading day parsed from the vendor date text."""
     return ingest.bar_dates(landed(spark, base_dir).price_bars)

@@ -205,14 +205,15 @@ class BucketedTable:
     def replace_buckets(self, df: DataFrame, step: str, sort_by: list[str] | None = None) -> None:
         """Replace the buckets present in ``df`` (which carries ``key_bucket``) by its rows.
 
-        ``step`` names the staging folder of this step below ``root``; it is
-        written, copied into the table and removed within this call.
+        ``step`` names the staging folder of this step below ``root`` (with a
+        fresh suffix); it is written, copied into the table and removed
+        within this call.
         """
-        staging = f"{self.root}/staging-{step}"
+        staging = f"{self.root}/staging-{step}-{uuid.uuid4().hex}"
         out = df.repartition(self.BUCKET)
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
-        out.write.mode("overwrite").partitionBy(self.BUCKET).parquet(staging)
+        out.write.mode("errorifexists").partitionBy(self.BUCKET).parquet(staging)
         try:
             staged = self.spark.read.parquet(staging)
             if sort_by:

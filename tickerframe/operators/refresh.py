@@ -8,6 +8,8 @@ ticker's rows are copied unchanged. The result equals a full rebuild.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,14 +52,24 @@ def refresh_mart(
     return mart.join(affected, "ticker", "left_anti").unionByName(rebuilt).select(schemas.MART_COLUMNS)
 
 
+def utc_instant(text: str):
+    """A timestamp literal read as UTC when it names no zone (``2026-07-01 00:00:00``).
+
+    Landed arrival times are instants; reading a zone-less cutoff in UTC keeps
+    a refresh's split independent of the session time zone.
+    """
+    has_zone = bool(re.search(r"(Z|[+-]\d{2}:?\d{2})$", text.strip()))
+    return F.lit(text if has_zone else f"{text.strip()}Z").cast("timestamp")
+
+
 def before(raw: DataFrame, cutoff: str) -> DataFrame:
-    """Landed rows that arrived before ``cutoff`` (a timestamp in the session time zone)."""
-    return raw.where(F.col("fetched_at") < F.lit(cutoff).cast("timestamp"))
+    """Landed rows that arrived before ``cutoff`` (UTC unless it names a zone)."""
+    return raw.where(F.col("fetched_at") < utc_instant(cutoff))
 
 
 def at_or_after(raw: DataFrame, cutoff: str) -> DataFrame:
-    """Landed rows that arrived at or after ``cutoff``."""
-    return raw.where(F.col("fetched_at") >= F.lit(cutoff).cast("timestamp"))
+    """Landed rows that arrived at or after ``cutoff`` (UTC unless it names a zone)."""
+    return raw.where(F.col("fetched_at") >= utc_instant(cutoff))
 
 
 def upsert_bucketed_bars(bars: BucketedTable, updates_raw: DataFrame, step: str, newest: bool) -> DataFrame | None:

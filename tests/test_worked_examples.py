@@ -173,3 +173,14 @@ def test_benchmark_excess(full, prices):
     close_to(by_date(excess, "AAA", "excess_return"), [None, 0.1, -0.02, 0.089, 0.1798, -0.051898])
     missing = compare.benchmark_excess(cum, "NOPE", scale=100.0)
     close_to(by_date(missing, "AAA", "excess_return"), [None, 0.001, -0.0001, 0.00089, 0.0021, -0.00032])
+
+
+def test_single_kpi_operators_agree_with_panel(full):
+    s = slices_of(full, "2024-01-09", 5)
+    kpi = period.kpi_panel(s, BENCH).where("ticker = 'AAA'").collect()[0]
+    aaa = s.where("ticker = 'AAA'")
+    assert period.period_sharpe(aaa).collect()[0].sharpe_ratio == pytest.approx(kpi.sharpe_ratio)
+    assert period.period_volatility(aaa).collect()[0].volatility == pytest.approx(kpi.volatility)
+    assert period.max_drawdown(aaa).collect()[0].max_drawdown == pytest.approx(-0.2, abs=EPS)
+    dwn = slices_of(full, "2024-01-09", 8).where("ticker = 'DWN'")
+    assert period.max_drawdown(dwn, seed_peak=True).collect()[0].max_drawdown == pytest.approx(-0.19, abs=EPS)

@@ -218,6 +218,41 @@ def period_return_and_cagr(slices: DataFrame, keys: Sequence[str] = PERIOD_KEYS)
     return agg.select(*keys, "first_date", "last_date", pr.alias("period_return"), cagr.alias("cagr"))
 
 
+def sharpe_of_returns(rf: float = RISK_FREE_RATE, periods: int = PERIODS_PER_YEAR) -> Column:
+    """Aggregate: mean over sample deviation of excess returns, annualised.
+
+    ``e = r - rf / periods`` over the group's valid returns; NULL when the
+    deviation is NULL (under two returns) or 0.
+    """
+    e = _r() - F.lit(float(rf) / periods)
+    sd = F.stddev_samp(e)
+    return F.when(sd != 0, F.avg(e) / sd * F.lit(math.sqrt(periods)))
+
+
+def volatility_of_returns(periods: int = PERIODS_PER_YEAR) -> Column:
+    """Aggregate: sample deviation of the group's valid returns, annualised; NULL under two."""
+    return F.stddev_samp(_r()) * F.lit(math.sqrt(periods))
+
+
+def period_sharpe(
+    slices: DataFrame, rf: float = RISK_FREE_RATE, periods: int = PERIODS_PER_YEAR, keys: Sequence[str] = PERIOD_KEYS
+) -> DataFrame:
+    """Per period: the Sharpe ratio of the whole slice (see :func:`sharpe_of_returns`)."""
+    return slices.groupBy(*keys).agg(sharpe_of_returns(rf, periods).alias("sharpe_ratio"))
+
+
+def period_volatility(
+    slices: DataFrame, periods: int = PERIODS_PER_YEAR, keys: Sequence[str] = PERIOD_KEYS
+) -> DataFrame:
+    """Per period: annualised volatility of the whole slice's valid returns."""
+    return slices.groupBy(*keys).agg(volatility_of_returns(periods).alias("volatility"))
+
+
+def max_drawdown(slices: DataFrame, seed_peak: bool = False, keys: Sequence[str] = PERIOD_KEYS) -> DataFrame:
+    """Per period with valid returns: the minimum of :func:`drawdown_series`."""
+    return drawdown_series(slices, seed_peak, keys).groupBy(*keys).agg(F.min("drawdown").alias("max_drawdown"))
+
+
 def kpi_panel(
     slices: DataFrame,
     benchmark: str,
@@ -239,25 +274,21 @@ def kpi_panel(
     s = s.withColumn(
         "_dd", F.when(valid & (F.col("_peak") != 0), (F.col("_wealth") - F.col("_peak")) / F.col("_peak"))
     )
-    e = _r() - F.lit(float(rf) / periods)
     agg = s.groupBy(*keys).agg(
-        F.avg(e).alias("_mean_e"),
-        F.stddev_samp(e).alias("_sd_e"),
-        F.stddev_samp(_r()).alias("_sd_r"),
+        sharpe_of_returns(rf, periods).alias("sharpe_ratio"),
+        volatility_of_returns(periods).alias("volatility"),
         F.min("_dd").alias("max_drawdown"),
         F.min("date").alias("_d0"),
         F.max("date").alias("_d1"),
         F.min_by("price", "date").alias("_p0"),
         F.max_by("price", "date").alias("_p1"),
     )
-    root = F.lit(math.sqrt(periods))
-    sharpe = F.when(F.col("_sd_e") != 0, F.col("_mean_e") / F.col("_sd_e") * root)
     pr, cagr = _price_ratio_metrics(F.col("_p0"), F.col("_p1"), F.col("_d0"), F.col("_d1"))
     one_month = F.col("range") == F.lit("1M")
     return agg.select(
         *keys,
-        sharpe.alias("sharpe_ratio"),
-        (F.col("_sd_r") * root).alias("volatility"),
+        "sharpe_ratio",
+        "volatility",
         "max_drawdown",
         F.when(one_month, F.lit("Period Return")).otherwise(F.lit("CAGR")).alias("return_label"),
         F.when(one_month, pr).otherwise(cagr).alias("return_value"),

@@ -99,7 +99,8 @@ def rebuild_bucketed_mart(
     """Rebuild the mart rows of every ticker in the touched buckets from their whole bar history."""
     history = bars.read_buckets(touched)
     rebuilt = build_mart(history.select(schemas.MARKET_PRICE_COLUMNS), metadata)
-    marts.replace_buckets(marts.with_bucket(rebuilt), f"mart-{step}", ["ticker", "date"])
+    # The mart rows are computed from the bars only, so they go straight into the mart's buckets.
+    marts.replace_buckets(marts.with_bucket(rebuilt), f"mart-{step}", ["ticker", "date"], reads_table=False)
 
 
 def read_bucketed_mart(marts: BucketedTable, metadata: DataFrame) -> DataFrame:

@@ -75,7 +75,8 @@ def daily_refresh_replay(spark: SparkSession, base_dir: str, work: str | None =
     """
     t = landed(spark, base_dir)
     raw = t.price_bars
-    meta = metadata(spark, base_dir)
+    # One row per universe ticker, used by every step: kept in memory for the loop.
+    meta = metadata(spark, base_dir).cache()
     work = work or new_work_path(spark, "replay")
     bars = BucketedTable(spark, f"{work}/bars")
     marts = BucketedTable(spark, f"{work}/mart")
@@ -86,7 +87,9 @@ def daily_refresh_replay(spark: SparkSession, base_dir: str, work: str | None =
             continue
         refresh.rebuild_bucketed_mart(bars, marts, touched, meta, str(step))
         touched.unpersist()
-    return refresh.read_bucketed_mart(marts, meta)
+    mart = refresh.read_bucketed_mart(marts, meta)
+    meta.unpersist()
+    return mart
 
 
 # ---------------------------------------------------------------------------

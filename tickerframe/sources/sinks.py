@@ -202,27 +202,38 @@ class BucketedTable:
         # At most ``self.buckets`` rows: a broadcast bounded by the parameter.
         return rows.join(F.broadcast(buckets.select(self.BUCKET).distinct()), self.BUCKET, "left_semi")
 
-    def replace_buckets(self, df: DataFrame, step: str, sort_by: list[str] | None = None) -> None:
+    def replace_buckets(
+        self, df: DataFrame, step: str, sort_by: list[str] | None = None, reads_table: bool = True
+    ) -> None:
         """Replace the buckets present in ``df`` (which carries ``key_bucket``) by its rows.
 
-        ``step`` names the staging folder of this step below ``root`` (with a
-        fresh suffix); it is written, copied into the table and removed
-        within this call.
+        When ``df`` reads this table, its rows are first written to a staging
+        folder below ``root`` named after ``step`` (with a fresh suffix), and
+        copied into the table from there, so no job writes over a path it
+        reads; the staging folder is removed within this call. Content
+        computed from other tables (``reads_table=False``) is written
+        directly.
         """
-        staging = f"{self.root}/staging-{step}-{uuid.uuid4().hex}"
         out = df.repartition(self.BUCKET)
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
+        if not reads_table:
+            self._overwrite_buckets(out)
+            return
+        staging = f"{self.root}/staging-{step}-{uuid.uuid4().hex}"
         out.write.mode("errorifexists").partitionBy(self.BUCKET).parquet(staging)
         try:
             staged = self.spark.read.parquet(staging)
             if sort_by:
                 staged = staged.sortWithinPartitions(*sort_by)
-            (
-                staged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(self.BUCKET)
-                .parquet(self.data_path)
-            )
+            self._overwrite_buckets(staged)
         finally:
             _remove_own(self.spark, staging)
+
+    def _overwrite_buckets(self, df: DataFrame) -> None:
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.BUCKET)
+            .parquet(self.data_path)
+        )

@@ -79,3 +79,30 @@ def test_trading_day_ignores_clock_and_offset(spark):
     df = spark.createDataFrame([(t,) for t in texts], "date STRING")
     got = [r.date for r in ingest.normalize_dates(df).collect()]
     assert got == [date(2024, 1, 2)] * 5 + [None] * 4
+
+
+def test_profile_payloads_flatten_by_json_type(spark):
+    from tickerframe.operators.ingest import parse_profiles
+
+    # Made-up vendor payloads: escaped text, numbers of several JSON types, a quoted
+    # number, explicit nulls, absent keys, an empty object, a cut-off object and an array.
+    payloads = [
+        '{"longName": "\\u00c9toile SA", "sector": "Tech", "marketCap": 1.2E9}',
+        '{"longName": null, "marketCap": "123"}',
+        '{"sector": null, "marketCap": 42}',
+        '{"marketCap": true, "industry": "Mills"}',
+        '{"marketCap": 1234567.9, "country": "Norlund", "exchange": "XNM"}',
+        "{}",
+        '{"longName": "Cut',
+        "[1, 2]",
+    ]
+    profiles = spark.createDataFrame(
+        [(i, "A", payload) for i, payload in enumerate(payloads)], "fetch_id BIGINT, ticker STRING, payload STRING"
+    ).withColumn("fetched_at", F.current_timestamp())
+    universe = spark.createDataFrame([("A", "Fallback", None)], "ticker STRING, fallback_name STRING, added_on DATE")
+    got = {r.fetch_id: r for r in parse_profiles(profiles, universe).collect()}
+    assert [got[i].valid for i in range(8)] == [True] * 6 + [False, False]
+    assert [got[i].company_name for i in range(8)] == ["Étoile SA", None, "Fallback", "Fallback", "Fallback", "Fallback", None, None]
+    assert [got[i].market_cap for i in range(8)] == [1200000000, None, 42, None, 1234567, None, None, None]
+    assert (got[0].sector, got[2].sector, got[3].industry) == ("Tech", None, "Mills")
+    assert (got[4].country, got[4].exchange) == ("Norlund", "XNM")

@@ -36,15 +36,31 @@ def _numeric_bigint(text: Column) -> Column:
     return F.coalesce(as_long, F.when(finite, as_double.cast("bigint")))
 
 
-def profile_fields(parsed: str | Column, fallback_name: str | Column) -> list[Column]:
+def is_json_number(payload: str | Column, key: str) -> Column:
+    """True when the payload's top-level ``key`` holds a JSON number, false for any other value.
+
+    The string map of :func:`payload_map` keeps a number and a string with the
+    same digits alike, so the value's JSON type is read from the payload's
+    variant form. Payloads the variant parser refuses (repeated keys) give
+    NULL, and the caller falls back to the text.
+    """
+    p = F.col(payload) if isinstance(payload, str) else payload
+    kind = F.schema_of_variant(F.variant_get(F.try_parse_json(p), f"$.{key}", "variant"))
+    return kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
+
+
+def profile_fields(
+    parsed: str | Column, fallback_name: str | Column, payload: str | Column = "payload"
+) -> list[Column]:
     """Profile columns of a parsed payload map, in company_metadata order (no ticker).
 
     ``parsed`` is the output of :func:`payload_map`, computed once per row.
 
     ``company_name`` is the ``longName`` value when the key is present, even when
     it is null; only an absent key falls back to ``fallback_name``. ``market_cap``
-    is the numeric ``marketCap`` as BIGINT (``1.2E9`` gives 1200000000); anything
-    non-numeric gives NULL. Invalid payloads give NULL everywhere.
+    is the numeric ``marketCap`` as BIGINT (``1.2E9`` gives 1200000000); a
+    string, boolean or other non-numeric value gives NULL. Invalid payloads
+    give NULL everywhere.
     """
     m = F.col(parsed) if isinstance(parsed, str) else parsed
     fb = F.col(fallback_name) if isinstance(fallback_name, str) else fallback_name
@@ -55,7 +71,9 @@ def profile_fields(parsed: str | Column, fallback_name: str | Column) -> list[Co
     cols = [name.alias("company_name")]
     for key in ("sector", "industry"):
         cols.append(F.try_element_at(m, F.lit(key)).alias(PROFILE_KEYS[key]))
-    cols.append(_numeric_bigint(F.try_element_at(m, F.lit("marketCap"))).alias("market_cap"))
+    cap = F.try_element_at(m, F.lit("marketCap"))
+    numeric = F.coalesce(is_json_number(payload, "marketCap"), F.lit(True))
+    cols.append(F.when(numeric, _numeric_bigint(cap)).alias("market_cap"))
     for key in ("country", "exchange"):
         cols.append(F.try_element_at(m, F.lit(key)).alias(PROFILE_KEYS[key]))
     return cols

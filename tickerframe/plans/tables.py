@@ -104,9 +104,10 @@ parsed_profiles AS (
            CASE WHEN v.valid THEN json_extract_string(p.payload, '$.sector') END AS sector,
            CASE WHEN v.valid THEN json_extract_string(p.payload, '$.industry') END AS industry,
            CASE WHEN v.valid THEN
-               CASE WHEN regexp_matches(json_extract_string(p.payload, '$.marketCap'), '^-?[0-9]+$')
+               CASE WHEN json_type(p.payload, '$.marketCap') IN ('BIGINT', 'UBIGINT')
                     THEN TRY_CAST(json_extract_string(p.payload, '$.marketCap') AS BIGINT)
-                    ELSE TRY_CAST(trunc(TRY_CAST(json_extract_string(p.payload, '$.marketCap') AS DOUBLE)) AS BIGINT)
+                    WHEN json_type(p.payload, '$.marketCap') IN ('DOUBLE', 'HUGEINT')
+                    THEN TRY_CAST(trunc(TRY_CAST(json_extract_string(p.payload, '$.marketCap') AS DOUBLE)) AS BIGINT)
                END
            END AS market_cap,
            CASE WHEN v.valid THEN json_extract_string(p.payload, '$.country') END AS country,

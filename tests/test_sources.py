@@ -106,3 +106,12 @@ def test_profile_payloads_flatten_by_json_type(spark):
     assert [got[i].market_cap for i in range(8)] == [1200000000, None, 42, None, 1234567, None, None, None]
     assert (got[0].sector, got[2].sector, got[3].industry) == ("Tech", None, "Mills")
     assert (got[4].country, got[4].exchange) == ("Norlund", "XNM")
+
+
+def test_command_line_runs_a_job(spark):
+    from tickerframe.__main__ import main, named_jobs
+
+    assert {"mart_build", "kpi_panel", "daily_price_load"} <= set(named_jobs())
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "kpis")
+    assert main(["kpi_panel", data_dir("sf0.001"), out]) == 0
+    assert spark.read.parquet(out).columns[:2] == ["ticker", "range"]

@@ -1,6 +1,7 @@
 """Run one named job over a folder of landed tables and store its result.
 
-    spark-submit -m tickerframe mart_build /data/landed /data/published/mart_prices
+    spark-submit --py-files tickerframe.zip tickerframe/__main__.py mart_build /data/landed /data/published/mart_prices
+    python -m tickerframe mart_build /data/landed /data/published/mart_prices
     python -m tickerframe --list
 
 The job's result replaces the Parquet table at the output path whole; an

@@ -153,3 +153,57 @@ def test_lifetime_cagr_brute_force(spark, terminal):
         span = (bars[-1][0] - bars[0][0]).days
         expected = (1 + final) ** (365 / span) - 1 if span and final is not None and 1 + final > 0 else None
         assert close(got[f"T{i}"].cagr, expected, 1e-6), (i, got[f"T{i}"], expected)
+
+
+landed_row = st.tuples(
+    st.integers(min_value=1, max_value=4),  # fetch_id
+    st.integers(min_value=0, max_value=3),  # line_no
+    st.sampled_from(["AAA", "aaa", "^IX", None]),
+    st.integers(min_value=0, max_value=3),  # arrival minute
+    st.sampled_from(
+        ["2024-01-02", "2024-01-02 23:30:00-05:00", "2024-01-03T00:00:00Z", "2024-02-30", "bad", None, "2024-01-03"]
+    ),
+    st.one_of(st.none(), st.just(float("nan")), st.floats(min_value=-5, max_value=50)),
+    st.integers(min_value=0, max_value=2),  # copies
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(landed_row, min_size=1, max_size=25))
+def test_daily_price_load_first_arrival(spark, rows):
+    from datetime import datetime
+
+    from tickerframe import schemas
+    from tickerframe.operators import ingest
+
+    # Rows sharing (fetch_id, line_no) are copies, as landed downloads promise.
+    first = {}
+    for fetch_id, line_no, ticker, minute, text, close_, copies in rows:
+        first.setdefault((fetch_id, line_no), (ticker, minute, text, close_, copies))
+    landed = []
+    for (fetch_id, line_no), (ticker, minute, text, close_, copies) in first.items():
+        rec = (fetch_id, line_no, 1, ticker, datetime(2026, 1, 1, 0, minute), text, 1.0, 2.0, 0.5, close_, 7)
+        landed += [rec] * (copies + 1)
+    df = spark.createDataFrame(landed, schemas.PRICE_BARS)
+    got = {(r.ticker, r.date): r.close for r in ingest.market_prices(df).collect()}
+
+    def day(text):
+        if text is None or len(text) < 10:
+            return None
+        try:
+            return date.fromisoformat(text[:10])
+        except ValueError:
+            return None
+
+    expected = {}
+    order = {}
+    for fetch_id, line_no, _, ticker, at, text, *_, close_, _vol in landed:
+        d = day(text)
+        if ticker is None or d is None:
+            continue
+        key = (ticker, d)
+        rank = (at, fetch_id, line_no)
+        if key not in order or rank < order[key]:
+            order[key] = rank
+            expected[key] = None if close_ is None or math.isnan(close_) else close_
+    assert got == expected

@@ -72,20 +72,19 @@ def at_or_after(raw: DataFrame, cutoff: str) -> DataFrame:
     return raw.where(F.col("fetched_at") >= utc_instant(cutoff))
 
 
-def upsert_bucketed_bars(bars: BucketedTable, updates_raw: DataFrame, step: str, newest: bool) -> DataFrame | None:
-    """Merge landed rows into a bucketed bar state; returns the touched buckets.
+def upsert_bucketed_bars(bars: BucketedTable, updates_raw: DataFrame, step: str, newest: bool) -> list[int]:
+    """Merge landed rows into a bucketed bar state; returns the touched bucket numbers.
 
     Per (ticker, date) the earliest arrival wins, or the latest with
     ``newest=True``. Only the buckets holding a ticker of the update are read
     and rewritten. Either merge is idempotent, so a retried step reaches the
-    same state. Returns None, writing nothing, when no landed row is usable.
-    The returned frame is cached; release it with ``unpersist``.
+    same state. Returns an empty list, writing nothing, when no landed row is
+    usable.
     """
     rows = bars.with_bucket(ingest.clean_bars(updates_raw).select(BAR_STATE_COLUMNS))
-    touched = rows.select(bars.BUCKET).distinct().cache()
-    if touched.isEmpty():
-        touched.unpersist()
-        return None
+    touched = bars.buckets_of(rows)
+    if not touched:
+        return touched
     current = bars.read_buckets(touched)
     merged = rows if current is None else current.unionByName(rows)
     kept = ingest.dedup_bars(merged, newest).select(*BAR_STATE_COLUMNS, bars.BUCKET)
@@ -94,7 +93,7 @@ def upsert_bucketed_bars(bars: BucketedTable, updates_raw: DataFrame, step: str,
 
 
 def rebuild_bucketed_mart(
-    bars: BucketedTable, marts: BucketedTable, touched: DataFrame, metadata: DataFrame, step: str
+    bars: BucketedTable, marts: BucketedTable, touched: list[int], metadata: DataFrame, step: str
 ) -> None:
     """Rebuild the mart rows of every ticker in the touched buckets from their whole bar history."""
     history = bars.read_buckets(touched)

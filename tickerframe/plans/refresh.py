@@ -83,10 +83,8 @@ def daily_refresh_replay(spark: SparkSession, base_dir: str, work: str | None =
     runs = [row.run_id for row in t.load_runs.orderBy("started_at", "run_id").select("run_id").collect()]
     for step, run_id in enumerate(runs):
         touched = refresh.upsert_bucketed_bars(bars, raw.where(F.col("run_id") == F.lit(run_id)), str(step), newest=True)
-        if touched is None:
-            continue
-        refresh.rebuild_bucketed_mart(bars, marts, touched, meta, str(step))
-        touched.unpersist()
+        if touched:
+            refresh.rebuild_bucketed_mart(bars, marts, touched, meta, str(step))
     mart = refresh.read_bucketed_mart(marts, meta)
     meta.unpersist()
     return mart

@@ -154,7 +154,7 @@ class BucketedTable:
 
     Rows live under ``root/data`` in folders ``key_bucket=<n>``, where ``n`` is a
     hash of the key modulo ``buckets``. An upsert reads only the buckets its
-    keys fall in (dynamic partition pruning on the bucket column), writes their
+    keys fall in (a literal partition filter on the bucket column), writes their
     new content to a staging folder of its own, and then replaces exactly
     those buckets with Spark's dynamic partition overwrite. The cost of a step
     therefore follows the keys it touches, not the size of the table, and no
@@ -194,13 +194,20 @@ class BucketedTable:
             return None
         return self.spark.read.parquet(self.data_path).drop(self.BUCKET)
 
-    def read_buckets(self, buckets: DataFrame) -> DataFrame | None:
-        """Rows of the buckets listed in ``buckets`` (one ``key_bucket`` column), with that column."""
+    def read_buckets(self, buckets: list[int]) -> DataFrame | None:
+        """Rows of the listed buckets, with the ``key_bucket`` column.
+
+        The list is a literal partition filter, so only those bucket folders
+        are listed and read.
+        """
         if not self.exists():
             return None
-        rows = self.spark.read.parquet(self.data_path)
-        # At most ``self.buckets`` rows: a broadcast bounded by the parameter.
-        return rows.join(F.broadcast(buckets.select(self.BUCKET).distinct()), self.BUCKET, "left_semi")
+        return self.spark.read.parquet(self.data_path).where(F.col(self.BUCKET).isin(list(buckets)))
+
+    def buckets_of(self, df: DataFrame) -> list[int]:
+        """The buckets holding the keys of ``df``: at most ``buckets`` numbers, gathered on the driver."""
+        rows = df.select(self.bucket_of().alias(self.BUCKET)).distinct().collect()
+        return sorted(r[0] for r in rows)
 
     def replace_buckets(
         self, df: DataFrame, step: str, sort_by: list[str] | None = None, reads_table: bool = True

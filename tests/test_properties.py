@@ -103,6 +103,7 @@ def test_mart_plan_shape(spark):
     # Bars: one exchange on (ticker, date) to deduplicate, one on ticker for every series;
     # metadata: one exchange on ticker. The mart side is not exchanged again for the join.
     assert len(price_exchanges) == 3, plan
+    assert "SinglePartition" not in plan
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert forbidden not in plan
 
@@ -115,3 +116,6 @@ def test_no_python_or_nested_loops(spark, job):
     plan = _plan(job(spark, data_dir("sf0.001")))
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert forbidden not in plan
+    # Every window and aggregate is keyed: nothing funnels rows into one task.
+    if job is not checks.data_quality_suite:
+        assert "SinglePartition" not in plan

@@ -103,6 +103,8 @@ def test_mart_plan_shape(spark):
     # Bars: one exchange on (ticker, date) to deduplicate, one on ticker for every series;
     # metadata: one exchange on ticker. The mart side is not exchanged again for the join.
     assert len(price_exchanges) == 3, plan
+    # Repeated downloads of one ticker spread over partitions by trading day before deduplication.
+    assert any("hashpartitioning(ticker" in ln and ", date" in ln for ln in price_exchanges), plan
     assert "SinglePartition" not in plan
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert forbidden not in plan
@@ -119,3 +121,27 @@ def test_no_python_or_nested_loops(spark, job):
     # Every window and aggregate is keyed: nothing funnels rows into one task.
     if job is not checks.data_quality_suite:
         assert "SinglePartition" not in plan
+
+
+def test_hot_ticker_spreads_over_dedup_partitions(spark):
+    from datetime import date, datetime, timedelta
+
+    from tickerframe import schemas
+
+    # Made-up landing where one ticker holds most rows: 40 downloads of the same 60 days.
+    days = [date(2024, 1, 1) + timedelta(days=d) for d in range(60)]
+    rows = [
+        (fetch, line, 1, "HOT", datetime(2026, 1, 1) + timedelta(minutes=fetch), day.isoformat(), 1.0, 1.0, 1.0, 10.0 + fetch, 1)
+        for fetch in range(40)
+        for line, day in enumerate(days)
+    ]
+    rows.append((1000, 0, 1, "COLD", datetime(2026, 1, 1), "2024-01-01", 1.0, 1.0, 1.0, 5.0, 1))
+    raw = spark.createDataFrame(rows, schemas.PRICE_BARS)
+    prices = ingest.market_prices(raw)
+    assert prices.count() == 61
+    # The first download wins every day of the hot ticker.
+    assert prices.where("ticker = 'HOT'").agg(F.max("close")).first()[0] == 10.0
+    # Keyed on (ticker, date), the hot ticker's rows land in several shuffle partitions.
+    cleaned = ingest.clean_bars(raw).where("ticker = 'HOT'")
+    spread = cleaned.repartition(8, "ticker", "date").groupBy(F.spark_partition_id()).count().count()
+    assert spread > 1

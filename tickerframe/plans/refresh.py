@@ -41,9 +41,12 @@ def refresh_step(
         else marts.read(prev_mart)
     )
     new_state, affected = refresh.upsert_bars(state, updates_raw, newest)
+    # The distinct updated tickers drive four joins; keep them once (one row per ticker).
+    affected = affected.cache()
     bars.write(new_state, version, SORT)
     new_mart = refresh.refresh_mart(mart, bars.read(version), affected, meta)
     marts.write(new_mart, version, SORT)
+    affected.unpersist()
 
 
 def incremental_mart_refresh(spark: SparkSession, base_dir: str, cutoff: str = "2026-07-01 00:00:00") -> DataFrame:
@@ -53,13 +56,15 @@ def incremental_mart_refresh(spark: SparkSession, base_dir: str, cutoff: str = "
     landed before ``cutoff``; the refresh rebuilds only tickers with updates.
     """
     raw = landed(spark, base_dir).price_bars
-    meta = metadata(spark, base_dir)
+    # One row per universe ticker, used by both mart builds.
+    meta = metadata(spark, base_dir).cache()
     bars = SnapshotTable(spark, new_work_path(spark, "bars"))
     marts = SnapshotTable(spark, new_work_path(spark, "mart"))
     stored = ingest.market_prices_with_arrival(refresh.before(raw, cutoff))
     bars.write(stored, 0, SORT)
     marts.write(build_mart(bars.read(0).select(schemas.MARKET_PRICE_COLUMNS), meta), 0, SORT)
     refresh_step(spark, bars, marts, refresh.at_or_after(raw, cutoff), meta, 1, newest=True)
+    meta.unpersist()
     return marts.read(1)
 
 

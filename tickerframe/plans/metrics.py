@@ -78,8 +78,8 @@ class PublishCheckError(RuntimeError):
     """A published relation has a NULL key; the mart was not replaced."""
 
 
-def publish_mart(spark: SparkSession, base_dir: str, target: str) -> int:
-    """Publish the models: named views, key checks, then the stored mart.
+def publish_models(prices: DataFrame, meta: DataFrame, target: str) -> int:
+    """Publish the models over market_prices and company_metadata: views, key checks, stored mart.
 
     The staged, intermediate and mart relations become temporary views under
     their names. Every relation's ``date`` and ``ticker`` must be non-NULL;
@@ -87,8 +87,8 @@ def publish_mart(spark: SparkSession, base_dir: str, target: str) -> int:
     sorted by ticker and date, so each file holds a contiguous key range and
     ticker or date predicates skip files and row groups. Returns its row count.
     """
-    relations = {**mart_ops.intermediate_relations(bars(spark, base_dir), metadata(spark, base_dir))}
-    relations["mart_prices"] = mart(spark, base_dir)
+    relations = {**mart_ops.intermediate_relations(prices, meta)}
+    relations["mart_prices"] = mart_ops.build_mart(prices, meta)
     publish_views(relations)
     not_null = [c for c in quality.DECLARED_CHECKS if c[2] == "not_null"]
     failed = quality.quality_suite(relations, not_null).where("failures > 0").collect()
@@ -99,6 +99,11 @@ def publish_mart(spark: SparkSession, base_dir: str, target: str) -> int:
     return replace_table(stored, target, sort_by=["ticker", "date"])
 
 
+def publish_mart(spark: SparkSession, base_dir: str, target: str) -> int:
+    """:func:`publish_models` over the prices and metadata derived from the landed files."""
+    return publish_models(bars(spark, base_dir), metadata(spark, base_dir), target)
+
+
 def ticker_list(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct tickers of the mart in ascending order."""
     return mart_ops.list_tickers(bars(spark, base_dir))

@@ -85,6 +85,17 @@ MARKET_PRICE_COLUMNS = [f.name for f in MARKET_PRICES.fields]
 ARRIVAL_ORDER = ["fetched_at", "fetch_id", "line_no"]
 
 # company_metadata: one profile per ticker.
+COMPANY_METADATA = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("company_name", T.StringType()),
+        T.StructField("sector", T.StringType()),
+        T.StructField("industry", T.StringType()),
+        T.StructField("market_cap", T.LongType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("exchange", T.StringType()),
+    ]
+)
 COMPANY_METADATA_COLUMNS = [
     "ticker",
     "company_name",

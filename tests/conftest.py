@@ -21,6 +21,17 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@pytest.fixture(scope="session")
+def empty_landing(spark):
+    """A landed folder whose five tables have their schemas and no rows."""
+    from tickerframe import schemas
+
+    folder = tempfile.mkdtemp(prefix="empty-landing-")
+    for name in LANDED:
+        spark.createDataFrame([], schemas.LANDED[name]).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (
@@ -44,5 +55,7 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con.execute("SET TimeZone = 'UTC'")
     for name in LANDED:
         path = os.path.join(base_dir, f"{name}.parquet")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

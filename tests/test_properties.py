@@ -145,3 +145,8 @@ def test_hot_ticker_spreads_over_dedup_partitions(spark):
     cleaned = ingest.clean_bars(raw).where("ticker = 'HOT'")
     spread = cleaned.repartition(8, "ticker", "date").groupBy(F.spark_partition_id()).count().count()
     assert spread > 1
+
+
+def test_unstated_jobs_on_empty_landing(spark, empty_landing):
+    assert periods.approx_sector_return_quantiles(spark, empty_landing).count() == 0
+    assert checks.data_quality_violations(spark, empty_landing).count() == 0

@@ -23,6 +23,8 @@ def test_csv_and_json_landings_load_the_same_prices(spark):
     for fmt in ("csv", "json"):
         got = ingest.market_prices(LandedTables(spark, folder, fmt).price_bars)
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0, fmt
+    # Without a format, each table is read in the first format present (CSV here).
+    assert LandedTables(spark, folder).table_format("price_bars") == "csv"
 
 
 def test_read_landed_never_infers_a_schema(spark):
@@ -115,3 +117,18 @@ def test_command_line_runs_a_job(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "kpis")
     assert main(["kpi_panel", data_dir("sf0.001"), out]) == 0
     assert spark.read.parquet(out).columns[:2] == ["ticker", "range"]
+
+
+def test_jobs_run_over_a_csv_landing(spark):
+    from tickerframe.plans import metrics
+
+    base = data_dir("sf0.001")
+    parquet = LandedTables(spark, base)
+    folder = tempfile.mkdtemp(prefix="csv-landing-")
+    for name in ("price_bars", "profiles", "fetch_log", "load_runs", "universe"):
+        # CSV keeps empty strings apart from NULLs only when told to quote them.
+        parquet.table(name).write.option("header", "true").option("emptyValue", "\"\"").csv(
+            os.path.join(folder, f"{name}.csv")
+        )
+    got, expected = metrics.mart_build(spark, folder), metrics.mart_build(spark, base)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

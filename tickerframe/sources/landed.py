@@ -20,6 +20,11 @@ def _table_path(base_dir: str, name: str, fmt: str) -> str:
     return os.path.join(base_dir, f"{name}.{fmt}")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+
+
 def read_landed(spark: SparkSession, path: str, name: str, fmt: str = "parquet", **options) -> DataFrame:
     """Read one landed table with its fixed schema."""
     reader = spark.read.schema(schemas.LANDED[name]).format(fmt)
@@ -30,16 +35,33 @@ def read_landed(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
     return reader.load(path)
 
 
+FORMATS = ("parquet", "csv", "json")
+
+
 @dataclass(frozen=True)
 class LandedTables:
-    """The landed inputs of one deployment, read lazily from a folder."""
+    """The landed inputs of one deployment, read lazily from a folder.
+
+    Each table is ``<name>.<fmt>`` (a file or a folder of part files). With
+    ``fmt=None`` the format of each table is the first of Parquet, CSV and
+    JSON that is present, so jobs run unchanged over any of those landings.
+    """
 
     spark: SparkSession
     base_dir: str
-    fmt: str = "parquet"
+    fmt: str | None = None
+
+    def table_format(self, name: str) -> str:
+        if self.fmt is not None:
+            return self.fmt
+        for fmt in FORMATS:
+            if _exists(self.spark, _table_path(self.base_dir, name, fmt)):
+                return fmt
+        return FORMATS[0]
 
     def table(self, name: str) -> DataFrame:
-        return read_landed(self.spark, _table_path(self.base_dir, name, self.fmt), name, self.fmt)
+        fmt = self.table_format(name)
+        return read_landed(self.spark, _table_path(self.base_dir, name, fmt), name, fmt)
 
     @property
     def price_bars(self) -> DataFrame:

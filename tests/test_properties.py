@@ -150,3 +150,29 @@ def test_hot_ticker_spreads_over_dedup_partitions(spark):
 def test_unstated_jobs_on_empty_landing(spark, empty_landing):
     assert periods.approx_sector_return_quantiles(spark, empty_landing).count() == 0
     assert checks.data_quality_violations(spark, empty_landing).count() == 0
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        metrics.mart_build,
+        periods.kpi_panel,
+        periods.kpi_vs_benchmark,
+        periods.benchmark_asof_alignment,
+        periods.benchmark_comparison_series,
+        periods.sector_performance,
+        periods.calendar_mismatch_report,
+        checks.data_quality_suite,
+    ],
+)
+def test_price_rows_are_read_once(spark, job):
+    import re
+
+    df = job(spark, data_dir("sf0.001"))
+    df.write.format("noop").mode("overwrite").save()
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    bar_scans = [ln for ln in final.splitlines() if "FileScan parquet" in ln and "line_no" in ln]
+    # Scans limited to the benchmark's downloads are small; every other scan of bars counts.
+    wide = [ln for ln in bar_scans if not re.search(r"PushedFilters: \[[^]]*EqualTo\(ticker,", ln) or "Not(EqualTo" in ln]
+    assert len(wide) == 1, "\n".join(bar_scans)

@@ -13,8 +13,9 @@ equi-join on the day. No range join, no nested loop.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerframe.operators.period import PERIOD_KEYS, group_keys, period_cumulative, require_benchmark
@@ -46,14 +47,14 @@ def benchmark_excess(cum: DataFrame, benchmark: str, scale: float = 100.0) -> Da
 
 def benchmark_calendar(
     bench: DataFrame,
-    period_end: DataFrame,
+    end: Column,
     columns: dict[str, str],
     keys: Sequence[str] = PERIOD_KEYS,
 ) -> DataFrame:
     """The benchmark's row in force on every calendar day of each period.
 
-    ``bench`` holds the benchmark's rows; ``period_end`` one row per period
-    with its last date ``_end``. One output row per (period, day) from the
+    ``bench`` holds the benchmark's rows; ``end`` is the last day a period
+    can hold, evaluated on them. One output row per (period, day) from the
     benchmark's first date in the period to that end; ``bench_date`` is the
     benchmark row in force that day, and ``columns`` maps benchmark columns to
     output names. The size is the calendar days of the periods, independent
@@ -61,11 +62,11 @@ def benchmark_calendar(
     """
     gk = group_keys(keys)
     nxt = F.lead("date").over(Window.partitionBy(*gk).orderBy("date"))
-    rows = bench.join(F.broadcast(period_end), gk, "inner").select(
+    rows = bench.select(
         *gk,
         F.col("date").alias("bench_date"),
         *[F.col(src).alias(dst) for src, dst in columns.items()],
-        F.coalesce(F.date_sub(nxt, 1), F.col("_end")).alias("_until"),
+        F.coalesce(F.date_sub(nxt, 1), end).alias("_until"),
     )
     return rows.select(
         *gk,
@@ -75,12 +76,23 @@ def benchmark_calendar(
     )
 
 
+def _period_end(slices: DataFrame, keys: Sequence[str], until) -> tuple[DataFrame | None, Column]:
+    """The last day of each period: ``until``, the ``as_of`` column, or the slices' latest date."""
+    if until is not None:
+        return None, until if isinstance(until, Column) else F.lit(str(until)).cast("date")
+    if "as_of" in keys:
+        return None, F.col("as_of")
+    gk = group_keys(keys)
+    return slices.groupBy(*gk).agg(F.max("date").alias("_end")), F.col("_end")
+
+
 def align_benchmark(
     slices: DataFrame,
     benchmark: str,
     keys: Sequence[str] = PERIOD_KEYS,
     columns: dict[str, str] | None = None,
     bench_rows: DataFrame | None = None,
+    until: date | str | Column | None = None,
 ) -> DataFrame:
     """Backward as-of join of each slice row to the benchmark's slice.
 
@@ -88,15 +100,21 @@ def align_benchmark(
     its date, whole (``bench_date`` and the mapped columns, even if NULL);
     NULL when the benchmark has no such row. ``bench_rows`` supplies the
     benchmark rows when they carry a series computed first.
+
+    The benchmark's last row stays in force up to the period's last day:
+    ``until`` (the reporting date of the slices) when given, else the
+    ``as_of`` column of multi-date slices, else the latest slice date, which
+    costs an extra pass over every ticker's rows.
     """
     columns = columns or {"price": "bench_price", "daily_return": "bench_return"}
     gk = group_keys(keys)
     source = bench_rows if bench_rows is not None else slices
     bench = source.where(F.col("ticker") == F.lit(benchmark))
-    # The last benchmark row stays in force up to the latest date of the period;
-    # one row per range and reporting date.
-    period_end = slices.groupBy(*gk).agg(F.max("date").alias("_end"))
-    cal = benchmark_calendar(bench, period_end, columns, keys)
+    period_end, end = _period_end(slices, keys, until)
+    if period_end is not None:
+        # One row per range and reporting date.
+        bench = bench.join(F.broadcast(period_end), gk, "inner")
+    cal = benchmark_calendar(bench, end, columns, keys)
     return slices.join(F.broadcast(cal), [*gk, "date"], "left")
 
 
@@ -105,6 +123,7 @@ def compare_to_benchmark(
     benchmark: str,
     align: str = "returns",
     keys: Sequence[str] = PERIOD_KEYS,
+    until: date | str | Column | None = None,
 ) -> DataFrame:
     """Each ticker's period cumulative return beside the benchmark's, long format.
 
@@ -112,12 +131,13 @@ def compare_to_benchmark(
     and compounds it there (a carried return compounds again); ``"levels"``
     compounds the benchmark on its own dates and carries the level. Only
     periods where the benchmark has rows are shown, and the benchmark itself
-    gets a single series. Rows with a NULL ``cum`` are kept.
+    gets a single series. Rows with a NULL ``cum`` are kept. ``until`` is
+    the slices' reporting date (see :func:`align_benchmark`).
     """
     s = require_benchmark(slices, benchmark, keys)
     stock = period_cumulative(s, keys)
     if align == "returns":
-        aligned = align_benchmark(stock, benchmark, keys, {"daily_return": "bench_return"})
+        aligned = align_benchmark(stock, benchmark, keys, {"daily_return": "bench_return"}, until=until)
         aligned = aligned.withColumnRenamed("cum", "_stock_cum")
         aligned = period_cumulative(aligned, keys, ret="bench_return")
         aligned = aligned.withColumnRenamed("cum", "_bench_cum").withColumnRenamed("_stock_cum", "cum")
@@ -129,6 +149,7 @@ def compare_to_benchmark(
             keys,
             {"cum": "_bench_cum"},
             bench_rows=bench_levels,
+            until=until,
         ).withColumnRenamed("_stock_cum", "cum")
     else:
         raise ValueError("align must be 'returns' or 'levels'")
@@ -146,7 +167,7 @@ def calendar_mismatch(bars: DataFrame, benchmark: str) -> DataFrame:
     that it has no bar on: the benchmark days in the span minus the ticker's
     bars that fall on benchmark days. Benchmark days in a span are a
     difference of running counts over a day calendar. That calendar has one
-    row per day between the first and last bar of the panel, so its size is
+    row per day between the stocks' first and last bars, so its size is
     fixed by the date span (about 365 rows a year), never by the number of
     tickers or rows, and it is broadcast; its running count is the only
     window without a partition key, over those few thousand rows.
@@ -164,7 +185,9 @@ def calendar_mismatch(bars: DataFrame, benchmark: str) -> DataFrame:
             F.max("date").alias("last_date"),
         )
     )
-    span = bars.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    # Lookups only fall between the stocks' first and last bars, so the span comes
+    # from their per-ticker aggregate (one row per ticker) rather than another pass.
+    span = per_ticker.agg(F.min("first_date").alias("lo"), F.max("last_date").alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("date")).join(on_bench, "date", "left")
     days = days.withColumn("_on", F.coalesce("_on", F.lit(0)))
     days = days.withColumn("_upto", F.sum("_on").over(Window.orderBy("date")))

@@ -95,7 +95,7 @@ def benchmark_asof_alignment(
     spark: SparkSession, base_dir: str, as_of: date | str = AS_OF, benchmark: str = BENCHMARK
 ) -> DataFrame:
     """The benchmark's latest slice row on or before each ticker date."""
-    df = compare.align_benchmark(slices(spark, base_dir, as_of), benchmark)
+    df = compare.align_benchmark(slices(spark, base_dir, as_of), benchmark, until=as_of)
     return df.select("ticker", "range", "date", "bench_date", "bench_price", "bench_return")
 
 
@@ -103,14 +103,14 @@ def benchmark_comparison_series(
     spark: SparkSession, base_dir: str, as_of: date | str = AS_OF, benchmark: str = BENCHMARK
 ) -> DataFrame:
     """Period cumulative return of each ticker and of the benchmark's carried returns."""
-    return compare.compare_to_benchmark(slices(spark, base_dir, as_of), benchmark, align="returns")
+    return compare.compare_to_benchmark(slices(spark, base_dir, as_of), benchmark, align="returns", until=as_of)
 
 
 def benchmark_comparison_levels(
     spark: SparkSession, base_dir: str, as_of: date | str = AS_OF, benchmark: str = BENCHMARK
 ) -> DataFrame:
     """Period cumulative return of each ticker and the benchmark's carried level."""
-    return compare.compare_to_benchmark(slices(spark, base_dir, as_of), benchmark, align="levels")
+    return compare.compare_to_benchmark(slices(spark, base_dir, as_of), benchmark, align="levels", until=as_of)
 
 
 def sector_performance(

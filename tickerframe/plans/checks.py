@@ -7,7 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerframe.operators import mart as mart_ops, monitor, quality
-from tickerframe.plans.tables import AS_OF, BARS_SQL, LANDED_BARS_SQL, MART_SQL, METADATA_SQL, bars, landed, mart, metadata
+from tickerframe.plans.tables import (
+    AS_OF,
+    BARS_SQL,
+    LANDED_BARS_SQL,
+    MART_SQL,
+    METADATA_SQL,
+    bars,
+    landed,
+    mart,
+    mart_metrics,
+    metadata,
+)
 
 
 def published_relations(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
@@ -44,7 +55,7 @@ def check_orphan_tickers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def metric_threshold_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mart values outside plausible bounds."""
-    return quality.metric_threshold_violations(mart(spark, base_dir))
+    return quality.metric_threshold_violations(mart_metrics(spark, base_dir))
 
 
 def price_sanity_violations(spark: SparkSession, base_dir: str) -> DataFrame:

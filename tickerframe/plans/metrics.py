@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerframe.operators import compare, mart as mart_ops, quality, series
-from tickerframe.plans.tables import BARS_SQL, BENCHMARK, MART_SQL, SERIES_SQL, bars, mart, metadata
+from tickerframe.plans.tables import BARS_SQL, BENCHMARK, MART_SQL, SERIES_SQL, bars, mart, mart_metrics, metadata
 from tickerframe.sources.sinks import publish_views, replace_table
 
 
@@ -117,7 +117,7 @@ def ticker_history(
     end: date | str | None = None,
 ) -> DataFrame:
     """One ticker's mart metrics by date between optional inclusive bounds."""
-    return mart_ops.ticker_history(mart(spark, base_dir), ticker, start, end)
+    return mart_ops.ticker_history(mart_metrics(spark, base_dir), ticker, start, end)
 
 
 def benchmark_excess_return(

@@ -11,7 +11,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerframe.operators import compare, period, sectors
-from tickerframe.plans.tables import AS_OF, BARS_SQL, BENCHMARK, MART_SQL, SLICES_SQL, bars, mart, metadata, slices
+from tickerframe.plans.tables import (
+    AS_OF,
+    BARS_SQL,
+    BENCHMARK,
+    MART_SQL,
+    SLICES_SQL,
+    bars,
+    mart_metrics,
+    metadata,
+    slices,
+)
 
 
 def lookback_slices(spark: SparkSession, base_dir: str, as_of: date | str = AS_OF) -> DataFrame:
@@ -125,7 +135,7 @@ def sector_cumulative(
     spark: SparkSession, base_dir: str, start: date | str = "2024-01-01", end: date | str = AS_OF
 ) -> DataFrame:
     """Mean daily return per sector, compounded from ``start``."""
-    return sectors.sector_cumulative(mart(spark, base_dir), metadata(spark, base_dir), start, end)
+    return sectors.sector_cumulative(mart_metrics(spark, base_dir), metadata(spark, base_dir), start, end)
 
 
 def sector_top_sharpe(
@@ -138,7 +148,7 @@ def sector_top_sharpe(
 
 def approx_sector_return_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate 5th, 50th and 95th return percentiles per sector and year."""
-    return sectors.approx_return_quantiles(mart(spark, base_dir), metadata(spark, base_dir))
+    return sectors.approx_return_quantiles(mart_metrics(spark, base_dir), metadata(spark, base_dir))
 
 
 def calendar_mismatch_report(spark: SparkSession, base_dir: str, benchmark: str = BENCHMARK) -> DataFrame:

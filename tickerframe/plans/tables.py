@@ -43,6 +43,27 @@ def mart(spark: SparkSession, base_dir: str) -> DataFrame:
     return mart_ops.build_mart(bars(spark, base_dir), metadata(spark, base_dir))
 
 
+def mart_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The mart's rows without the company fields: price and every full-history metric.
+
+    Jobs that need no company field use this instead of :func:`mart`, so their
+    plans carry no join to the metadata (Spark keeps a left join even when
+    none of its columns is used).
+    """
+    metrics = series.series_metrics(bars(spark, base_dir).select("date", "ticker", "close"))
+    return metrics.select(
+        "date",
+        "ticker",
+        F.col("close").alias("price"),
+        "daily_return",
+        "cum_return",
+        "volatility",
+        "drawdown",
+        "sharpe_ratio",
+        "cagr",
+    )
+
+
 def slices(
     spark: SparkSession,
     base_dir: str,

@@ -176,3 +176,20 @@ def test_price_rows_are_read_once(spark, job):
     # Scans limited to the benchmark's downloads are small; every other scan of bars counts.
     wide = [ln for ln in bar_scans if not re.search(r"PushedFilters: \[[^]]*EqualTo\(ticker,", ln) or "Not(EqualTo" in ln]
     assert len(wide) == 1, "\n".join(bar_scans)
+
+
+def test_slices_by_calendar_join_equal_slices_by_row_filter(spark):
+    from datetime import date
+
+    from tickerframe.operators import period
+
+    rows = tables.mart_metrics(spark, data_dir("odd")).select("ticker", "date", "price", "daily_return")
+    as_ofs = period.month_ends(date(2025, 6, 30), date(2026, 12, 31))
+    joined = period.lookback_slices(rows, as_ofs)
+    filtered = period.lookback_slices(rows, as_ofs, max_calendar_rows=0)
+    assert joined.count() > 0
+    assert joined.exceptAll(filtered).count() == 0 and filtered.exceptAll(joined).count() == 0
+    one = period.lookback_slices(rows, "2026-12-31")
+    one_filtered = period.lookback_slices(rows, "2026-12-31", max_calendar_rows=0)
+    assert one.columns == one_filtered.columns == ["range", *rows.columns]
+    assert one.exceptAll(one_filtered).count() == 0 and one_filtered.exceptAll(one).count() == 0

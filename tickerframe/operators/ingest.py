@@ -166,9 +166,15 @@ def failed_fetches(fetch_log: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def accepted_bars(raw: DataFrame, fetch_log: DataFrame) -> DataFrame:
-    """Landed rows of attempts that were not rejected (tolerant load input)."""
-    rejected = failed_fetches(fetch_log, raw).select("fetch_id")
-    return raw.join(rejected, "fetch_id", "left_anti")
+    """Landed rows of attempts that were not rejected (tolerant load input).
+
+    Rows of attempts that reported an error or came back empty are skipped.
+    An ``ok`` attempt without a usable row is rejected too, but its rows are
+    dropped by the load anyway, so only the attempt log is consulted here and
+    the landed rows are read once.
+    """
+    failed = fetch_log.where(F.col("status").isin("error", "empty")).select("fetch_id")
+    return raw.join(failed, "fetch_id", "left_anti")
 
 
 def tolerant_split(raw: DataFrame, fetch_log: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -166,6 +166,14 @@ def mix_documents(
     )
 
 
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, with all their columns."""
+    copies = mix_documents(docs, id_col, source_col, text_col).groupBy(id_col).agg(F.max("copies").alias("mix_copies"))
+    taken = copies.where("mix_copies > 0").withColumnRenamed(id_col, "mix_id")
+    rows = docs.join(taken, F.col(id_col) == F.col("mix_id"))
+    return rows.withColumn("mix_copies", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(docs.columns)
+
+
 def corpus_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """The words that the weighted mix takes from every stored document."""
     return mix_documents(read_table(spark, base_dir, "documents"))

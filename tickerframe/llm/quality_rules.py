@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +89,11 @@ def base_failed(m: Measures) -> bool:
     return m.n_words < 50 or 100 * m.n_repeat_words > 50 * m.n_words
 
 
+def kept(text: str, m: Measures, rules: Sequence[Rule]) -> bool:
+    """Whether a text passes the base limits and all rules; the first that it breaks ends the trial."""
+    return not base_failed(m) and not any(rule.rejects(text, m) for rule in rules)
+
+
 def _mostly_capitals(text: str, _: Measures) -> bool:
     return 2 * sum(map(str.isupper, text)) > sum(map(str.isalpha, text))
 
@@ -151,9 +157,8 @@ def judge_documents(
             rows = []
             for text in batch.column(1).to_pylist():
                 m = measure(text)
-                failed = base_failed(m)
-                kept = not failed and not any(rule.rejects(text, m) for rule in cascade)
-                rows.append((m.n_words, m.word_chars, m.n_symbols, m.n_dup_lines, m.n_repeat_words, failed, kept))
+                counts = (m.n_words, m.word_chars, m.n_symbols, m.n_dup_lines, m.n_repeat_words)
+                rows.append((*counts, base_failed(m), kept(text, m, cascade)))
             values = list(zip(*rows)) or [()] * 7
             types = [pa.int64()] * 5 + [pa.bool_()] * 2
             columns = [pa.array(v, t) for v, t in zip(values, types)]
@@ -164,6 +169,23 @@ def judge_documents(
     return judged.withColumnRenamed("id", id_col)
 
 
+def keep_documents(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    rules: Sequence[Rule] = DEFAULT_RULES,
+    sample_rows: int = SAMPLE_ROWS,
+) -> DataFrame:
+    """The rows of ``docs`` that pass the base limits and all ``rules``, with all their columns."""
+    cascade = order_rules(_texts(docs, id_col, text_col), rules, sample_rows)
+
+    @F.pandas_udf("boolean")
+    def passes(texts: pd.Series) -> pd.Series:
+        return pd.Series([kept(text or "", measure(text or ""), cascade) for text in texts], dtype=bool)
+
+    return docs.where(passes(F.col(text_col).cast("string")))
+
+
 def document_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality measures and the rules' verdict for every stored document."""
     return judge_documents(read_table(spark, base_dir, "documents"))

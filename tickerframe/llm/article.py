@@ -50,7 +50,7 @@ MAIN = frozenset(("article", "main"))
 
 
 class _Lines(HTMLParser):
-    """Collects ``(text, length, in_article)`` for each line; the length leaves out linked text."""
+    """Collects ``(text, length, in_article)`` for each line; the length is 0 for a line of links."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -63,7 +63,8 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, max(len(text) - self.linked, 0), self.main > 0))
+            mostly_links = 2 * self.linked >= len(text)
+            self.lines.append((text, 0 if mostly_links else len(text), self.main > 0))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

@@ -20,6 +20,9 @@ from tickerframe.llm.corpus import read_table
 
 LEAST_DICE = 0.8
 
+# Lines of up to so many words don't end a licence that has begun.
+SHORT_LINE = 5
+
 WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 
 # Names by which notices call a licence.
@@ -105,8 +108,9 @@ class LicenceFinder:
         found, run, start = [], [], 0
         for line in [*text.split("\n"), None]:
             words = WORD.findall(line.lower()) if line else []
-            if line is not None and (not words or not self.known.isdisjoint(zip(words, words[1:]))):
-                run.append((start, line, words))
+            shared = not self.known.isdisjoint(zip(words, words[1:]))
+            if shared or (run and line is not None and len(words) <= SHORT_LINE):
+                run.append((start, line, words, shared))
             else:
                 found += self._in_run(run)
                 run = []
@@ -117,17 +121,17 @@ class LicenceFinder:
                 chosen.append(match)
         return sorted(chosen, key=lambda m: m[2])
 
-    def _in_run(self, run: list[tuple[int, str, list[str]]]) -> Iterator[tuple[str, float, int, int]]:
+    def _in_run(self, run: list[tuple[int, str, list[str], bool]]) -> Iterator[tuple[str, float, int, int]]:
+        """Matches that begin and end with lines that share bigrams with a template."""
         largest = self.templates[-1][0] * self.spread if self.templates else 0
-        for i, (start, _, first) in enumerate(run):
+        for i in (i for i, line in enumerate(run) if line[3]):
             words: list[str] = []
-            for at, line, more in run[i:] if first else []:
+            for at, line, more, shared in run[i:]:
                 words += more
-                size = len(words) - 1
-                if size > largest:
+                if len(words) - 1 > largest:
                     break
-                if more and size > 0:
-                    yield from self._alike(words, size, start, at + len(line))
+                if shared:
+                    yield from self._alike(words, len(words) - 1, run[i][0], at + len(line))
 
     def _alike(self, words: list[str], size: int, start: int, end: int) -> Iterator[tuple[str, float, int, int]]:
         own = Counter(zip(words, words[1:]))

@@ -153,8 +153,7 @@ def disclosing_words(texts: DataFrame, near: DataFrame) -> DataFrame:
     pairs = stored_table(together)
     entities = near.groupBy("entity").agg(F.count_distinct("id").alias("n_e"))
     words = F.transform(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: F.btrim(w, F.lit(PUNCTUATION)))
-    in_text = texts.select(F.explode(F.array_distinct(words)).alias("term"))
-    terms = in_text.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_t"))
+    terms = texts.select(F.explode(F.array_distinct(words)).alias("term")).groupBy("term").agg(F.count("*").alias("n_t"))
     total = texts.count()
     seen = F.greatest("n_t", "n_et")
     share = F.log(total * F.col("n_et") / (F.col("n_e") * seen)) / F.log(total / F.col("n_e"))

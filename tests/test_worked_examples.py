@@ -184,3 +184,28 @@ def test_single_kpi_operators_agree_with_panel(full):
     assert period.max_drawdown(aaa).collect()[0].max_drawdown == pytest.approx(-0.2, abs=EPS)
     dwn = slices_of(full, "2024-01-09", 8).where("ticker = 'DWN'")
     assert period.max_drawdown(dwn, seed_peak=True).collect()[0].max_drawdown == pytest.approx(-0.19, abs=EPS)
+
+
+def test_price_back_at_its_start_after_a_missing_close_gives_exactly_zero(spark):
+    import random
+
+    from tickerframe.operators import series
+
+    draw = random.Random(5)
+    rows = []
+    for k in range(300):
+        a, b, c = (round(draw.uniform(1, 500), 2) for _ in range(3))
+        path = [a, b, None, b, a] if k % 2 else [a, b, None, b, c, None, c, a]
+        rows += [(f"T{k}", date(2024, 1, 1 + i), close) for i, close in enumerate(path)]
+    prices = spark.createDataFrame(rows, "ticker STRING, date DATE, close DOUBLE")
+    last = series.cumulative_returns(series.daily_returns(prices)).where("date = (CASE WHEN cast(substr(ticker, 2) AS INT) % 2 = 1 THEN date'2024-01-05' ELSE date'2024-01-08' END)")
+    assert {r.cum_return for r in last.collect()} == {0.0}
+
+
+def test_only_whole_json_objects_are_profiles(spark):
+    from tickerframe.functions.profile import payload_map
+
+    # Payloads made up for the test; only the last three are JSON objects.
+    payloads = ["{'a':1}", '{"a":1} x', '{"a":1}{"b":2}', '{"a":NaN}', "[]", '{"a":1},{"b":2}', "", None, "{}", '{"a":null}', ' {"a":[1,2]} ']
+    found = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i INT, p STRING").where(payload_map("p").isNotNull())
+    assert sorted(r.i for r in found.collect()) == [8, 9, 10]

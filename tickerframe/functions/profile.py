@@ -16,17 +16,20 @@ PROFILE_KEYS = {
     "exchange": "exchange",
 }
 
-_PAYLOAD_MAP = T.MapType(T.StringType(), T.StringType())
+_PAYLOADS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
 
 
 def payload_map(payload: str | Column) -> Column:
     """Parse a payload into a string map; NULL unless it is a JSON object.
 
     Numbers keep their JSON text, JSON ``null`` becomes a NULL value, and
-    escaped Unicode decodes to the same string as raw Unicode.
+    escaped Unicode decodes to the same string as raw Unicode. The payload is
+    read as the only element of a list, which refuses text after the object.
     """
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(p, _PAYLOAD_MAP, {"mode": "PERMISSIVE"})
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    objects = F.from_json(F.concat(F.lit("["), p, F.lit("]")), _PAYLOADS, strict)
+    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
 
 
 def _numeric_bigint(text: Column) -> Column:

@@ -26,8 +26,8 @@ def benchmark_excess(cum: DataFrame, benchmark: str, scale: float = 100.0) -> Da
 
     Both cumulative returns are divided by ``scale``; the benchmark side is
     NULL on dates it has no bar (no carrying forward), and counts as 0 in the
-    difference. The benchmark's side has one row per trading day and is left
-    to the planner's size-checked broadcast.
+    difference. The benchmark's side has one row per trading day, a size that
+    the calendar bounds, and is broadcast so that no ticker's rows move.
     """
     bench = cum.where(F.col("ticker") == F.lit(benchmark)).select(
         "date", (F.col("cum_return") / F.lit(scale)).alias("benchmark_cum_return")
@@ -35,7 +35,7 @@ def benchmark_excess(cum: DataFrame, benchmark: str, scale: float = 100.0) -> Da
     stock = cum.where(F.col("ticker") != F.lit(benchmark)).select(
         "date", "ticker", (F.col("cum_return") / F.lit(scale)).alias("stock_cum_return")
     )
-    out = stock.join(bench, "date", "left")
+    out = stock.join(F.broadcast(bench), "date", "left")
     return out.select(
         "date",
         "ticker",

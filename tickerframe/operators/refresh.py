@@ -1,9 +1,9 @@
 """Incremental refresh of the prices and the mart.
 
 One new bar changes the lifetime CAGR on every row of its ticker, and vendors
-restate older prices, so a refresh rebuilds whole tickers: the tickers with
-any update are recomputed from their complete bar history, and every other
-ticker's rows are copied unchanged. The result equals a full rebuild.
+restate older prices, so a refresh rebuilds whole tickers: those in a bucket
+with any update are recomputed from their complete bar history, and the other
+buckets stay as they are stored. The result equals a full rebuild.
 """
 
 from __future__ import annotations
@@ -28,30 +28,6 @@ def empty_bar_state(spark) -> DataFrame:
     return spark.createDataFrame([], T.StructType(fields))
 
 
-def upsert_bars(state: DataFrame, updates_raw: DataFrame, newest: bool) -> tuple[DataFrame, DataFrame]:
-    """Merge landed rows into the bar state; returns (new state, affected tickers).
-
-    Per (ticker, date) the earliest arrival wins, or the latest with
-    ``newest=True``. Only tickers present in the update are re-deduplicated.
-    """
-    updates = ingest.clean_bars(updates_raw).select(BAR_STATE_COLUMNS)
-    affected = updates.select("ticker").distinct()
-    touched = state.join(affected, "ticker", "left_semi").unionByName(updates)
-    merged = ingest.dedup_bars(touched, newest).select(BAR_STATE_COLUMNS)
-    kept = state.join(affected, "ticker", "left_anti")
-    return kept.unionByName(merged).select(BAR_STATE_COLUMNS), affected
-
-
-def refresh_mart(
-    mart: DataFrame, bar_state: DataFrame, affected: DataFrame, metadata: DataFrame
-) -> DataFrame:
-    """Mart rows of unaffected tickers as they were, plus a rebuild of the affected tickers."""
-    rebuilt = build_mart(
-        bar_state.join(affected, "ticker", "left_semi").select(schemas.MARKET_PRICE_COLUMNS), metadata
-    )
-    return mart.join(affected, "ticker", "left_anti").unionByName(rebuilt).select(schemas.MART_COLUMNS)
-
-
 def utc_instant(text: str):
     """A timestamp literal read as UTC when it names no zone (``2026-07-01 00:00:00``).
 
@@ -72,7 +48,7 @@ def at_or_after(raw: DataFrame, cutoff: str) -> DataFrame:
     return raw.where(F.col("fetched_at") >= utc_instant(cutoff))
 
 
-def upsert_bucketed_bars(bars: BucketedTable, updates_raw: DataFrame, step: str, newest: bool) -> list[int]:
+def upsert_bucketed_bars(bars: BucketedTable, updates_raw: DataFrame, newest: bool) -> list[int]:
     """Merge landed rows into a bucketed bar state; returns the touched bucket numbers.
 
     Per (ticker, date) the earliest arrival wins, or the latest with
@@ -88,18 +64,15 @@ def upsert_bucketed_bars(bars: BucketedTable, updates_raw: DataFrame, step: str,
     current = bars.read_buckets(touched)
     merged = rows if current is None else current.unionByName(rows)
     kept = ingest.dedup_bars(merged, newest).select(*BAR_STATE_COLUMNS, bars.BUCKET)
-    bars.replace_buckets(kept, f"bars-{step}", ["ticker", "date"])
+    bars.replace_buckets(kept, ["ticker", "date"])
     return touched
 
 
-def rebuild_bucketed_mart(
-    bars: BucketedTable, marts: BucketedTable, touched: list[int], metadata: DataFrame, step: str
-) -> None:
+def rebuild_bucketed_mart(bars: BucketedTable, marts: BucketedTable, touched: list[int], metadata: DataFrame) -> None:
     """Rebuild the mart rows of every ticker in the touched buckets from their whole bar history."""
     history = bars.read_buckets(touched)
     rebuilt = build_mart(history.select(schemas.MARKET_PRICE_COLUMNS), metadata)
-    # The mart rows are computed from the bars only, so they go straight into the mart's buckets.
-    marts.replace_buckets(marts.with_bucket(rebuilt), f"mart-{step}", ["ticker", "date"], reads_table=False)
+    marts.replace_buckets(marts.with_bucket(rebuilt), ["ticker", "date"])
 
 
 def read_bucketed_mart(marts: BucketedTable, metadata: DataFrame) -> DataFrame:

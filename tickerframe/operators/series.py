@@ -39,6 +39,10 @@ def running(keys: Keys | str = "ticker"):
     return series_window(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+# Cumulative returns nearer to 0 than this are 0.
+ROUNDING = 1e-12
+
+
 def trailing(n: int, keys: Keys | str = "ticker"):
     return series_window(keys).rowsBetween(1 - n, Window.currentRow)
 
@@ -90,8 +94,10 @@ def cumulative_returns(returns: DataFrame, keys: Keys | str = "ticker", price: s
     # Pass 2: product of the closed runs' ratios so far.
     df = df.withColumn("_done", F.product(F.coalesce(closed, F.lit(1.0))).over(running(keys)))
     current = F.when(good, F.col(price) / F.col("_base"))
-    cum = F.when(F.col("_seen") > 0, F.col("_done") * F.coalesce(current, F.lit(1.0)) - 1)
-    return df.withColumn("cum_return", cum).drop("_base", "_prev_base", "_seen", "_done")
+    growth = F.col("_done") * F.coalesce(current, F.lit(1.0)) - 1
+    # Ratios of several runs may miss 1 by their last bits; prices never differ by so little.
+    exact = F.when(F.abs(growth) < ROUNDING, F.lit(0.0)).otherwise(growth)
+    return df.withColumn("cum_return", F.when(F.col("_seen") > 0, exact)).drop("_base", "_prev_base", "_seen", "_done")
 
 
 def volatility_column(

@@ -112,14 +112,11 @@ def _backfill(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]
 def strict_backfill_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """market_prices from the backfill runs only, and no rows at all if any of their downloads errored.
 
-    The error test is a one-row aggregate joined back with a broadcast semi
-    join, so the whole decision stays in one lazy plan.
+    The number of errors is a scalar subquery, so the whole decision stays in
+    one lazy plan and no row is joined with it.
     """
     prices, errors = _backfill(spark, base_dir)
-    clean = errors.agg(F.count(F.lit(1)).alias("_errors")).where(F.col("_errors") == 0).select(F.lit(1).alias("_k"))
-    return prices.withColumn("_k", F.lit(1)).join(F.broadcast(clean), "_k", "left_semi").select(
-        schemas.MARKET_PRICE_COLUMNS
-    )
+    return prices.where(errors.agg(F.count(F.lit(1))).scalar() == 0).select(schemas.MARKET_PRICE_COLUMNS)
 
 
 def publish_strict_backfill(spark: SparkSession, base_dir: str, target: str) -> int:

@@ -1,11 +1,10 @@
 """Named refresh jobs: upsert newly landed downloads and rebuild only the affected tickers.
 
 State (the bars with their arrival order, and the mart) is kept below the
-session's shared work folder, either as numbered snapshots (each step reads
-one snapshot and writes the next, at a new location) or in ticker hash
-buckets (each step replaces only the buckets it touches). Nothing is written
-over a path being read, a retried step reaches the same state, and lineage is
-cut at every step.
+session's shared work folder in hash buckets of ticker. A step writes the
+buckets it touches to new folders and publishes them last, so nothing is
+written over a path being read, a step that stops half way changes nothing,
+and lineage is cut at every step.
 """
 
 from __future__ import annotations
@@ -13,41 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerframe import schemas
-from tickerframe.operators import ingest, refresh
-from tickerframe.operators.mart import build_mart
+from tickerframe.operators import refresh
 from tickerframe.plans.tables import LANDED_BARS_SQL, landed, mart_sql, metadata
-from tickerframe.sources.sinks import BucketedTable, SnapshotTable, new_work_path
-
-SORT = ["ticker", "date"]
-
-
-def refresh_step(
-    spark: SparkSession,
-    bars: SnapshotTable,
-    marts: SnapshotTable,
-    updates_raw: DataFrame,
-    meta: DataFrame,
-    version: int,
-    newest: bool,
-) -> None:
-    """One refresh: merge ``updates_raw`` into the bars, rebuild affected tickers, write snapshot ``version``."""
-    prev = bars.latest(before=version)
-    state = refresh.empty_bar_state(spark) if prev is None else bars.read(prev)
-    prev_mart = marts.latest(before=version)
-    mart = (
-        build_mart(state.select(schemas.MARKET_PRICE_COLUMNS), meta)
-        if prev_mart is None
-        else marts.read(prev_mart)
-    )
-    new_state, affected = refresh.upsert_bars(state, updates_raw, newest)
-    # The distinct updated tickers drive four joins; keep them once (one row per ticker).
-    affected = affected.cache()
-    bars.write(new_state, version, SORT)
-    new_mart = refresh.refresh_mart(mart, bars.read(version), affected, meta)
-    marts.write(new_mart, version, SORT)
-    affected.unpersist()
-
+from tickerframe.sources.sinks import BucketedTable, new_work_path
 
 def incremental_mart_refresh(spark: SparkSession, base_dir: str, cutoff: str = "2026-07-01 00:00:00") -> DataFrame:
     """Mart after upserting the downloads landed at or after ``cutoff`` (latest arrival wins).
@@ -58,14 +25,15 @@ def incremental_mart_refresh(spark: SparkSession, base_dir: str, cutoff: str = "
     raw = landed(spark, base_dir).price_bars
     # One row per universe ticker, used by both mart builds.
     meta = metadata(spark, base_dir).cache()
-    bars = SnapshotTable(spark, new_work_path(spark, "bars"))
-    marts = SnapshotTable(spark, new_work_path(spark, "mart"))
-    stored = ingest.market_prices_with_arrival(refresh.before(raw, cutoff))
-    bars.write(stored, 0, SORT)
-    marts.write(build_mart(bars.read(0).select(schemas.MARKET_PRICE_COLUMNS), meta), 0, SORT)
-    refresh_step(spark, bars, marts, refresh.at_or_after(raw, cutoff), meta, 1, newest=True)
+    work = new_work_path(spark, "refresh")
+    bars, marts = BucketedTable(spark, f"{work}/bars"), BucketedTable(spark, f"{work}/mart")
+    for updates, newest in ((refresh.before(raw, cutoff), False), (refresh.at_or_after(raw, cutoff), True)):
+        touched = refresh.upsert_bucketed_bars(bars, updates, newest)
+        if touched:
+            refresh.rebuild_bucketed_mart(bars, marts, touched, meta)
+    mart = refresh.read_bucketed_mart(marts, meta)
     meta.unpersist()
-    return marts.read(1)
+    return mart
 
 
 def daily_refresh_replay(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
@@ -85,11 +53,15 @@ def daily_refresh_replay(spark: SparkSession, base_dir: str, work: str | None =
     work = work or new_work_path(spark, "replay")
     bars = BucketedTable(spark, f"{work}/bars")
     marts = BucketedTable(spark, f"{work}/mart")
+    # Laid out by run once, so that each step reads only its own run's files.
+    by_run = f"{work}/by-run"
+    raw.hint("rebalance", "run_id").write.partitionBy("run_id").parquet(by_run)
+    raw = spark.read.schema(raw.schema).parquet(by_run)
     runs = [row.run_id for row in t.load_runs.orderBy("started_at", "run_id").select("run_id").collect()]
-    for step, run_id in enumerate(runs):
-        touched = refresh.upsert_bucketed_bars(bars, raw.where(F.col("run_id") == F.lit(run_id)), str(step), newest=True)
+    for run_id in runs:
+        touched = refresh.upsert_bucketed_bars(bars, raw.where(F.col("run_id") == F.lit(run_id)), newest=True)
         if touched:
-            refresh.rebuild_bucketed_mart(bars, marts, touched, meta, str(step))
+            refresh.rebuild_bucketed_mart(bars, marts, touched, meta)
     mart = refresh.read_bucketed_mart(marts, meta)
     meta.unpersist()
     return mart

@@ -1,14 +1,15 @@
 """Publish tables and views.
 
 Tables are replaced whole, but only once the new content is fully written and
-non-empty: a job writes into a staging folder of its own first, counts the rows
-with an ``Observation`` while writing, and replaces the target from there. An
-empty result leaves the previous table untouched, and a rerun after a stop
-produces the same table because every job is deterministic.
+non-empty: a job writes it once, to a new folder beside the target, counts the
+rows with an ``Observation`` while writing, and then renames the folder into
+place. An empty result or a failed write leaves the previous table untouched.
+Bucketed tables likewise write new folders first and publish them last.
 """
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 
@@ -79,21 +80,27 @@ def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None) -> i
 def replace_table(df: DataFrame, target: str, sort_by: list[str] | None = None) -> int:
     """Replace the Parquet table at ``target`` whole and return its row count.
 
-    When ``df`` has no rows nothing is written and the previous table stays.
-    ``df`` may read ``target`` itself: the staging copy cuts that dependency.
+    When ``df`` has no rows the previous table stays. ``df`` may read
+    ``target`` itself. The new files are written once and keep the ranges that
+    ``df`` is partitioned by. The table replaced stays beside the new one, in a
+    folder named ``<target>.previous-<id>``, until its owner removes it.
     """
-    spark = df.sparkSession
-    staging = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    try:
-        rows = write_table(df, staging, sort_by)
-        if rows > 0:
-            staged = spark.read.parquet(staging)
-            if sort_by:
-                staged = staged.sortWithinPartitions(*sort_by)
-            staged.write.mode("overwrite").parquet(target)
-        return rows
-    finally:
-        _remove_own(spark, staging)
+    spark, own = df.sparkSession, uuid.uuid4().hex
+    fresh = f"{target.rstrip('/')}.new-{own}"
+    rows = write_table(df, fresh, sort_by)
+    if rows == 0:
+        _remove_own(spark, fresh)
+        return 0
+    if path_exists(spark, target):
+        _rename(spark, target, f"{target.rstrip('/')}.previous-{own}")
+    _rename(spark, fresh, target)
+    return rows
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, hpath = _fs(spark, source)
+    if not fs.rename(hpath, spark._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not rename {source} to {target}")
 
 
 def publish_views(relations: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -152,17 +159,14 @@ class SnapshotTable:
 class BucketedTable:
     """A table stored in hash buckets of one key column, replaced bucket by bucket.
 
-    Rows live under ``root/data`` in folders ``key_bucket=<n>``, where ``n`` is a
-    hash of the key modulo ``buckets``. An upsert reads only the buckets its
-    keys fall in (a literal partition filter on the bucket column), writes their
-    new content to a staging folder of its own, and then replaces exactly
-    those buckets with Spark's dynamic partition overwrite. The cost of a step
-    therefore follows the keys it touches, not the size of the table, and no
-    step writes over a path it reads.
-
-    A step that stops half way leaves some buckets replaced and some not.
-    Callers merge idempotently (the same input applied twice gives the same
-    content), so a rerun of the step reaches the same table.
+    Every write goes to a folder of its own, ``root/data/version=<id>``, with a
+    folder ``key_bucket=<n>`` for each bucket it holds. A manifest, a small
+    numbered file written last, names the version of every bucket; readers
+    take the newest manifest and only the folders it lists. A step that stops
+    half way has published nothing, so the table is as it was before, and a
+    rerun starts from there. The cost of a step follows the keys it touches.
+
+    ``buckets`` holds for a new table; a stored one keeps its own number.
     """
 
     BUCKET = "key_bucket"
@@ -171,12 +175,36 @@ class BucketedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
-        self.buckets = buckets
+        self.buckets = (self._manifest() or {"buckets": buckets})["buckets"]
 
     @property
     def data_path(self) -> str:
         return f"{self.root}/data"
 
+    def _manifest_numbers(self) -> list[int]:
+        fs, folder = _fs(self.spark, f"{self.root}/manifests")
+        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        return sorted(int(n.removesuffix(".json")) for n in names if n.removesuffix(".json").isdigit())
+
+    def _manifest(self) -> dict | None:
+        """``{"buckets": number, "versions": {bucket: version}}`` as last published, or None."""
+        numbers = self._manifest_numbers()
+        if not numbers:
+            return None
+        text = self.spark.read.text(f"{self.root}/manifests/{numbers[-1]:010d}.json", wholetext=True).first()[0]
+        return json.loads(text)
+
+    def _publish(self, versions: dict[str, str]) -> None:
+        numbers = self._manifest_numbers()
+        current = self._manifest() or {"versions": {}}
+        content = {"buckets": self.buckets, "versions": current["versions"] | versions}
+        fresh = f"{self.root}/manifests/new-{uuid.uuid4().hex}"
+        fs, hpath = _fs(self.spark, fresh)
+        out = fs.create(hpath)
+        out.write(bytearray(json.dumps(content).encode()))
+        out.close()
+        _rename(self.spark, fresh, f"{self.root}/manifests/{(numbers[-1] if numbers else 0) + 1:010d}.json")
+
     def bucket_of(self, col: str | None = None):
         """The bucket number of a key column."""
         return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
@@ -184,63 +212,39 @@ class BucketedTable:
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn(self.BUCKET, self.bucket_of())
 
-    def exists(self) -> bool:
-        """True once a first step has committed buckets (the folder appears at commit)."""
-        return path_exists(self.spark, self.data_path)
-
     def read(self) -> DataFrame | None:
         """The whole table without the bucket column, or None before the first write."""
-        if not self.exists():
-            return None
-        return self.spark.read.parquet(self.data_path).drop(self.BUCKET)
+        rows = self.read_buckets(list(range(self.buckets)))
+        return None if rows is None else rows.drop(self.BUCKET)
 
     def read_buckets(self, buckets: list[int]) -> DataFrame | None:
-        """Rows of the listed buckets, with the ``key_bucket`` column.
+        """Rows of the listed buckets, with the ``key_bucket`` column; None if none is stored.
 
-        The list is a literal partition filter, so only those bucket folders
-        are listed and read.
+        Only the folders of those buckets are listed and read.
         """
-        if not self.exists():
+        versions = (self._manifest() or {"versions": {}})["versions"]
+        paths = [f"{self.data_path}/version={versions[str(b)]}/{self.BUCKET}={b}" for b in buckets if str(b) in versions]
+        if not paths:
             return None
-        return self.spark.read.parquet(self.data_path).where(F.col(self.BUCKET).isin(list(buckets)))
+        return self.spark.read.option("basePath", self.data_path).parquet(*paths).drop("version")
 
     def buckets_of(self, df: DataFrame) -> list[int]:
         """The buckets holding the keys of ``df``: at most ``buckets`` numbers, gathered on the driver."""
         rows = df.select(self.bucket_of().alias(self.BUCKET)).distinct().collect()
         return sorted(r[0] for r in rows)
 
-    def replace_buckets(
-        self, df: DataFrame, step: str, sort_by: list[str] | None = None, reads_table: bool = True
-    ) -> None:
+    def replace_buckets(self, df: DataFrame, sort_by: list[str] | None = None) -> None:
         """Replace the buckets present in ``df`` (which carries ``key_bucket``) by its rows.
 
-        When ``df`` reads this table, its rows are first written to a staging
-        folder below ``root`` named after ``step`` (with a fresh suffix), and
-        copied into the table from there, so no job writes over a path it
-        reads; the staging folder is removed within this call. Content
-        computed from other tables (``reads_table=False``) is written
-        directly.
+        ``df`` may read this table. Rows are rebalanced by bucket, so a large
+        bucket is written by several tasks and small ones share a task.
         """
-        out = df.repartition(self.BUCKET)
-        if sort_by:
-            out = out.sortWithinPartitions(*sort_by)
-        if not reads_table:
-            self._overwrite_buckets(out)
-            return
-        staging = f"{self.root}/staging-{step}-{uuid.uuid4().hex}"
-        out.write.mode("errorifexists").partitionBy(self.BUCKET).parquet(staging)
-        try:
-            staged = self.spark.read.parquet(staging)
-            if sort_by:
-                staged = staged.sortWithinPartitions(*sort_by)
-            self._overwrite_buckets(staged)
-        finally:
-            _remove_own(self.spark, staging)
-
-    def _overwrite_buckets(self, df: DataFrame) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.BUCKET)
-            .parquet(self.data_path)
-        )
+        version = f"v{uuid.uuid4().hex}"
+        path = f"{self.data_path}/version={version}"
+        out = df.hint("rebalance", self.BUCKET)
+        out = out.sortWithinPartitions(self.BUCKET, *(sort_by or []))
+        out.write.mode("errorifexists").partitionBy(self.BUCKET).parquet(path)
+        fs, folder = _fs(self.spark, path)
+        names = [f.getPath().getName() for f in fs.listStatus(folder) if f.isDirectory()]
+        written = [n.removeprefix(f"{self.BUCKET}=") for n in names if n.startswith(f"{self.BUCKET}=")]
+        self._publish(dict.fromkeys(written, version))

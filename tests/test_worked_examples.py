@@ -209,3 +209,22 @@ def test_only_whole_json_objects_are_profiles(spark):
     payloads = ["{'a':1}", '{"a":1} x', '{"a":1}{"b":2}', '{"a":NaN}', "[]", '{"a":1},{"b":2}', "", None, "{}", '{"a":null}', ' {"a":[1,2]} ']
     found = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i INT, p STRING").where(payload_map("p").isNotNull())
     assert sorted(r.i for r in found.collect()) == [8, 9, 10]
+
+
+def test_beta_months_and_falls_of_a_short_series(spark):
+    from tickerframe.operators import risk, series
+
+    days = [date(2024, 1, 30), date(2024, 1, 31), date(2024, 2, 1), date(2024, 2, 2), date(2024, 2, 5)]
+    closes = {"A": [100.0, 110.0, 99.0, 108.9, 121.0], "M": [100.0, 105.0, 99.75, 104.7375, 104.7375]}
+    rows = [(t, d, c) for t, path in closes.items() for d, c in zip(days, path)]
+    returns = series.daily_returns(spark.createDataFrame(rows, "ticker STRING, date DATE, close DOUBLE"))
+    beta = {r.date: r for r in risk.rolling_beta(returns, "M", 3).collect()}
+    assert beta[days[1]].pairs == 1 and beta[days[1]].beta is None
+    assert beta[days[3]].pairs == 3 and beta[days[3]].beta == pytest.approx(2.0)
+    assert beta[days[3]].correlation == pytest.approx(1.0)
+    months = {(r.ticker, r.month.month): (r.days, r.month_return) for r in risk.monthly_returns(returns).collect()}
+    assert months["A", 1] == (1, pytest.approx(0.1)) and months["A", 2] == (3, pytest.approx(0.1))
+    wealth = series.return_drawdown(series.cumulative_returns(returns), "wealth").where("daily_return IS NOT NULL")
+    falls = {r.ticker: r for r in risk.drawdown_episodes(wealth).collect()}
+    assert tuple(falls["A"])[1:4] == (days[1], days[2], days[4]) and falls["A"].depth == pytest.approx(-0.1)
+    assert falls["M"].recovery_date is None and falls["M"].length_days == 5

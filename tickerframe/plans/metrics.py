@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerframe.operators import compare, mart as mart_ops, quality, series
+from tickerframe.operators import compare, mart as mart_ops, quality, risk, series
 from tickerframe.plans.tables import BARS_SQL, BENCHMARK, MART_SQL, SERIES_SQL, bars, mart, mart_metrics, metadata
 from tickerframe.sources.sinks import publish_views, replace_table
 
@@ -127,6 +127,22 @@ def benchmark_excess_return(
     return compare.benchmark_excess(_cumulative(spark, base_dir), benchmark, scale)
 
 
+def rolling_beta(spark: SparkSession, base_dir: str, benchmark: str = BENCHMARK, window: int = 252) -> DataFrame:
+    """Beta and correlation to the benchmark over each ticker's last ``window`` bars."""
+    return risk.rolling_beta(_returns(spark, base_dir), benchmark, window)
+
+
+def monthly_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compounded return of every ticker and calendar month, for heat maps."""
+    return risk.monthly_returns(_returns(spark, base_dir))
+
+
+def drawdown_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every fall from a wealth peak to its trough and back, with depth and length."""
+    wealth = series.return_drawdown(_cumulative(spark, base_dir), "wealth")
+    return risk.drawdown_episodes(wealth.where("daily_return IS NOT NULL"))
+
+
 # ---------------------------------------------------------------------------
 # Results of the jobs above stated in SQL (DuckDB, over the landed tables
 # registered as views under their names).
@@ -209,3 +225,59 @@ FROM cumulative s
 LEFT JOIN (SELECT date, cum_return FROM cumulative WHERE ticker = '^QMX') b ON b.date = s.date
 WHERE s.ticker <> '^QMX'"""
 )
+
+ROLLING_BETA_SQL = (
+    _SERIES
+    + """,
+paired AS (
+    SELECT s.date, s.ticker,
+           CASE WHEN b.daily_return IS NOT NULL THEN s.daily_return END AS own,
+           CASE WHEN s.daily_return IS NOT NULL THEN b.daily_return END AS market
+    FROM returns s LEFT JOIN (SELECT date, daily_return FROM returns WHERE ticker = '^QMX') b ON b.date = s.date
+    WHERE s.ticker <> '^QMX'
+)
+SELECT date, ticker, count(own) OVER w AS pairs,
+       CASE WHEN min(market) OVER w < max(market) OVER w
+            THEN covar_pop(own, market) OVER w / var_pop(market) OVER w END AS beta,
+       CASE WHEN min(market) OVER w < max(market) OVER w AND min(own) OVER w < max(own) OVER w
+            THEN corr(own, market) OVER w END AS correlation
+FROM paired
+WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 251 PRECEDING AND CURRENT ROW)"""
+)
+
+MONTHLY_RETURNS_SQL = (
+    _SERIES
+    + """,
+months AS (
+    SELECT ticker, date_trunc('month', date)::DATE AS month, count(daily_return) AS days,
+           product(1 + daily_return) - 1 AS growth
+    FROM returns GROUP BY ALL
+)
+SELECT ticker, month, days,
+       CASE WHEN days > 0 THEN CASE WHEN abs(growth) < 1e-12 THEN 0 ELSE growth END END AS month_return
+FROM months"""
+)
+
+DRAWDOWN_EPISODES_SQL = (
+    _SERIES
+    + """,
+wealth AS (
+    SELECT ticker, date, (cum_return - running_max) / (1 + running_max) AS drawdown
+    FROM series WHERE daily_return IS NOT NULL
+),
+numbered AS (
+    SELECT *, count(*) FILTER (WHERE drawdown >= -1e-9) OVER (PARTITION BY ticker ORDER BY date) AS peaks
+    FROM wealth
+),
+depths AS (SELECT ticker, peaks, min(drawdown) AS depth FROM numbered GROUP BY ticker, peaks),
+episodes AS (
+    SELECT n.ticker, n.peaks, min(n.date) AS peak_date, d.depth, max(n.date) AS last_date,
+           min(n.date) FILTER (WHERE n.drawdown <= d.depth + 1e-9) AS trough_date
+    FROM numbered n JOIN depths d ON d.ticker = n.ticker AND d.peaks = n.peaks
+    GROUP BY n.ticker, n.peaks, d.depth
+),
+followed AS (SELECT *, lead(peak_date) OVER (PARTITION BY ticker ORDER BY peaks) AS recovery_date FROM episodes)
+SELECT ticker, peak_date, trough_date, recovery_date, depth,
+       date_diff('day', peak_date, coalesce(recovery_date, last_date)) AS length_days
+FROM followed WHERE depth < -1e-9"""
+)

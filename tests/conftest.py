@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-LANDED = ("price_bars", "profiles", "fetch_log", "load_runs", "universe")
+LANDED = ("price_bars", "profiles", "fetch_log", "load_runs", "universe", "vendor_files")
 
 
 def data_dir(scale: str) -> str:
@@ -23,7 +23,7 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def empty_landing(spark):
-    """A landed folder whose five tables have their schemas and no rows."""
+    """A landed folder whose tables have their schemas and no rows."""
     from tickerframe import schemas
 
     folder = tempfile.mkdtemp(prefix="empty-landing-")

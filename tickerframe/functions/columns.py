@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def trading_day(date_text: str | Column) -> Column:
@@ -42,3 +43,17 @@ def positive_or_null(col: str | Column) -> Column:
 def annualise(col: Column, periods: int) -> Column:
     """Scale a per-period statistic by the square root of periods per year."""
     return col * F.lit(math.sqrt(periods))
+
+
+def finite_number(text: str | Column) -> Column:
+    """The finite decimal number that a text holds, as DOUBLE; NULL for any other text."""
+    t = F.col(text) if isinstance(text, str) else text
+    value = F.when(t.rlike(_DECIMAL), t.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(math.inf), value)
+
+
+def whole_number(text: str | Column) -> Column:
+    """The number that a text holds without its fraction, as BIGINT (``1200.0`` and ``1.2E3`` give 1200)."""
+    t = F.col(text) if isinstance(text, str) else text
+    value = finite_number(t)
+    return F.coalesce(t.try_cast("bigint"), F.when(F.abs(value) < F.lit(9.2e18), value.cast("bigint")))

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickerframe.functions.columns import whole_number
+
 # Vendor keys of a company profile and the column each one fills.
 PROFILE_KEYS = {
     "longName": "company_name",
@@ -32,13 +34,6 @@ def payload_map(payload: str | Column) -> Column:
     return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
 
 
-def _numeric_bigint(text: Column) -> Column:
-    as_long = text.try_cast("bigint")
-    as_double = text.try_cast("double")
-    finite = as_double.isNotNull() & ~F.isnan(as_double) & (F.abs(as_double) < F.lit(9.2e18))
-    return F.coalesce(as_long, F.when(finite, as_double.cast("bigint")))
-
-
 def is_json_number(payload: str | Column, key: str) -> Column:
     """True when the payload's top-level ``key`` holds a JSON number, false for any other value.
 
@@ -76,7 +71,7 @@ def profile_fields(
         cols.append(F.try_element_at(m, F.lit(key)).alias(PROFILE_KEYS[key]))
     cap = F.try_element_at(m, F.lit("marketCap"))
     numeric = F.coalesce(is_json_number(payload, "marketCap"), F.lit(True))
-    cols.append(F.when(numeric, _numeric_bigint(cap)).alias("market_cap"))
+    cols.append(F.when(numeric, whole_number(cap)).alias("market_cap"))
     for key in ("country", "exchange"):
         cols.append(F.try_element_at(m, F.lit(key)).alias(PROFILE_KEYS[key]))
     return cols

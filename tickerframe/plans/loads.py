@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerframe import schemas
-from tickerframe.operators import ingest, monitor
+from tickerframe.operators import ingest, monitor, profiles, vendor
 from tickerframe.plans.tables import (
     BARS_SQL,
     LANDED_BARS_SQL,
@@ -50,7 +50,7 @@ def publish_tolerant_load(spark: SparkSession, base_dir: str, target: str, rejec
     """
     t = landed(spark, base_dir)
     prices, rejected = ingest.tolerant_split(t.price_bars, t.fetch_log)
-    rejected.write.mode("overwrite").parquet(rejects)
+    replace_table(rejected, rejects, keep_when_empty=False)
     return replace_table(prices, target, sort_by=["ticker", "date"])
 
 
@@ -72,7 +72,7 @@ def rejected_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def publish_company_metadata(spark: SparkSession, base_dir: str, target: str, quarantine: str) -> int:
     """Write rejected payloads to ``quarantine`` and replace company_metadata at ``target``."""
     t = landed(spark, base_dir)
-    ingest.rejected_profiles(t.profiles).write.mode("overwrite").parquet(quarantine)
+    replace_table(ingest.rejected_profiles(t.profiles), quarantine, keep_when_empty=False)
     return replace_table(metadata(spark, base_dir), target, sort_by=["ticker"])
 
 
@@ -88,6 +88,36 @@ def parse_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.parse_profiles(t.profiles, t.universe)
 
 
+def company_profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each company's profile with the period in which it held."""
+    t = landed(spark, base_dir)
+    return profiles.profile_versions(ingest.parse_profiles(t.profiles, t.universe), t.universe)
+
+
+def vendor_file_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily bars as traded from raw vendor export files of any column layout."""
+    return vendor.vendor_bars(landed(spark, base_dir).vendor_files)
+
+
+def rejected_vendor_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vendor files that hold no price export, such as error pages."""
+    return vendor.rejected_files(landed(spark, base_dir).vendor_files)
+
+
+def publish_vendor_bars(spark: SparkSession, base_dir: str, target: str, rejects: str) -> int:
+    """List rejected vendor files at ``rejects`` and replace the bars at ``target``.
+
+    Without a single bar the previous table stays. Returns the row count.
+    """
+    replace_table(rejected_vendor_files(spark, base_dir), rejects, keep_when_empty=False)
+    return replace_table(vendor_file_load(spark, base_dir), target, sort_by=["ticker", "date"])
+
+
+def adjusted_price_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vendor bars adjusted for later splits and dividends, with price and total returns."""
+    return vendor.adjusted_bars(vendor_file_load(spark, base_dir))
+
+
 def failed_fetch_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Download attempts that delivered no usable bars, with the reason."""
     t = landed(spark, base_dir)
@@ -235,3 +265,111 @@ FROM load_runs r LEFT JOIN a ON a.run_id = r.run_id LEFT JOIN b ON b.run_id = r.
 REJECTED_PROFILES_SQL = """
 SELECT fetch_id, ticker, fetched_at, payload FROM profiles
 WHERE NOT CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END"""
+
+# Versions of the tracked profile fields per ticker, in download order.
+COMPANY_PROFILE_HISTORY_SQL = (
+    "WITH "
+    + PARSED_PROFILES_SQL
+    + """,
+downloads AS (
+    SELECT DISTINCT ticker, fetched_at, fetch_id, company_name, sector, industry, country, exchange
+    FROM parsed_profiles WHERE valid AND ticker IN (SELECT ticker FROM universe)
+),
+marked AS (
+    SELECT *, row_number() OVER w = 1
+              OR company_name IS DISTINCT FROM lag(company_name) OVER w
+              OR sector IS DISTINCT FROM lag(sector) OVER w
+              OR industry IS DISTINCT FROM lag(industry) OVER w
+              OR country IS DISTINCT FROM lag(country) OVER w
+              OR exchange IS DISTINCT FROM lag(exchange) OVER w AS starts
+    FROM downloads WINDOW w AS (PARTITION BY ticker ORDER BY fetched_at, fetch_id)
+),
+numbered AS (
+    SELECT *, count(*) FILTER (WHERE starts) OVER (
+        PARTITION BY ticker ORDER BY fetched_at, fetch_id ROWS UNBOUNDED PRECEDING) AS version
+    FROM marked
+),
+versions AS (
+    SELECT ticker, version, min(fetched_at) AS valid_from, company_name, sector, industry, country, exchange,
+           count(*) AS downloads
+    FROM numbered GROUP BY ALL
+)
+SELECT ticker, version, valid_from, lead(valid_from) OVER (PARTITION BY ticker ORDER BY version) AS valid_to,
+       company_name, sector, industry, country, exchange, downloads
+FROM versions"""
+)
+
+# Lines of every export file with the place of each named column, and the first bar to land per key.
+VENDOR_BARS_SQL = """
+files AS (
+    SELECT file_id, ticker, landed_at, string_split(replace(content, chr(13) || chr(10), chr(10)), chr(10)) AS lines,
+           string_split(replace(lower(lines[1]), ' ', '_'), ',') AS names
+    FROM vendor_files
+),
+file_lines AS (
+    SELECT file_id, ticker, landed_at, names, unnest(lines[2:]) AS line, unnest(range(1, len(lines))) AS line_no
+    FROM files WHERE list_contains(names, 'date') AND list_contains(names, 'close')
+),
+cells AS (SELECT *, string_split(line, ',') AS cells FROM file_lines),
+named AS (
+    SELECT file_id, ticker, landed_at, line_no,
+           cells[list_position(names, 'date')] AS day,
+           cells[list_position(names, 'open')] AS open,
+           cells[list_position(names, 'high')] AS high,
+           cells[list_position(names, 'low')] AS low,
+           cells[list_position(names, 'close')] AS close,
+           cells[list_position(names, 'volume')] AS volume,
+           cells[list_position(names, 'dividends')] AS dividends,
+           cells[list_position(names, 'stock_splits')] AS stock_splits
+    FROM cells
+),
+vendor_bars AS (
+    SELECT TRY_CAST(substr(day, 1, 10) AS DATE) AS date, ticker,
+           TRY_CAST(open AS DOUBLE) AS open, TRY_CAST(high AS DOUBLE) AS high, TRY_CAST(low AS DOUBLE) AS low,
+           TRY_CAST(close AS DOUBLE) AS close, TRY_CAST(trunc(TRY_CAST(volume AS DOUBLE)) AS BIGINT) AS volume,
+           TRY_CAST(dividends AS DOUBLE) AS dividends, TRY_CAST(stock_splits AS DOUBLE) AS stock_splits
+    FROM named
+    WHERE regexp_matches(day, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(substr(day, 1, 10) AS DATE) IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY landed_at, file_id, line_no) = 1
+)"""
+
+VENDOR_FILE_LOAD_SQL = "WITH " + VENDOR_BARS_SQL + "\nSELECT * FROM vendor_bars"
+
+REJECTED_VENDOR_FILES_SQL = (
+    "WITH "
+    + VENDOR_BARS_SQL
+    + """
+SELECT DISTINCT file_id, ticker FROM files
+WHERE NOT coalesce(list_contains(names, 'date') AND list_contains(names, 'close'), false)"""
+)
+
+ADJUSTED_PRICE_BUILD_SQL = (
+    "WITH "
+    + VENDOR_BARS_SQL
+    + """,
+events AS (
+    SELECT *, CASE WHEN stock_splits > 0 THEN stock_splits ELSE 1 END AS s,
+           CASE WHEN dividends > 0 THEN dividends ELSE 0 END AS d,
+           last_value(CASE WHEN close > 0 THEN close END IGNORE NULLS) OVER (
+               PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p
+    FROM vendor_bars
+),
+factors AS (SELECT *, CASE WHEN 1 / s - d / p > 0 THEN 1 / s - d / p ELSE 1 / s END AS f FROM events),
+adjusted AS (
+    SELECT *, coalesce(product(f) OVER later, 1) AS by_price, coalesce(product(s) OVER later, 1) AS by_volume
+    FROM factors
+    WINDOW later AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+),
+returns AS (
+    SELECT *,
+           CASE WHEN close > 0 AND lag(close) OVER w > 0 THEN s * close / lag(close) OVER w - 1 END AS price_return,
+           CASE WHEN close > 0 AND lag(close) OVER w > 0
+                THEN close * by_price / lag(close * by_price) OVER w - 1 END AS total_return
+    FROM adjusted WINDOW w AS (PARTITION BY ticker ORDER BY date)
+)
+SELECT date, ticker, open * by_price AS open, high * by_price AS high, low * by_price AS low,
+       close * by_price AS close, volume * by_volume AS volume, close AS traded_close,
+       CASE WHEN abs(price_return) <= 1e-12 THEN 0 ELSE price_return END AS price_return,
+       CASE WHEN abs(total_return) <= 1e-12 THEN 0 ELSE total_return END AS total_return
+FROM returns"""
+)

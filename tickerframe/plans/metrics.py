@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerframe.operators import compare, mart as mart_ops, quality, risk, series
+from tickerframe.operators import compare, mart as mart_ops, momentum, quality, risk, series
 from tickerframe.plans.tables import BARS_SQL, BENCHMARK, MART_SQL, SERIES_SQL, bars, mart, mart_metrics, metadata
 from tickerframe.sources.sinks import publish_views, replace_table
 
@@ -137,6 +137,11 @@ def monthly_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     return risk.monthly_returns(_returns(spark, base_dir))
 
 
+def momentum_backtest(spark: SparkSession, base_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
+    """Monthly returns of tickers grouped by their return over the twelve months before."""
+    return momentum.momentum_backtest(monthly_returns(spark, base_dir), benchmark)
+
+
 def drawdown_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every fall from a wealth peak to its trough and back, with depth and length."""
     wealth = series.return_drawdown(_cumulative(spark, base_dir), "wealth")
@@ -245,17 +250,48 @@ FROM paired
 WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 251 PRECEDING AND CURRENT ROW)"""
 )
 
-MONTHLY_RETURNS_SQL = (
+_MONTHS = (
     _SERIES
     + """,
-months AS (
+compounded AS (
     SELECT ticker, date_trunc('month', date)::DATE AS month, count(daily_return) AS days,
            product(1 + daily_return) - 1 AS growth
     FROM returns GROUP BY ALL
+),
+months AS (
+    SELECT ticker, month, days,
+           CASE WHEN days > 0 THEN CASE WHEN abs(growth) < 1e-12 THEN 0 ELSE growth END END AS month_return
+    FROM compounded
+)"""
 )
-SELECT ticker, month, days,
-       CASE WHEN days > 0 THEN CASE WHEN abs(growth) < 1e-12 THEN 0 ELSE growth END END AS month_return
-FROM months"""
+
+MONTHLY_RETURNS_SQL = _MONTHS + "\nSELECT ticker, month, days, month_return FROM months"
+
+# Every month a ticker can be ranked in, with the twelve months before it joined one by one.
+MOMENTUM_BACKTEST_SQL = (
+    _MONTHS
+    + """,
+calendar AS (SELECT DISTINCT month FROM months),
+scores AS (
+    SELECT c.month, p.ticker, round(product(1 + p.month_return), 9) AS score
+    FROM calendar c JOIN months p ON p.month < c.month AND p.month >= c.month - INTERVAL 12 MONTH
+    WHERE p.ticker <> '^QMX' AND p.month_return IS NOT NULL
+    GROUP BY c.month, p.ticker HAVING count(*) = 12
+),
+ranked AS (
+    SELECT *, (row_number() OVER (PARTITION BY month ORDER BY score, ticker) - 1) * 5
+              // count(*) OVER (PARTITION BY month) + 1 AS grp
+    FROM scores
+),
+means AS (
+    SELECT r.month, r.grp::INTEGER AS grp, count(*) AS tickers, avg(m.month_return) AS mean
+    FROM ranked r JOIN months m ON m.month = r.month AND m.ticker = r.ticker AND m.month_return IS NOT NULL
+    GROUP BY r.month, r.grp
+),
+averages AS (SELECT month, grp, tickers, CASE WHEN abs(mean) <= 1e-12 THEN 0 ELSE mean END AS avg_return FROM means)
+SELECT a.month, a.grp, a.tickers, a.avg_return, b.month_return AS bench_return,
+       product(1 + a.avg_return) OVER (PARTITION BY a.grp ORDER BY a.month ROWS UNBOUNDED PRECEDING) AS growth
+FROM averages a LEFT JOIN months b ON b.month = a.month AND b.ticker = '^QMX'"""
 )
 
 DRAWDOWN_EPISODES_SQL = (

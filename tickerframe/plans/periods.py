@@ -138,6 +138,12 @@ def sector_cumulative(
     return sectors.sector_cumulative(mart_metrics(spark, base_dir), metadata(spark, base_dir), start, end)
 
 
+def sector_correlations(spark: SparkSession, base_dir: str, as_of: date | str = AS_OF) -> DataFrame:
+    """How closely each pair of sectors moves together in each lookback range."""
+    returns = mart_metrics(spark, base_dir).select("ticker", "date", "daily_return")
+    return sectors.sector_correlations(returns, metadata(spark, base_dir), as_of)
+
+
 def sector_top_sharpe(
     spark: SparkSession, base_dir: str, as_of: date | str = AS_OF, benchmark: str = BENCHMARK, k: int = 5
 ) -> DataFrame:
@@ -416,6 +422,21 @@ SELECT sector, date, tickers, avg_return,
 FROM daily"""
 )
 
+SECTOR_CORRELATIONS_SQL = (
+    "WITH "
+    + SLICES_SQL
+    + """,
+daily AS (
+    SELECT s.range, s.date, m.sector, avg(s.daily_return) AS mean
+    FROM slices s JOIN metadata m ON m.ticker = s.ticker AND m.sector IS NOT NULL
+    WHERE s.daily_return IS NOT NULL GROUP BY ALL
+)
+SELECT a.range, a.sector AS sector_a, b.sector AS sector_b, count(*) AS days,
+       CASE WHEN min(a.mean) < max(a.mean) AND min(b.mean) < max(b.mean) THEN corr(a.mean, b.mean) END AS correlation
+FROM daily a JOIN daily b ON b.range = a.range AND b.date = a.date AND a.sector < b.sector
+GROUP BY ALL"""
+)
+
 SECTOR_TOP_SHARPE_SQL = (
     "WITH "
     + KPI_SQL

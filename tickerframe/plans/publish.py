@@ -30,8 +30,8 @@ def publish_all(spark: SparkSession, base_dir: str, target_dir: str) -> dict[str
     tables = ("market_prices", "company_metadata", "mart_prices", "rejected_fetches", "rejected_profiles")
     paths = {name: f"{target_dir.rstrip('/')}/{name}" for name in tables}
     prices, rejected = ingest.tolerant_split(t.price_bars, t.fetch_log)
-    rejected.write.mode("overwrite").parquet(paths["rejected_fetches"])
-    ingest.rejected_profiles(t.profiles).write.mode("overwrite").parquet(paths["rejected_profiles"])
+    replace_table(rejected, paths["rejected_fetches"], keep_when_empty=False)
+    replace_table(ingest.rejected_profiles(t.profiles), paths["rejected_profiles"], keep_when_empty=False)
     written = {
         "market_prices": replace_table(prices, paths["market_prices"], sort_by=["ticker", "date"]),
         "company_metadata": replace_table(

@@ -59,12 +59,22 @@ UNIVERSE = T.StructType(
     ]
 )
 
+VENDOR_FILES = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("content", T.StringType()),
+    ]
+)
+
 LANDED = {
     "price_bars": PRICE_BARS,
     "profiles": PROFILES,
     "fetch_log": FETCH_LOG,
     "load_runs": LOAD_RUNS,
     "universe": UNIVERSE,
+    "vendor_files": VENDOR_FILES,
 }
 
 # market_prices: one clean bar per (ticker, date).

@@ -83,6 +83,10 @@ class LandedTables:
     def universe(self) -> DataFrame:
         return self.table("universe")
 
+    @property
+    def vendor_files(self) -> DataFrame:
+        return self.table("vendor_files")
+
 
 def scan_prices(
     prices: DataFrame,

@@ -77,10 +77,13 @@ def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None) -> i
     return int(obs.get["rows"])
 
 
-def replace_table(df: DataFrame, target: str, sort_by: list[str] | None = None) -> int:
+def replace_table(
+    df: DataFrame, target: str, sort_by: list[str] | None = None, keep_when_empty: bool = True
+) -> int:
     """Replace the Parquet table at ``target`` whole and return its row count.
 
-    When ``df`` has no rows the previous table stays. ``df`` may read
+    When ``df`` has no rows the previous table stays, unless
+    ``keep_when_empty`` is off, as for reports of rejects. ``df`` may read
     ``target`` itself. The new files are written once and keep the ranges that
     ``df`` is partitioned by. The table replaced stays beside the new one, in a
     folder named ``<target>.previous-<id>``, until its owner removes it.
@@ -88,7 +91,7 @@ def replace_table(df: DataFrame, target: str, sort_by: list[str] | None = None)
     spark, own = df.sparkSession, uuid.uuid4().hex
     fresh = f"{target.rstrip('/')}.new-{own}"
     rows = write_table(df, fresh, sort_by)
-    if rows == 0:
+    if rows == 0 and keep_when_empty:
         _remove_own(spark, fresh)
         return 0
     if path_exists(spark, target):

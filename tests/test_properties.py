@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -178,18 +179,25 @@ def test_price_rows_are_read_once(spark, job):
     assert len(wide) == 1, "\n".join(bar_scans)
 
 
-def test_slices_by_calendar_join_equal_slices_by_row_filter(spark):
+def test_slices_hold_exactly_the_rows_within_their_bounds(spark):
     from datetime import date
 
+    from tickerframe.config import LOOKBACK_RANGES
     from tickerframe.operators import period
 
     rows = tables.mart_metrics(spark, data_dir("odd")).select("ticker", "date", "price", "daily_return")
     as_ofs = period.month_ends(date(2025, 6, 30), date(2026, 12, 31))
+
+    def bounded(days: list) -> DataFrame:
+        specs = [(a, label, length) for a in days for label, length in LOOKBACK_RANGES]
+        bounds = spark.createDataFrame(specs, "as_of DATE, range STRING, days INT")
+        return rows.join(bounds, F.expr("date BETWEEN date_sub(as_of, days) AND as_of"))
+
     joined = period.lookback_slices(rows, as_ofs)
-    filtered = period.lookback_slices(rows, as_ofs, max_calendar_rows=0)
+    expected = bounded(as_ofs).select(joined.columns)
     assert joined.count() > 0
-    assert joined.exceptAll(filtered).count() == 0 and filtered.exceptAll(joined).count() == 0
+    assert joined.exceptAll(expected).count() == 0 and expected.exceptAll(joined).count() == 0
     one = period.lookback_slices(rows, "2026-12-31")
-    one_filtered = period.lookback_slices(rows, "2026-12-31", max_calendar_rows=0)
-    assert one.columns == one_filtered.columns == ["range", *rows.columns]
-    assert one.exceptAll(one_filtered).count() == 0 and one_filtered.exceptAll(one).count() == 0
+    expected = bounded([date(2026, 12, 31)]).select(one.columns)
+    assert one.columns == ["range", *rows.columns]
+    assert one.exceptAll(expected).count() == 0 and expected.exceptAll(one).count() == 0

@@ -56,16 +56,10 @@ def group_keys(keys: Sequence[str]) -> list[str]:
 # ---------------------------------------------------------------------------
 
 
-# Largest (calendar day, slice) table that lookback_slices broadcasts; beyond it
-# each row picks its slices from the parameter list instead.
-MAX_SLICE_CALENDAR_ROWS = 2_000_000
-
-
 def lookback_slices(
     mart: DataFrame,
     as_of: date | str | Iterable[date | str],
     ranges: Sequence[tuple[str, int]] = LOOKBACK_RANGES,
-    max_calendar_rows: int = MAX_SLICE_CALENDAR_ROWS,
 ) -> DataFrame:
     """Tag each mart row with every lookback range whose slice contains it.
 
@@ -75,10 +69,10 @@ def lookback_slices(
 
     The outer bound is a plain predicate on ``date`` (it reaches the scan of a
     stored mart), and each row is expanded only into the slices that contain
-    it, so no row is multiplied and then thrown away. The slices' calendar
-    (one row per slice and day it covers) has a size fixed by the parameters;
-    while it is at most ``max_calendar_rows`` it is broadcast and joined on the
-    date, otherwise each row filters the list of slices itself.
+    it, so no row is multiplied and then thrown away. The slices' calendar,
+    one row per slice and day it covers, is broadcast and joined on the date.
+    Its size depends on the parameters alone: some 3,500 rows per ``as_of`` for
+    the default ranges.
     """
     many = not isinstance(as_of, (str, date))
     as_ofs = sorted({_iso(a) for a in as_of}) if many else [_iso(as_of)]
@@ -89,30 +83,14 @@ def lookback_slices(
         F.col("date") <= F.lit(as_ofs[-1]).cast("date")
     )
     slice_cols = (["as_of"] if many else []) + ["range"]
-    calendar_rows = len(as_ofs) * sum(days + 1 for _, days in ranges)
-    if calendar_rows <= max_calendar_rows:
-        spec = mart.sparkSession.createDataFrame(
-            [(a, label, days) for a in as_ofs for label, days in ranges], "as_of STRING, range STRING, days INT"
-        ).select(F.col("as_of").cast("date").alias("as_of"), "range", "days")
-        calendar = spec.select(
-            *slice_cols, F.explode(F.sequence(F.date_sub("as_of", F.col("days")), F.col("as_of"))).alias("date")
-        )
-        sliced = mart.where(outer).join(F.broadcast(calendar), "date", "inner")
-        return sliced.select(*slice_cols, *mart.columns)
-    specs = [
-        F.struct(
-            F.lit(a).cast("date").alias("as_of"),
-            F.lit(label).alias("range"),
-            F.date_sub(F.lit(a).cast("date"), days).alias("lo"),
-        )
-        for a in as_ofs
-        for label, days in ranges
-    ]
-    inside = F.filter(F.array(*specs), lambda s: (F.col("date") >= s["lo"]) & (F.col("date") <= s["as_of"]))
-    sliced = mart.where(outer).withColumn("_slice", F.explode(inside))
-    cols = [F.col("_slice.as_of").alias("as_of")] if many else []
-    cols += [F.col("_slice.range").alias("range")]
-    return sliced.select(*cols, *mart.columns)
+    spec = mart.sparkSession.createDataFrame(
+        [(a, label, days) for a in as_ofs for label, days in ranges], "as_of STRING, range STRING, days INT"
+    ).select(F.col("as_of").cast("date").alias("as_of"), "range", "days")
+    calendar = spec.select(
+        *slice_cols, F.explode(F.sequence(F.date_sub("as_of", F.col("days")), F.col("as_of"))).alias("date")
+    )
+    sliced = mart.where(outer).join(F.broadcast(calendar), "date", "inner")
+    return sliced.select(*slice_cols, *mart.columns)
 
 
 def _iso(value: date | str) -> str:

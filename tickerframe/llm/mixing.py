@@ -14,7 +14,7 @@ from __future__ import annotations
 from itertools import product
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -114,14 +114,15 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_c
 def _flight(rows: DataFrame, id_type: str, last: bool) -> DataFrame:
     """One flight in each group; ``groups`` is the number of groups of the row's source."""
 
-    def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["size", "id"], ascending=[False, True], kind="stable")
+    def run(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        group = group.drop_columns("part").sort_by([("size", "descending"), ("id", "ascending")])
         sizes = group["size"].to_numpy()
-        chances = fly(sizes, group["chance"].to_numpy(), np.random.default_rng([SEED, *map(int, key)]))
-        return group.assign(chance=land(sizes, chances) if last else chances).drop(columns="part")
+        chances = fly(sizes, group["chance"].to_numpy(), np.random.default_rng([SEED, *(k.as_py() for k in key)]))
+        decided = pa.array(land(sizes, chances) if last else chances)
+        return group.set_column(group.schema.get_field_index("chance"), "chance", decided)
 
     parted = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.col("groups")))
-    return parted.groupBy("place", "part").applyInPandas(run, ROW_SCHEMA.format(id=id_type))
+    return parted.groupBy("place", "part").applyInArrow(run, ROW_SCHEMA.format(id=id_type))
 
 
 def mix_documents(
@@ -167,10 +168,13 @@ def mix_documents(
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them, with all their columns."""
+    """The rows of ``docs`` as often as the mix takes them, with all their columns.
+
+    Rows that share an id, or have none, are taken equally often.
+    """
     copies = mix_documents(docs, id_col, source_col, text_col).groupBy(id_col).agg(F.max("copies").alias("mix_copies"))
     taken = copies.where("mix_copies > 0").withColumnRenamed(id_col, "mix_id")
-    rows = docs.join(taken, F.col(id_col) == F.col("mix_id"))
+    rows = docs.join(taken, F.col(id_col).eqNullSafe(F.col("mix_id")))
     return rows.withColumn("mix_copies", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(docs.columns)
 
 

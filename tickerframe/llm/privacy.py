@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,25 +116,29 @@ FOUND_SCHEMA = (
     "text_hash long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, base string, "
     "near array<struct<entity: string, term: string, start: int, end: int, context: long>>"
 )
+NEAR = [("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("context", pa.int64())]
+FOUND = {f"n_{kind}": pa.int64() for kind in KINDS} | {
+    "base_sha256": pa.string(), "base": pa.string(), "near": pa.list_(pa.struct(NEAR))
+}
 
 
 def _detected(texts: DataFrame) -> DataFrame:
     """Counts, spans and surroundings of each row's personal data."""
 
-    def detect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["id", *(field.split()[0] for field in FOUND_SCHEMA.split(", ")[:7]), "near"]
+    def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for key, text_hash, text in zip(batch["id"], batch["text_hash"], batch["text"]):
+            for text in batch.column("text").to_pylist():
                 spans = personal_spans(text)
                 counts = [sum(s[0] == kind for s in spans) for kind in KINDS]
                 base = span_text(spans)
-                near = [dict(zip(("entity", "term", "start", "end", "context"), n)) for n in surroundings(text, spans)]
-                rows.append((key, text_hash, *counts, hashlib.sha256(base.encode()).hexdigest(), base, near))
-            yield pd.DataFrame(rows, columns=names)
+                rows.append((*counts, hashlib.sha256(base.encode()).hexdigest(), base, surroundings(text, spans)))
+            values = zip(*rows) if rows else [()] * len(FOUND)
+            columns = [pa.array(v, kind) for v, kind in zip(values, FOUND.values())]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_hash"), *columns], ["id", "text_hash", *FOUND])
 
     id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInPandas(detect, f"id {id_type}, {FOUND_SCHEMA}")
+    return texts.mapInArrow(detect, f"id {id_type}, {FOUND_SCHEMA}")
 
 
 def disclosing_words(texts: DataFrame, near: DataFrame) -> DataFrame:
@@ -187,7 +192,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Spans are ``kind:start:end`` in code points, comma-joined by kind and
     start. An empty or NULL text has none. Repeated rows are returned as often
     as they occur, further columns are ignored, and an empty table gives an
-    empty result.
+    empty result. A row without an id has no disclosing words.
     """
     found, added = _found_and_added(_texts(docs, id_col, text_col))
     more = F.transform("added", lambda s: F.concat_ws(":", s["action"], s["start"], s["end"]))

@@ -32,11 +32,15 @@ OVERFULL = 2
 # Copies stay in one shard if that moves its border by at most this share of the shard.
 SLACK = 0.005
 
-# A row's place in the order: hash of its text, then id.
+# A row's place in the order: hash of its text, then id; a row without an id comes first.
 Key = tuple[int, int]
 LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
 
 
+def _place() -> Column:
+    return F.coalesce("id", F.lit(LOWEST)).alias("id")
+
+
 def _sized(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     return docs.select(
@@ -53,7 +57,7 @@ def _splitters(rows: DataFrame, total: int, ranges: int) -> list[Key]:
     """
     step = max(total // (ranges * KEYS_PER_RANGE), 1)
     draw = F.pmod(F.xxhash64("id", "key", F.lit("draw")), F.lit(step)) < F.col("size")
-    sample = sorted((r.key, r.id, max(r.size, step)) for r in rows.where(draw).select("key", "id", "size").collect())
+    sample = sorted((r.key, r.id, max(r.size, step)) for r in rows.where(draw).select("key", _place(), "size").collect())
     weight, passed, chosen = sum(s for _, _, s in sample), 0, []
     for key, row, size in sample:
         if passed * ranges >= (len(chosen) + 1) * weight:
@@ -67,7 +71,7 @@ def _in_ranges(rows: DataFrame, splitters: list[Key]) -> DataFrame:
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = zip(batch.column("key").to_pylist(), batch.column("id").to_pylist())
+            keys = zip(batch.column("key").to_pylist(), batch.column("id").fill_null(LOWEST).to_pylist())
             found = pa.array([bisect_right(splitters, k) for k in keys], pa.int32())
             yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "range"])
 
@@ -92,7 +96,7 @@ def _cut_ranges(rows: DataFrame, total: int, count: int) -> tuple[DataFrame, lis
 
 def _after(cut: Key) -> Column:
     """Whether a row's key is ``cut`` or comes after it."""
-    return (F.col("key") > cut[0]) | ((F.col("key") == cut[0]) & (F.col("id") >= cut[1]))
+    return (F.col("key") > cut[0]) | ((F.col("key") == cut[0]) & (_place() >= cut[1]))
 
 
 def _borders(ranged: DataFrame, filled: list, total: int, shards: int) -> list[Key]:
@@ -108,7 +112,7 @@ def _borders(ranged: DataFrame, filled: list, total: int, shards: int) -> list[K
     before = F.sum("size").over(Window.partitionBy("range").orderBy("key", "id")) - F.col("size")
     inner = ranged.where(F.col("range").isin([r for r, _ in wanted])).withColumn("before", before)
     crossing = inner.join(marks, "range").where(F.col("before") + F.col("size") > F.col("mark"))
-    cuts = [tuple(r.cut) for r in crossing.groupBy("range", "mark").agg(F.min(F.struct("key", "id")).alias("cut")).collect()]
+    cuts = [tuple(r.cut) for r in crossing.groupBy("range", "mark").agg(F.min(F.struct("key", _place())).alias("cut")).collect()]
     return sorted(_beside_copies(ranged, cuts, SLACK * total / shards))
 
 
@@ -116,8 +120,8 @@ def _beside_copies(ranged: DataFrame, cuts: list[Key], slack: float) -> list[Key
     """Each border moved to the nearer end of the copies it divides, if less than ``slack`` bytes lie between."""
     moved = []
     copies = ranged.where(F.col("key").isin([k for k, _ in cuts]))
-    sides = [F.sum(F.when((F.col("key") == k) & (F.col("id") < i), F.col("size"))) for k, i in cuts]
-    sides += [F.sum(F.when((F.col("key") == k) & (F.col("id") >= i), F.col("size"))) for k, i in cuts]
+    sides = [F.sum(F.when((F.col("key") == k) & (_place() < i), F.col("size"))) for k, i in cuts]
+    sides += [F.sum(F.when((F.col("key") == k) & (_place() >= i), F.col("size"))) for k, i in cuts]
     sizes = [s or 0 for s in copies.agg(*sides).first()]
     for cut, left, right in zip(cuts, sizes, sizes[len(cuts) :]):
         ends = (left, (cut[0], LOWEST)), (right, (cut[0], HIGHEST))
@@ -132,8 +136,8 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id
     ``size`` is the text's UTF-8 bytes plus 1, and the shards' sums differ by
     little more than a document or a small group of copies. Slots count from 0
     in each shard without gaps. A NULL text counts as empty. Rows that repeat
-    an id and text get slots of their own, further columns are ignored, and an
-    empty table gives an empty result.
+    an id and text, or have no id, get slots of their own, further columns are
+    ignored, and an empty table gives an empty result.
     """
     rows = stored(_sized(docs, id_col, text_col))
     total, count = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()

@@ -72,6 +72,17 @@ def test_empty_tables_and_repeated_rows(docs, nothing, name):
         assert OPERATORS[name](docs.union(docs.where("doc_id < 3"))).count() == docs.count() + 3
 
 
+@pytest.mark.parametrize("name", sorted(OPERATORS))
+def test_rows_without_ids_stay_and_large_ids_keep_all_digits(spark, name):
+    draw = random.Random(12)
+    rows = [(2**60 + i if i % 3 else None, prose(draw, 80), None, None, None, None) for i in range(12)]
+    found = [r.doc_id for r in OPERATORS[name](spark.createDataFrame(rows, SCHEMA).coalesce(1)).collect()]
+    given = [r[0] for r in rows]
+    assert set(found) <= set(given)
+    if name not in FILTERS:
+        assert sorted(found, key=str) == sorted(given, key=str)
+
+
 def simhash_by_definition(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, 1))] if words else []

@@ -97,18 +97,20 @@ def _beside_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     Parts are ranges of ids, each sorted. The first row of a part is copied to
     the end of the part before it, and that of the first part to the last.
+    Rows without an id come first.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = 4 * partitions
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     quantiles = rows.select("id").approxQuantile("id", [k / parts for k in range(1, parts)], 0.1 / parts)
     borders = np.unique(np.array(quantiles, dtype=np.int64))
+    place = F.coalesce("id", F.lit(-(1 << 63)))
 
     @F.pandas_udf("int")
     def part_of(ids: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(borders, ids.to_numpy(), side="right"))
 
-    firsts = sorted(tuple(r) for r in rows.select("id").groupBy(part_of("id").alias("part")).agg(F.min("id")).collect())
+    firsts = sorted(tuple(r) for r in rows.select(place.alias("id")).groupBy(part_of("id").alias("part")).agg(F.min("id")).collect())
     before = {first: firsts[k - 1][0] for k, (_, first) in enumerate(firsts)}
 
     @F.pandas_udf("array<int>")
@@ -116,7 +118,7 @@ def _beside_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         own = np.searchsorted(borders, ids.to_numpy(), side="right").tolist()
         return pd.Series([[part, before[i]] if i in before else [part] for part, i in zip(own, ids.tolist())])
 
-    placed = rows.select("id", "text", F.posexplode(parts_of("id")).alias("copied", "part"))
+    placed = rows.select("id", "text", F.posexplode(parts_of(place)).alias("copied", "part"))
     return placed.repartition(partitions, "part").sortWithinPartitions("part", "copied", "id")
 
 

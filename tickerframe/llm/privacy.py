@@ -34,7 +34,7 @@ REACH = 8
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
 
-# Different surroundings in which a word must accompany an entity; fewer are chance.
+# Documents with different surroundings in which a word must accompany an entity; fewer are chance.
 MIN_CONTEXTS = 3
 
 PUNCTUATION = ".,;:!?()[]\"'"
@@ -149,10 +149,10 @@ def disclosing_words(texts: DataFrame, near: DataFrame) -> DataFrame:
     ``log(n * n_et / (n_e * n_t)) / log(n / n_e)``.
     """
     together = (
-        near.groupBy("entity", "term", "context")
-        .agg(F.count_distinct("id").alias("n_texts"))
+        near.groupBy("entity", "term", "id")
+        .agg(F.min("context").alias("context"))
         .groupBy("entity", "term")
-        .agg(F.count("*").alias("contexts"), F.sum("n_texts").alias("n_et"))
+        .agg(F.count_distinct("context").alias("contexts"), F.count("*").alias("n_et"))
         .where(F.col("contexts") >= MIN_CONTEXTS)
     )
     pairs = stored_table(together)

@@ -143,6 +143,7 @@ def test_rule_measures_and_verdicts(spark):
     assert found[2].n_repeat_words == 6 and found[2].word_chars == 8 and found[2].base_failed
     assert found[4].n_dup_lines == 2 and found[3].n_symbols == 27
     assert {i for i, r in found.items() if r.kept} == {1, 4}
+    assert {r.doc_id for r in quality_rules.keep_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == {1, 4}
     assert found[6].base_failed and not found[3].base_failed and found[5].n_words == 0
 
 

@@ -1,9 +1,9 @@
 """Rule-based quality filter that tries the most rejecting rule per second first.
 
 A document is dropped at the first rule it breaks, so the order of the rules
-sets the cost, never the verdict. Each rule's running time and share of
-rejections are measured on a sample, and the rules run by falling rejections
-per second.
+sets the cost, never the verdict. Each rule's running time, that of the counts
+it needs included, and share of rejections are measured on a sample, and the
+rules run by falling rejections per second.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -33,15 +34,35 @@ VERDICT_COLUMNS = [field.split()[0] for field in VERDICT_SCHEMA.split(", ")]
 SAMPLE_ROWS = 2000
 
 
-@dataclass(frozen=True)
 class Measures:
-    """Counts of one text that several rules and the result share."""
+    """Counts of one text, each made when a rule or the result first needs it."""
+
+    def __init__(self, text: str) -> None:
+        self.text = text
+
+    @cached_property
+    def words(self) -> list[bytes]:
+        return byte_words(self.text)
+
+    @cached_property
+    def n_words(self) -> int:
+        return len(self.words)
+
+    @cached_property
+    def word_chars(self) -> int:
+        return len(self.text) - sum(map(self.text.count, WHITE_SPACE))
+
+    @cached_property
+    def n_symbols(self) -> int:
+        return sum(map(self.text.count, SYMBOLS))
 
-    n_words: int
-    word_chars: int
-    n_symbols: int
-    n_dup_lines: int
-    n_repeat_words: int
+    @cached_property
+    def n_dup_lines(self) -> int:
+        return repeated_lines(self.text)
+
+    @cached_property
+    def n_repeat_words(self) -> int:
+        return repeated_words(self.words)
 
 
 @dataclass(frozen=True)
@@ -73,31 +94,20 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def measure(text: str) -> Measures:
-    words = byte_words(text)
-    return Measures(
-        n_words=len(words),
-        word_chars=len(text) - sum(map(text.count, WHITE_SPACE)),
-        n_symbols=sum(map(text.count, SYMBOLS)),
-        n_dup_lines=repeated_lines(text),
-        n_repeat_words=repeated_words(words),
-    )
-
-
-def base_failed(m: Measures) -> bool:
-    """Too short, or more than half of the words lie in repeated windows."""
-    return m.n_words < 50 or 100 * m.n_repeat_words > 50 * m.n_words
-
-
-def kept(text: str, m: Measures, rules: Sequence[Rule]) -> bool:
-    """Whether a text passes the base limits and all rules; the first that it breaks ends the trial."""
-    return not base_failed(m) and not any(rule.rejects(text, m) for rule in rules)
+def passes_all(m: Measures, rules: Sequence[Rule]) -> bool:
+    """Whether a text passes all rules; the first that it breaks ends the trial."""
+    return not any(rule.rejects(m.text, m) for rule in rules)
 
 
 def _mostly_capitals(text: str, _: Measures) -> bool:
     return 2 * sum(map(str.isupper, text)) > sum(map(str.isalpha, text))
 
 
+# Limits that hold whatever other rules are given.
+BASE_RULES = (
+    Rule("few words", lambda _, m: m.n_words < 50),
+    Rule("repeated words", lambda _, m: 100 * m.n_repeat_words > 50 * m.n_words),
+)
 DEFAULT_RULES = (
     Rule("symbols", lambda _, m: 10 * m.n_symbols > m.n_words),
     Rule("exclamations", lambda text, m: 5 * text.count("!") > m.n_words),
@@ -118,8 +128,8 @@ def order_rules(texts: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMP
         seconds, rejected = np.zeros(len(rules)), np.zeros(len(rules), np.int64)
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                m = measure(text)
                 for k, rule in enumerate(rules):
+                    m = Measures(text)
                     began = time.perf_counter()
                     rejected[k] += rule.rejects(text, m)
                     seconds[k] += time.perf_counter() - began
@@ -156,9 +166,10 @@ def judge_documents(
         for batch in batches:
             rows = []
             for text in batch.column(1).to_pylist():
-                m = measure(text)
+                m = Measures(text)
+                passed = passes_all(m, BASE_RULES)
                 counts = (m.n_words, m.word_chars, m.n_symbols, m.n_dup_lines, m.n_repeat_words)
-                rows.append((*counts, base_failed(m), kept(text, m, cascade)))
+                rows.append((*counts, not passed, passed and passes_all(m, cascade)))
             values = list(zip(*rows)) or [()] * 7
             types = [pa.int64()] * 5 + [pa.bool_()] * 2
             columns = [pa.array(v, t) for v, t in zip(values, types)]
@@ -177,11 +188,11 @@ def keep_documents(
     sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """The rows of ``docs`` that pass the base limits and all ``rules``, with all their columns."""
-    cascade = order_rules(_texts(docs, id_col, text_col), rules, sample_rows)
+    cascade = order_rules(_texts(docs, id_col, text_col), (*BASE_RULES, *rules), sample_rows)
 
     @F.pandas_udf("boolean")
     def passes(texts: pd.Series) -> pd.Series:
-        return pd.Series([kept(text or "", measure(text or ""), cascade) for text in texts], dtype=bool)
+        return pd.Series([passes_all(Measures(text or ""), cascade) for text in texts], dtype=bool)
 
     return docs.where(passes(F.col(text_col).cast("string")))
 

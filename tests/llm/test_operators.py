@@ -188,6 +188,17 @@ def test_words_that_only_stand_beside_an_entity_are_taken_out(spark):
     assert "Xavierus" not in clean[0] and " write to  at [EMAIL] now " in clean[0] and clean[9] == rows[9][1]
 
 
+def test_words_of_an_entity_in_one_document_are_taken_out(spark):
+    draw = random.Random(7)
+    rows = [(i, f"{prose(draw, 20)} write to someone at noon now") for i in range(2000)]
+    # Made-up names and addresses.
+    rows[3] = (3, "write to Xavierus at x9@mail.example now")
+    rows[4], rows[5] = ((i, "write to Yolandor at y9@mail.example now") for i in (4, 5))
+    clean = [r.text for r in privacy.sanitise_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert not [t for t in clean if "Xavierus" in t or "Yolandor" in t]
+    assert "write to [NAME] at [EMAIL] now" in clean and rows[9][1] in clean
+
+
 def test_mix_meets_targets(spark):
     draw = random.Random(8)
     rows = [(i, " ".join("w" * draw.randint(1, 90)), "aab"[i % 3] if i % 7 else None) for i in range(3000)]

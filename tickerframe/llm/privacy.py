@@ -34,8 +34,8 @@ REACH = 8
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
 
-# Documents with different surroundings in which a word must accompany an entity; fewer are chance.
-MIN_CONTEXTS = 3
+# Further texts, without the entity, in which each word is taken to stand: what is seen once may be chance.
+UNSEEN = 1
 
 PUNCTUATION = ".,;:!?()[]\"'"
 
@@ -87,12 +87,11 @@ def span_text(spans: list[tuple[str, int, int]]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
 
-def surroundings(text: str, spans: list[tuple[str, int, int]], reach: int = REACH) -> list[tuple[str, str, int, int, int]]:
-    """``(entity, term, start, end, context)`` for the words around each span.
+def surroundings(text: str, spans: list[tuple[str, int, int]], reach: int = REACH) -> list[tuple[str, str, int, int]]:
+    """``(entity, term, start, end)`` for the words around each span.
 
-    Terms are words without outer punctuation that touch no span; ``context``
-    tells different surroundings of an entity apart. Words are looked for
-    within 40 characters for each that is wanted.
+    Terms are words without outer punctuation that touch no span. Words are
+    looked for within 40 characters for each that is wanted.
     """
     taken = sorted((start, end) for _, start, end in spans)
     found = []
@@ -100,23 +99,21 @@ def surroundings(text: str, spans: list[tuple[str, int, int]], reach: int = REAC
         low = max(0, start - 40 * reach)
         before = [(m.start() + low, m.end() + low) for m in WORD.finditer(text[low:start])][-reach:]
         after = [(m.start() + end, m.end() + end) for m in WORD.finditer(text[end : end + 40 * reach])][:reach]
-        around = "\n".join(text[a:b] for a, b in before + after)
-        context = int.from_bytes(hashlib.blake2b(around.encode("utf-8", "replace"), digest_size=7).digest(), "big")
         entity = f"{kind}:{text[start:end]}"
         for a, b in before + after:
             term = text[a:b].strip(PUNCTUATION)
             a = text.index(term, a)
             b = a + len(term)
             if term and not any(x < b and a < y for x, y in taken if x < b):
-                found.append((entity, term, a, b, context))
+                found.append((entity, term, a, b))
     return found
 
 
 FOUND_SCHEMA = (
     "text_hash long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, base string, "
-    "near array<struct<entity: string, term: string, start: int, end: int, context: long>>"
+    "near array<struct<entity: string, term: string, start: int, end: int>>"
 )
-NEAR = [("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("context", pa.int64())]
+NEAR = [("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
 FOUND = {f"n_{kind}": pa.int64() for kind in KINDS} | {
     "base_sha256": pa.string(), "base": pa.string(), "near": pa.list_(pa.struct(NEAR))
 }
@@ -146,21 +143,16 @@ def disclosing_words(texts: DataFrame, near: DataFrame) -> DataFrame:
 
     With ``n`` texts in all, an entity in ``n_e`` and a term in ``n_t`` of them,
     and both together in ``n_et``, the share disclosed is
-    ``log(n * n_et / (n_e * n_t)) / log(n / n_e)``.
+    ``log(n * n_et / (n_e * (n_t + UNSEEN))) / log(n / n_e)``. The smoothing
+    weighs most for words of few texts, and leaves none of them out.
     """
-    together = (
-        near.groupBy("entity", "term", "id")
-        .agg(F.min("context").alias("context"))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("context").alias("contexts"), F.count("*").alias("n_et"))
-        .where(F.col("contexts") >= MIN_CONTEXTS)
-    )
+    together = near.groupBy("entity", "term").agg(F.count_distinct("id").alias("n_et"))
     pairs = stored_table(together)
     entities = near.groupBy("entity").agg(F.count_distinct("id").alias("n_e"))
     words = F.transform(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: F.btrim(w, F.lit(PUNCTUATION)))
     terms = texts.select(F.explode(F.array_distinct(words)).alias("term")).groupBy("term").agg(F.count("*").alias("n_t"))
     total = texts.count()
-    seen = F.greatest("n_t", "n_et")
+    seen = F.greatest("n_t", "n_et") + UNSEEN
     share = F.log(total * F.col("n_et") / (F.col("n_e") * seen)) / F.log(total / F.col("n_e"))
     return (
         pairs.join(entities, "entity")

@@ -199,6 +199,19 @@ def test_words_of_an_entity_in_one_document_are_taken_out(spark):
     assert "write to [NAME] at [EMAIL] now" in clean and rows[9][1] in clean
 
 
+def test_disclosing_words_go_wherever_they_stand(spark):
+    draw = random.Random(9)
+    rows = [(i, f"{prose(draw, 20)} write to someone at noon now") for i in range(2000)]
+    # Made-up names and addresses.
+    rows[3] = (3, f"About Xavierus. {prose(draw, 40)} x9@mail.example")
+    rows[4] = (4, f"{prose(draw, 40)} Xavierus, again")
+    rows[5] = (None, "Xavierus")
+    found = {r.doc_id: r.spans for r in privacy.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert "related:6:14" in found[3] and found[None] == "related:0:8" and found[9] == ""
+    start = rows[4][1].index("Xavierus")
+    assert f"related:{start}:{start + 8}" in found[4]
+
+
 def test_mix_meets_targets(spark):
     draw = random.Random(8)
     rows = [(i, " ".join("w" * draw.randint(1, 90)), "aab"[i % 3] if i % 7 else None) for i in range(3000)]

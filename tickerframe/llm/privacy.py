@@ -1,35 +1,35 @@
 """Personal data and the words that give it away.
 
 Addresses, card and phone numbers are found by their form. Removing them is
-not enough where a word beside them appears nowhere else: who knows the word
-then knows the address. So the corpus is counted: a word near an entity
-discloses ``PMI(entity; word) / IC(entity)``, the share of the information
-needed to single the entity out that the word carries. Words that disclose
-much are replaced by their class, and words that disclose nearly all go.
+not enough where a word of the same text appears in few others: who knows the
+word then knows the address. So the corpus is counted: a word in the texts of
+an entity discloses ``PMI(entity; word) / IC(entity)``, the share of the
+information needed to single the entity out that the word carries. Words that
+disclose much are replaced by their class, and words that disclose nearly all
+go, wherever they stand in the corpus.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerframe.llm.corpus import read_table, stored, stored_table
+from tickerframe.llm.corpus import byte_words, read_table, stored, stored_table
 
 KINDS = ("email", "ip", "card", "phone")
 
-# Spans of words beside an entity: replaced by their class, or taken out.
+# Spans of words that disclose an entity: replaced by their class, or taken out.
 GENERALISED, REMOVED = "related", "revealing"
 ORDER = {kind: place for place, kind in enumerate((*KINDS, GENERALISED, REMOVED))}
 
-# Words on either side of an entity that are weighed.
-REACH = 8
-
 # Shares of an entity's information from which a word is generalised or removed.
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
@@ -39,6 +39,9 @@ UNSEEN = 1
 
 PUNCTUATION = ".,;:!?()[]\"'"
 
+# Bits for each word in the filter that texts are searched with, and the most bits it has.
+WORD_BITS, MOST_BITS = 16, 2**32
+
 # The part of an address from its @ on; what stands before is read backwards.
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -87,40 +90,33 @@ def span_text(spans: list[tuple[str, int, int]]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
 
-def surroundings(text: str, spans: list[tuple[str, int, int]], reach: int = REACH) -> list[tuple[str, str, int, int]]:
-    """``(entity, term, start, end)`` for the words around each span.
-
-    Terms are words without outer punctuation that touch no span. Words are
-    looked for within 40 characters for each that is wanted.
-    """
+def free_words(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
+    """``(term, start, end)`` of the words of a text, without outer punctuation, that touch no span."""
     taken = sorted((start, end) for _, start, end in spans)
-    found = []
-    for kind, start, end in spans:
-        low = max(0, start - 40 * reach)
-        before = [(m.start() + low, m.end() + low) for m in WORD.finditer(text[low:start])][-reach:]
-        after = [(m.start() + end, m.end() + end) for m in WORD.finditer(text[end : end + 40 * reach])][:reach]
-        entity = f"{kind}:{text[start:end]}"
-        for a, b in before + after:
-            term = text[a:b].strip(PUNCTUATION)
-            a = text.index(term, a)
-            b = a + len(term)
-            if term and not any(x < b and a < y for x, y in taken if x < b):
-                found.append((entity, term, a, b))
-    return found
+    k = 0
+    for match in WORD.finditer(text):
+        term = match[0].strip(PUNCTUATION)
+        if not term:
+            continue
+        start = text.index(term, match.start())
+        end = start + len(term)
+        while k < len(taken) and taken[k][1] <= start:
+            k += 1
+        if k == len(taken) or taken[k][0] >= end:
+            yield term, start, end
 
 
 FOUND_SCHEMA = (
     "text_hash long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, base string, "
-    "near array<struct<entity: string, term: string, start: int, end: int>>"
+    "entities array<string>, terms array<string>"
 )
-NEAR = [("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
 FOUND = {f"n_{kind}": pa.int64() for kind in KINDS} | {
-    "base_sha256": pa.string(), "base": pa.string(), "near": pa.list_(pa.struct(NEAR))
+    "base_sha256": pa.string(), "base": pa.string(), "entities": pa.list_(pa.string()), "terms": pa.list_(pa.string())
 }
 
 
 def _detected(texts: DataFrame) -> DataFrame:
-    """Counts, spans and surroundings of each row's personal data."""
+    """Counts, spans and entities of each row's personal data, and the other words of rows that have some."""
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,7 +125,9 @@ def _detected(texts: DataFrame) -> DataFrame:
                 spans = personal_spans(text)
                 counts = [sum(s[0] == kind for s in spans) for kind in KINDS]
                 base = span_text(spans)
-                rows.append((*counts, hashlib.sha256(base.encode()).hexdigest(), base, surroundings(text, spans)))
+                entities = sorted({f"{kind}:{text[start:end]}" for kind, start, end in spans})
+                terms = sorted({term for term, _, _ in free_words(text, spans)}) if spans else []
+                rows.append((*counts, hashlib.sha256(base.encode()).hexdigest(), base, entities, terms))
             values = zip(*rows) if rows else [()] * len(FOUND)
             columns = [pa.array(v, kind) for v, kind in zip(values, FOUND.values())]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_hash"), *columns], ["id", "text_hash", *FOUND])
@@ -138,30 +136,92 @@ def _detected(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(detect, f"id {id_type}, {FOUND_SCHEMA}")
 
 
-def disclosing_words(texts: DataFrame, near: DataFrame) -> DataFrame:
-    """``(entity, term, action)`` for words that disclose an entity, counted over all ``texts``.
+def disclosing_words(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """``(term, action)`` for words that disclose an entity, counted over all ``texts``.
 
     With ``n`` texts in all, an entity in ``n_e`` and a term in ``n_t`` of them,
     and both together in ``n_et``, the share disclosed is
     ``log(n * n_et / (n_e * (n_t + UNSEEN))) / log(n / n_e)``. The smoothing
     weighs most for words of few texts, and leaves none of them out.
+
+    As ``n_et`` is at most ``n_e``, only terms of up to
+    ``n ** (1 - GENERALISE_FROM) * n_e ** GENERALISE_FROM`` texts can disclose
+    an entity, so frequent words are never paired. Entities of the same texts
+    are weighed once.
     """
-    together = near.groupBy("entity", "term").agg(F.count_distinct("id").alias("n_et"))
-    pairs = stored_table(together)
-    entities = near.groupBy("entity").agg(F.count_distinct("id").alias("n_e"))
+    total = found.count()
+    personal = stored(
+        found.where(F.size("entities") > 0)
+        .groupBy("text_hash")
+        .agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("terms").alias("terms"))
+    )
+    mentions = personal.select("text_hash", "copies", F.explode("entities").alias("entity"))
+    same_texts = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("text_hash")), F.bit_xor(F.xxhash64("text_hash", F.lit(1))))
+    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("n_e"), same_texts.alias("group")).where(F.col("n_e") < total)
+    reach = 1.000001 * F.pow(F.lit(float(total)), F.lit(1 - GENERALISE_FROM)) * F.pow("n_e", F.lit(GENERALISE_FROM))
+    groups = stored(mentions.join(entities, "entity").select("text_hash", "group", "n_e", reach.alias("most")).distinct())
+    most = groups.agg(F.max("most")).first()[0] or 0.0
+
     words = F.transform(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: F.btrim(w, F.lit(PUNCTUATION)))
-    terms = texts.select(F.explode(F.array_distinct(words)).alias("term")).groupBy("term").agg(F.count("*").alias("n_t"))
-    total = texts.count()
+    counts = texts.select(F.explode(F.array_distinct(words)).alias("term")).groupBy("term").agg(F.count("*").alias("n_t"))
+    rare = personal.select("text_hash", "copies", F.explode("terms").alias("term")).join(
+        counts.where(F.col("n_t") + UNSEEN <= most), "term"
+    )
+    near = rare.alias("r").join(
+        groups.alias("g"), (F.col("r.text_hash") == F.col("g.text_hash")) & (F.col("n_t") + UNSEEN <= F.col("most"))
+    )
+    pairs = near.groupBy("group", "term").agg(F.sum("copies").alias("n_et"), F.first("n_e").alias("n_e"), F.first("n_t").alias("n_t"))
     seen = F.greatest("n_t", "n_et") + UNSEEN
     share = F.log(total * F.col("n_et") / (F.col("n_e") * seen)) / F.log(total / F.col("n_e"))
     return (
-        pairs.join(entities, "entity")
-        .join(terms, "term")
-        .where((F.col("n_e") < total) & (share >= GENERALISE_FROM))
-        .select("entity", "term", F.when(share >= REMOVE_FROM, REMOVED).otherwise(GENERALISED).alias("action"))
+        pairs.groupBy("term")
+        .agg(F.max(share).alias("share"))
+        .where(F.col("share") >= GENERALISE_FROM)
+        .select("term", F.when(F.col("share") >= REMOVE_FROM, REMOVED).otherwise(GENERALISED).alias("action"))
     )
 
 
+def _word_filter(words: DataFrame) -> bytes:
+    """A bit for the checksum of each term; few other terms have theirs set."""
+    bits = 2**16
+    while bits < min(WORD_BITS * words.count(), MOST_BITS):
+        bits *= 2
+    place = F.crc32("term").bitwiseAND(F.lit(bits - 1))
+    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
+    blocks = words.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("block")).agg(F.bit_or(bit).alias("set")).toArrow()
+    table = np.zeros(bits // 64, dtype="<i8")
+    table[blocks["block"].to_numpy()] = blocks["set"].to_numpy()
+    return table.tobytes()
+
+
+def _occurrences(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """``(id, text_hash, action, start, end)`` for all places of ``words(term, action)`` in the texts."""
+    known = _word_filter(words)
+    last = 8 * len(known) - 1
+
+    def maybe(word: bytes) -> int:
+        place = zlib.crc32(word) & last
+        return known[place >> 3] >> (place & 7) & 1
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        outer = PUNCTUATION.encode()
+        for batch in batches:
+            rows = []
+            for k, text in enumerate(batch.column("text").to_pylist()):
+                terms = {w.decode("utf-8", "surrogatepass") for word in set(byte_words(text)) if maybe(w := word.strip(outer))}
+                if terms:
+                    rows += [(k, *word) for word in free_words(text, personal_spans(text)) if word[0] in terms]
+            place, *found = zip(*rows) if rows else [()] * 4
+            at = pa.array(place, pa.int64())
+            columns = [pa.array(c, t) for c, t in zip(found, (pa.string(), pa.int32(), pa.int32()))]
+            kept = [batch.column("id").take(at), batch.column("text_hash").take(at)]
+            yield pa.RecordBatch.from_arrays([*kept, *columns], ["id", "text_hash", "term", "start", "end"])
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    places = texts.mapInArrow(search, f"id {id_type}, text_hash long, term string, start int, end int")
+    return places.join(words, "term").select("id", "text_hash", "action", "start", "end")
+
+
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     return docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
@@ -170,10 +230,9 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _found_and_added(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The personal data of each row, and each text's further spans ``(id, text_hash, added)``."""
     found = stored(_detected(texts))
-    near = found.select("id", "text_hash", F.inline("near"))
-    words = disclosing_words(texts, near)
+    words = stored_table(disclosing_words(texts, found))
     span = F.struct("action", "start", "end")
-    added = near.join(words, ["entity", "term"]).groupBy("id", "text_hash").agg(F.sort_array(F.collect_set(span)).alias("added"))
+    added = _occurrences(texts, words).groupBy("id", "text_hash").agg(F.sort_array(F.collect_set(span)).alias("added"))
     return found, added
 
 
@@ -184,13 +243,15 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Spans are ``kind:start:end`` in code points, comma-joined by kind and
     start. An empty or NULL text has none. Repeated rows are returned as often
     as they occur, further columns are ignored, and an empty table gives an
-    empty result. A row without an id has no disclosing words.
+    empty result.
     """
     found, added = _found_and_added(_texts(docs, id_col, text_col))
+    found, added = found.drop("entities", "terms").alias("found"), added.alias("added_spans")
+    same = F.col("found.id").eqNullSafe(F.col("added_spans.id")) & (F.col("found.text_hash") == F.col("added_spans.text_hash"))
     more = F.transform("added", lambda s: F.concat_ws(":", s["action"], s["start"], s["end"]))
     spans = F.concat_ws(",", F.nullif("base", F.lit("")), F.array_join(more, ","))
-    return found.join(added, ["id", "text_hash"], "left").select(
-        F.col("id").alias(id_col), "n_email", "n_ip", "n_card", "n_phone", "base_sha256", spans.alias("spans")
+    return found.join(added, same, "left").select(
+        F.col("found.id").alias(id_col), "n_email", "n_ip", "n_card", "n_phone", "base_sha256", spans.alias("spans")
     )
 
 
@@ -214,9 +275,8 @@ def _class_of(kind: str, found: str) -> str:
 def sanitise_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with personal data and disclosing words taken out of ``text_col``.
 
-    All columns and rows stay; a NULL text stays NULL. Only documents with
-    disclosing words are looked up, in a table that is small unless many
-    words disclose something.
+    All columns and rows stay; a NULL text stays NULL. Disclosing words go from
+    every text, also from those without personal data.
     """
     texts = _texts(docs, id_col, text_col)
     _, added = _found_and_added(texts)
@@ -228,7 +288,7 @@ def sanitise_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return pd.Series([None if t is None else sanitised(t, [] if a is None else list(zip(a, s, e))) for t, a, s, e in rows], dtype=object)
 
     text = F.col(f"docs.{text_col}")
-    same = (F.col(f"docs.{id_col}") == F.col("spans.id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("spans.text_hash"))
+    same = F.col(f"docs.{id_col}").eqNullSafe(F.col("spans.id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("spans.text_hash"))
     cleaned = clean(text, "spans.action", "spans.start", "spans.end").alias(text_col)
     kept = [cleaned if c == text_col else F.col(f"docs.`{c}`") for c in docs.columns]
     return docs.alias("docs").join(spans.alias("spans"), same, "left").select(kept)

@@ -302,6 +302,16 @@ def test_licences_by_similarity():
     assert finder.find("We walk along the river under the bridge.") == finder.find("") == []
 
 
+def test_licences_within_a_line():
+    finder = licences.LicenceFinder()
+    flat = " ".join(licences.MIT.split())
+    for name, notice in (("all rights reserved", "All rights reserved."), ("MIT", "Released under the MIT License."), ("MIT", flat)):
+        text = f"Copyright 2020 Acme. {notice} We walk along the river under the bridge. " + "More about boats. " * 50
+        [(found, alike, start, end)] = finder.find(text)
+        assert (found, alike, text[start:end]) == (name, 1, notice)
+    assert [m[0] for m in finder.find(f"{flat[:300]} {flat} {flat} {flat[-300:]}")] == ["MIT", "MIT"]
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark):
     import corpus_pipeline
 

@@ -1,16 +1,16 @@
 """Licence texts and notices in documents by the Dice coefficient over word bigrams.
 
-Letter case, punctuation and line breaks are ignored. Runs of lines are
-compared with templates of licence texts and of one-line notices; as a Dice
-coefficient bounds how much two sizes may differ, only templates of a fitting
-size are compared.
+Letter case, punctuation and line breaks are ignored. Windows of words are
+compared with templates of licence texts and of one-line notices, wherever in
+a line they begin. A Dice coefficient bounds how many of a template's bigrams
+a text must hold, so few texts are searched for any.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +20,9 @@ from tickerframe.llm.corpus import read_table
 
 LEAST_DICE = 0.8
 
-# Lines of up to so many words don't end a licence that has begun.
-SHORT_LINE = 5
-
 WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
+# What belongs to the words beside it.
+PUNCTUATION = re.compile(r"[^\s\w]*")
 
 # Names by which notices call a licence.
 NAMES = {
@@ -87,59 +86,122 @@ def bigrams(text: str) -> Bigrams:
     return Counter(zip(words, words[1:]))
 
 
-def dice(a: Mapping[tuple[str, str], int], b: Mapping[tuple[str, str], int]) -> float:
-    """Twice the shared bigrams over all bigrams of both, repeats counted."""
-    total = sum(a.values()) + sum(b.values())
-    return 2 * sum(min(n, b[g]) for g, n in a.items() if g in b) / total if total else 0.0
+def _lower(text: str) -> str:
+    """Lower case with every character in its place."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
 
 
 class LicenceFinder:
-    """Compares runs of lines with templates ``(licence, text)``."""
+    """Compares windows of words with templates ``(licence, text)``."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = LEAST_DICE) -> None:
         sized = [(sum(b.values()), name, b) for name, text in templates if (b := bigrams(text))]
         self.templates, self.least = sorted(sized, key=lambda t: t[:2]), least
-        self.known = frozenset(g for _, _, b in self.templates for g in b)
-        # With a Dice coefficient of t, the larger size is at most (2 - t) / t times the smaller.
+        # With a Dice coefficient of t, the larger size is at most (2 - t) / t times the smaller,
+        # and so is a template's size against the bigrams it shares.
         self.spread = (2 - least) / least
+        self.holders: dict[tuple[str, str], list[tuple[int, int]]] = defaultdict(list)
+        for k, (_, _, template) in enumerate(self.templates):
+            for gram, n in template.items():
+                self.holders[gram].append((k, n))
+        self.known = frozenset(self.holders)
 
     def find(self, text: str) -> list[tuple[str, float, int, int]]:
-        """``(licence, dice, start, end)`` of the licences in a text; of overlapping ones the most similar."""
-        found, run, start = [], [], 0
-        for line in [*text.split("\n"), None]:
-            words = WORD.findall(line.lower()) if line else []
-            shared = not self.known.isdisjoint(zip(words, words[1:]))
-            if shared or (run and line is not None and len(words) <= SHORT_LINE):
-                run.append((start, line, words, shared))
-            else:
-                found += self._in_run(run)
-                run = []
-            start += len(line or "") + 1
+        """``(licence, dice, start, end)`` of the licences in a text.
+
+        Of overlapping ones that with the most shared bigrams beyond the least stays.
+        """
+        lower = _lower(text)
+        words = WORD.findall(lower)
+        grams = list(zip(words, words[1:]))
+        shared = Counter[int]()
+        for gram in self.known.intersection(grams):
+            for k, n in self.holders[gram]:
+                shared[k] += n
+        found = []
+        for k, n in shared.items():
+            size, name, template = self.templates[k]
+            if n * self.spread >= size - 1e-9:
+                for first, last, alike in self._in_text(grams, size, template):
+                    found.append(((last - first + size) * (alike - self.least), alike, name, first, last))
         chosen: list[tuple[str, float, int, int]] = []
-        for match in sorted(found, key=lambda m: (-m[1], m[2] - m[3], m[2], m[0])):
-            if all(match[3] <= a or b <= match[2] for _, _, a, b in chosen):
-                chosen.append(match)
-        return sorted(chosen, key=lambda m: m[2])
-
-    def _in_run(self, run: list[tuple[int, str, list[str], bool]]) -> Iterator[tuple[str, float, int, int]]:
-        """Matches that begin and end with lines that share bigrams with a template."""
-        largest = self.templates[-1][0] * self.spread if self.templates else 0
-        for i in (i for i, line in enumerate(run) if line[3]):
-            words: list[str] = []
-            for at, line, more, shared in run[i:]:
-                words += more
-                if len(words) - 1 > largest:
-                    break
-                if shared:
-                    yield from self._alike(words, len(words) - 1, run[i][0], at + len(line))
-
-    def _alike(self, words: list[str], size: int, start: int, end: int) -> Iterator[tuple[str, float, int, int]]:
-        own = Counter(zip(words, words[1:]))
-        for other, name, template in self.templates:
-            if other <= size * self.spread and size <= other * self.spread:
-                alike = dice(own, template)
-                if alike >= self.least:
-                    yield name, alike, start, end
+        for _, alike, name, first, last in sorted(found, key=lambda m: (-m[0], -m[1], m[3] - m[4], m[3], m[2])):
+            # A window of bigrams has one word more.
+            if all(last < a or b < first for _, _, a, b in chosen):
+                chosen.append((name, alike, first, last))
+        if not chosen:
+            return []
+        spans = [m.span() for m in WORD.finditer(lower)]
+        return [(name, alike, *_with_punctuation(lower, spans[a][0], spans[b][1])) for name, alike, a, b in sorted(chosen, key=lambda m: m[2])]
+
+    def _in_text(self, grams: list[tuple[str, str]], size: int, template: Bigrams) -> Iterator[tuple[int, int, float]]:
+        """Windows ``(first, end, dice)`` like a template, from runs of shared bigrams with gaps that a window may have."""
+        run: list[int] = []
+        for i in [*(i for i, gram in enumerate(grams) if gram in template), None]:
+            if run and (i is None or i - run[-1] - 1 > size * (self.spread - 1)):
+                if len(run) * self.spread >= size - 1e-9:
+                    yield from self._in_run(grams, size, template, run[0], run[-1] + 1)
+                run = []
+            if i is not None:
+                run.append(i)
+
+    def _in_run(self, grams: list[tuple[str, str]], size: int, template: Bigrams, low: int, high: int) -> Iterator[tuple[int, int, float]]:
+        parts = [(low, high)]
+        while parts:
+            low, high = parts.pop()
+            if (high - low) * self.spread < size - 1e-9:
+                continue
+            first, end, alike = self._best_window(grams, size, template, low, high)
+            if alike >= self.least:
+                yield first, end, alike
+                parts += [(low, first), (end, high)]
+            else:
+                parts.append((low + size, high))
+
+    def _best_window(self, grams: list[tuple[str, str]], size: int, template: Bigrams, low: int, high: int) -> tuple[int, int, float]:
+        """The window most like a template near ``low``.
+
+        Starts from the best window of the template's size, then moves its
+        end and its start in turn for as long as that makes it more alike.
+        """
+        first, most, shared, wanted = low, 0, 0, dict(template)
+        for i in range(low, min(high, low + 3 * size)):
+            if i - size >= low and (gone := grams[i - size]) in wanted:
+                wanted[gone] += 1
+                shared -= wanted[gone] > 0
+            if grams[i] in wanted:
+                shared += wanted[grams[i]] > 0
+                wanted[grams[i]] -= 1
+            if shared > most:
+                first, most = max(low, i - size + 1), shared
+        longest = int(size * self.spread) + 1
+        end, alike = first, 0.0
+        while True:
+            n, ahead = _most_alike(grams[first : min(high, first + longest)], size, template)
+            end = first + n if ahead > alike else end
+            m, back = _most_alike(grams[max(low, end - longest) : end][::-1], size, template)
+            if max(ahead, back) <= alike:
+                return first, end, alike
+            first, alike = (end - m if back > ahead else first), max(ahead, back)
+
+
+def _most_alike(grams: list[tuple[str, str]], size: int, template: Bigrams) -> tuple[int, float]:
+    """How many of the first bigrams are most like a template, and their Dice coefficient."""
+    wanted, shared, best = dict(template), 0, (0, 0.0)
+    for n, gram in enumerate(grams, 1):
+        if wanted.get(gram, 0) > 0:
+            wanted[gram] -= 1
+            shared += 1
+            if 2 * shared / (n + size) > best[1]:
+                best = n, 2 * shared / (n + size)
+    return best
+
+
+def _with_punctuation(lower: str, start: int, end: int) -> tuple[int, int]:
+    while start and PUNCTUATION.fullmatch(lower[start - 1]):
+        start -= 1
+    return start, PUNCTUATION.match(lower, end).end()
 
 
 def scan_licences(
@@ -151,8 +213,8 @@ def scan_licences(
 ) -> DataFrame:
     """A row for each licence found: ``(id_col, licence, dice, start, end)``.
 
-    ``start`` and ``end`` (exclusive) are code points of the whole lines that
-    match. Documents without a licence, empty and NULL texts give no row,
+    ``start`` and ``end`` (exclusive) are code points of the words that match,
+    with the punctuation beside them. Documents without a licence, empty and NULL texts give no row,
     repeated rows are scanned each, further columns are ignored, and an empty
     table gives an empty result.
     """

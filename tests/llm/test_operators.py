@@ -302,6 +302,16 @@ def test_licences_by_similarity():
     assert finder.find("We walk along the river under the bridge.") == finder.find("") == []
 
 
+def test_whole_licences_and_file_headers():
+    finder = licences.LicenceFinder()
+    for licence in licences.WHOLE:
+        text = f"Intro about boats.\n\n{licences.whole_text(licence)}\n\nMore about boats."
+        assert [m[0] for m in finder.find(text)] == [licence]
+    for licence, named in licences.GNU.items():
+        header = licences.GNU_HEADER.format(*named).replace("This program", "This library").replace("\n", "\n# ")
+        assert [m[0] for m in finder.find(header + "\nimport boats")] == [licence]
+
+
 def test_licences_within_a_line():
     finder = licences.LicenceFinder()
     flat = " ".join(licences.MIT.split())

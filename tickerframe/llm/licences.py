@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from pkgutil import get_data
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,12 +29,18 @@ PUNCTUATION = re.compile(r"[^\s\w]*")
 NAMES = {
     "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
     "MIT": ("the MIT License",),
+    "ISC": ("the ISC License",),
+    "BSD-2-Clause": ("the BSD 2-Clause License", "the Simplified BSD License"),
     "BSD-3-Clause": ("the BSD 3-Clause License", "a BSD-style license"),
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
     "GPL-2.0": ("the GNU General Public License, version 2", "the GPL v2"),
     "GPL-3.0": ("the GNU General Public License, version 3", "the GPL v3"),
+    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
     "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
+    "BSL-1.0": ("the Boost Software License, Version 1.0",),
+    "Unlicense": ("the Unlicense",),
+    "zlib": ("the zlib License",),
     "CC0-1.0": ("CC0 1.0",),
     "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
     "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
@@ -69,8 +76,40 @@ Unless required by applicable law or agreed to in writing, software distributed
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License.
 """
+MPL_HEADER = """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
+"""
+GNU_HEADER = """
+This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} as published by
+the Free Software Foundation, either version {1} of the License, or (at your option) any later version.
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} for more details.
+You should have received a copy of the GNU {0} along with this program. If not, see <https://www.gnu.org/licenses/>.
+"""
+GNU = {
+    "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+    "AGPL-3.0": ("Affero General Public License", "3"),
+}
+
+# Licences whose whole texts are in the folder licence_texts.
+WHOLE = (
+    "AGPL-3.0 Apache-2.0 Artistic-1.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC-BY-NC-4.0 CC-BY-SA-4.0 CC0-1.0 GFDL-1.2 "
+    "GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 LGPL-3.0 MPL-1.1 MPL-2.0 Unlicense zlib"
+).split()
+
+
+def whole_text(licence: str) -> str:
+    return (get_data(__package__, f"licence_texts/{licence}.txt") or b"").decode("utf-8")
+
 
 TEMPLATES = (
+    *((licence, whole_text(licence)) for licence in WHOLE),
+    *((licence, GNU_HEADER.format(*named)) for licence, named in GNU.items()),
+    ("MPL-2.0", MPL_HEADER),
     ("MIT", MIT),
     ("ISC", ISC),
     ("Apache-2.0", APACHE_HEADER),

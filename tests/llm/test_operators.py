@@ -225,6 +225,17 @@ def test_mix_meets_targets(spark):
     assert dict(zip(found.doc_id, found.taken)) == dict(zip(again.doc_id, again.taken))
 
 
+def test_long_documents_do_not_take_a_source_off_its_target(spark):
+    draw = random.Random(10)
+    sizes = [("a", 5000)] + [("a", draw.randint(1, 90)) for _ in range(3000)]
+    sizes += [("b", 3000)] + [("b", draw.randint(1, 90)) for _ in range(300)] + [("c", 7000)] + [("c", draw.randint(1, 90)) for _ in range(2000)]
+    rows = [(i, "w " * n, source) for i, (source, n) in enumerate(sizes)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.mix_documents(table, weights=(5, 1, 4), group_rows=400).toPandas()
+    totals = found.groupby("source_size").agg(target=("target", "first"), taken=("taken", "sum"))
+    assert len(found) == len(rows) and ((totals.taken - totals.target).abs() < 1).all(), totals
+
+
 def test_targets_stop_at_three_times_a_source(spark):
     rows = [("a", 1000), ("b", 10), (None, 190)]
     found = mixing.source_targets(spark.createDataFrame(rows, "source string, size long"))

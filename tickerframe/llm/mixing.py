@@ -6,7 +6,8 @@ starts with the same inclusion probability, and the flight moves these
 probabilities in directions that change neither the expected words nor the
 expected documents, until they are 0 or 1. At most two per group of documents
 stay between; the groups' leftovers fly again together, and the last two of a
-source land where its words come closest to the target.
+source land where its words come closest to the target. What is then missing
+is made up for by exchanging documents.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerframe.llm.corpus import WORD_PATTERN, read_table, stored, stored_table
@@ -64,9 +65,9 @@ def fly(sizes: np.ndarray, chances: np.ndarray, rng: np.random.Generator) -> np.
 def land(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """The last undecided documents in or out, so that the words come closest to what was expected.
 
-    A long document may still leave the words half its length off. One drawn
-    document then changes places with one left out, the pair whose difference
-    in length makes up for it best.
+    A long document may still leave the words half its length off. Then drawn
+    documents change places with ones left out, each time the pair whose
+    difference in length makes up for it best.
     """
     left = np.nonzero((chances > 0) & (chances < 1))[0]
     if not len(left):
@@ -75,16 +76,19 @@ def land(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray:
     landed = chances.copy()
     landed[left] = min(options, key=lambda o: abs(float(sizes[left] @ (o - chances[left]))))
     excess = float(sizes @ (landed - chances))
-    drawn, out = (np.nonzero(landed == v)[0] for v in (1, 0))
-    if len(drawn) and len(out):
+    while True:
+        drawn, out = (np.nonzero(landed == v)[0] for v in (1, 0))
+        if not len(drawn) or not len(out):
+            return landed
         drawn = drawn[np.argsort(sizes[drawn], kind="stable")]
         after = np.searchsorted(sizes[drawn], sizes[out] + excess)
         near = np.stack([np.maximum(after - 1, 0), np.minimum(after, len(drawn) - 1)])
-        rest = np.abs(excess - sizes[drawn[near]] + sizes[out])
-        side, k = np.unravel_index(np.argmin(rest), rest.shape)
-        if rest[side, k] < abs(excess):
-            landed[drawn[near[side, k]]], landed[out[k]] = 0.0, 1.0
-    return landed
+        rest = excess - sizes[drawn[near]] + sizes[out]
+        side, k = np.unravel_index(np.argmin(np.abs(rest)), rest.shape)
+        if abs(rest[side, k]) > abs(excess) - NEARLY:
+            return landed
+        landed[drawn[near[side, k]]], landed[out[k]] = 0.0, 1.0
+        excess = float(rest[side, k])
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
@@ -111,6 +115,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_c
     return per_weight.select("source", "place", "source_size", "n_rows", target.alias("target"))
 
 
+def _part() -> Column:
+    """The group of a row within its source."""
+    return F.pmod(F.xxhash64("id"), F.col("groups"))
+
+
 def _flight(rows: DataFrame, id_type: str, last: bool) -> DataFrame:
     """One flight in each group; ``groups`` is the number of groups of the row's source."""
 
@@ -121,7 +130,7 @@ def _flight(rows: DataFrame, id_type: str, last: bool) -> DataFrame:
         decided = pa.array(land(sizes, chances) if last else chances)
         return group.set_column(group.schema.get_field_index("chance"), "chance", decided)
 
-    parted = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.col("groups")))
+    parted = rows.withColumn("part", _part())
     return parted.groupBy("place", "part").applyInArrow(run, ROW_SCHEMA.format(id=id_type))
 
 
@@ -152,13 +161,19 @@ def mix_documents(
         F.ceil(F.col("n_rows") / group_rows).alias("groups"),
     )
     groups = -(-(sources.agg(F.max("n_rows")).first()[0] or 0) // group_rows)
-    settled = []
+    # Sources of one group land with all their rows, larger ones with their leftovers and the documents of one group.
+    landing, settled = rows.where("groups = 1"), []
     while groups > 1:
-        flown = stored(_flight(rows, id_type, last=False))
-        settled.append(flown.where("chance in (0, 1)"))
+        flown = stored(_flight(rows.where("groups > 1"), id_type, last=False))
+        done = flown.where("chance in (0, 1)")
+        if not settled:
+            landing = landing.unionByName(done.where(_part() == 0).withColumn("groups", F.lit(1).cast("long")))
+            done = done.where(_part() != 0)
+        settled.append(done)
         rows = flown.where("chance not in (0, 1)").withColumn("groups", F.ceil(2 * F.col("groups") / group_rows))
+        landing = landing.unionByName(rows.where("groups = 1"))
         groups = -(-2 * groups // group_rows)
-    decided = _flight(rows, id_type, last=True)
+    decided = _flight(landing, id_type, last=True)
     for part in settled:
         decided = decided.unionByName(part)
     copies = (F.col("copies") + F.col("chance")).cast("int")

@@ -304,6 +304,21 @@ def test_articles_without_the_rest_of_the_page():
     assert article.main_text("") == article.main_text("<nav>Home</nav>") == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>t</title><meta charset=utf-8><body><p>{0}<p>{0}</body></html>",
+    "<head><title>t</title><script>var a;</script><p>{0}<p>{0}",
+    "<head><title>t</title>{0}<p>{0}",
+    "<body><p>{0}<p class=promo>Buy <b>now<p>{0}",
+    "<body><p>{0}<div><p class=promo>Buy now</div>{0}",
+    "<body><ul><li>{0}<li class=share>Share<ul><li>here<li>there</ul><li>{0}</ul>",
+    "<body><p>{0}<ul><li class=share><p>Share</ul>{0}",
+    "<body><table><tr><td>{0}<tr><td class=ad>Buy<tr><td>{0}</table>",
+])
+def test_left_out_parts_end_without_end_tags(page):
+    long = "A sentence that is long enough to be told from a menu, with more words than one has. " * 2
+    assert article.main_text(page.format(long)) == f"{long.strip()}\n\n{long.strip()}"
+
+
 def test_licences_by_similarity():
     finder = licences.LicenceFinder()
     text = "Intro about boats.\n" + licences.MIT.replace("any person", "anyone") + "\nReleased under the MIT license!\nmore text here"

@@ -10,6 +10,7 @@ between the first surge and the last dive is kept.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -34,6 +35,17 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 OUTSIDE = frozenset(
     "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea".split()
 )
+# Elements whose end tag may be missing, with those that end them by beginning.
+LIST_PARTS, TABLE_PARTS = frozenset(("dd", "dt", "li")), frozenset("tbody td tfoot th thead tr".split())
+ENDED_BY = {
+    "p": BLOCKS | TABLE_PARTS | frozenset("aside dialog form menu nav".split()),
+    "li": frozenset(("li",)),
+    **dict.fromkeys(("dd", "dt"), frozenset(("dd", "dt"))),
+    **dict.fromkeys(("td", "th"), TABLE_PARTS),
+    **dict.fromkeys(("tbody", "tfoot", "thead"), frozenset(("tbody", "tfoot", "thead"))),
+    "tr": TABLE_PARTS - {"td", "th"},
+}
+IN_HEAD = frozenset("base head html link meta noscript script style template title".split())
 # Class names, ids and roles, or their beginnings before a hyphen or underscore, of such parts.
 OUTSIDE_NAMES = (
     "ad ads advert advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment comments complementary "
@@ -57,8 +69,11 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, bool]] = []
         self.parts: list[str] = []
         self.linked = self.main = self.links = 0
-        # The element whose text is being left out, and how often it is open.
-        self.outside, self.depth = "", 0
+        # The element whose text is being left out, and the open elements from it on that tell where it ends.
+        self.outside = ""
+        self.inner: list[str] = []
+        # How often each block around it is open.
+        self.around = Counter[str]()
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -68,21 +83,36 @@ class _Lines(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.outside and self.ends_before(tag):
+            self.outside = ""
         if self.outside:
-            self.depth += tag == self.outside
+            if tag == self.outside or (tag not in VOID and (self.outside == "head" or self.outside in ENDED_BY and tag in BLOCKS | OUTSIDE)):
+                self.inner.append(tag)
         elif tag not in VOID and self.leaves_article(tag, dict(attrs)):
             self.end_line()
             if FRAME.search(" ".join([tag, *(v or "" for k, v in attrs if k in NAMING)])):
                 self.lines += [("", 0, self.main > 0)] * WINDOW
-            self.outside, self.depth = tag, 1
+            self.outside, self.inner = tag, [tag]
         else:
             if tag in BLOCKS:
                 self.end_line()
+                self.around[tag] += 1
             elif tag in ("br", "td", "th"):
                 self.parts.append(" ")
             self.main += tag in MAIN
             self.links += tag == "a"
 
+    def ends_before(self, tag: str) -> bool:
+        """Whether the element that is being left out ends without an end tag where another begins."""
+        within = self.inner[1:]
+        if self.outside == "head":
+            return tag == "body" or (not within and tag not in IN_HEAD)
+        if tag not in ENDED_BY.get(self.outside, ()):
+            return False
+        if self.outside in LIST_PARTS:
+            return all(t in ("address", "div", "p", self.outside) for t in within)
+        return "table" not in within if self.outside in TABLE_PARTS else not within
+
     def leaves_article(self, tag: str, attrs: dict[str, str | None]) -> bool:
         """Whether an element's text is no part of an article; a header within one is."""
         if tag in OUTSIDE:
@@ -96,16 +126,25 @@ class _Lines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.outside:
-            self.depth -= tag == self.outside
-            if not self.depth:
-                self.outside = ""
-            return
+            if tag in self.inner:
+                while self.inner.pop() != tag:
+                    pass
+                if not self.inner:
+                    self.outside = ""
+                return
+            # The end of an element around it ends it too.
+            if tag == "p" or not self.around[tag] or (self.outside != "head" and self.outside not in ENDED_BY):
+                return
+            self.outside = ""
         if tag in BLOCKS:
             self.end_line()
+            self.around[tag] -= self.around[tag] > 0
         self.main -= tag in MAIN and self.main > 0
         self.links -= tag == "a" and self.links > 0
 
     def handle_data(self, data: str) -> None:
+        if self.inner == ["head"] and data.strip():
+            self.outside, self.inner = "", []
         if not self.outside:
             self.parts.append(data)
             self.linked += len(data) if self.links else 0

@@ -270,6 +270,15 @@ def test_shards_are_even_and_slots_gapless(docs, spark, monkeypatch):
     assert few["size"].sum() == docs.select(F.sum(F.octet_length(F.coalesce("text", F.lit(""))) + 1)).first()[0]
 
 
+def test_ranges_of_empty_texts_are_cut_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "RANGE_ROWS", 200)
+    draw = random.Random(11)
+    rows = [(i, None if i % 3 == 0 else prose(draw, 30)) for i in range(3000)]
+    sized = sharding._sized(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
+    _, filled = sharding._cut_ranges(sized, sized.agg(F.sum("size")).first()[0], 3000)
+    assert sum(r.n for r in filled) == 3000 and max(r.n for r in filled) <= 2 * 200
+
+
 def test_classifier_tells_held_out_texts_apart():
     draw = random.Random(5)
     good = [prose(draw, 100) for _ in range(80)]

@@ -26,7 +26,7 @@ RANGE_ROWS = 50_000
 MAX_RANGES = 4096
 KEYS_PER_RANGE = 30
 
-# A range is cut again beyond this many times the bytes it should have.
+# A range is cut again beyond this many times the bytes or the rows it should have.
 OVERFULL = 2
 
 # Copies stay in one shard if that moves its border by at most this share of the shard.
@@ -87,8 +87,14 @@ def _cut_ranges(rows: DataFrame, total: int, count: int) -> tuple[DataFrame, lis
         filled = ranged.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).orderBy("range").collect()
         more = set()
         for r in filled:
-            if r.bytes * ranges > OVERFULL * total and r.n > 1 and len(splitters) < 2 * MAX_RANGES:
-                more.update(_splitters(ranged.where(F.col("range") == r.range), r.bytes, -(-r.bytes * ranges // total)))
+            if r.n == 1 or len(splitters) >= 2 * MAX_RANGES:
+                continue
+            inside = ranged.where(F.col("range") == r.range)
+            if r.bytes * ranges > OVERFULL * total:
+                more.update(_splitters(inside, r.bytes, -(-r.bytes * ranges // total)))
+            # Many empty texts have few bytes, but are sorted like others.
+            if r.n * ranges > OVERFULL * count:
+                more.update(_splitters(inside.withColumn("size", F.lit(1).cast("long")), r.n, -(-r.n * ranges // count)))
         if more <= set(splitters):
             return ranged, filled
         splitters = sorted(more | set(splitters))

@@ -168,7 +168,7 @@ def test_personal_spans_match_the_plain_patterns():
     draw = random.Random(4)
     valid = {"ip": privacy._is_ip, "card": privacy._is_card, "phone": privacy._is_phone, "email": lambda found: True}
     samples = ["".join(draw.choice("a1@.-+ (b29_%") for _ in range(draw.randint(0, 40))) for _ in range(5000)]
-    samples += ["4111 1111-1111 1111, 4111111111111112, a.b@c-d.org@x.y +49 (30) 1234-567 1.2.3.4.5.6.7.8 300.1.1.1", "a" * 99_999]
+    samples += ["0" * 5000 + ".1.1.1", "4111 1111-1111 1111, 4111111111111112, a.b@c-d.org@x.y +49 (30) 1234-567 1.2.3.4.5.6.7.8 300.1.1.1", "a" * 99_999]
     for text in samples:
         plain = [(k, *m.span()) for k, p in PLAIN.items() for m in re.finditer(p, text) if valid[k](m[0])]
         assert privacy.personal_spans(text) == plain
@@ -212,12 +212,52 @@ def test_disclosing_words_go_wherever_they_stand(spark):
     assert f"related:{start}:{start + 8}" in found[4]
 
 
+def disclosing_by_definition(texts: list[str]) -> dict[str, str]:
+    """Words that disclose an entity, each entity compared with all words of all texts."""
+    split = [{w.strip(privacy.PUNCTUATION) for w in re.findall(r"[^\x20\x09-\x0D]+", t)} for t in texts]
+    spans = [privacy.personal_spans(t) for t in texts]
+    least: dict[str, float] = {}
+    for entity in {(k, t[a:b]) for t, found in zip(texts, spans) for k, a, b in found}:
+        own = [i for i, t in enumerate(texts) if entity in {(k, t[a:b]) for k, a, b in spans[i]}]
+        known = {i: {e["term"]: e for e in privacy.evidence(texts[i], spans[i])} for i in own}
+        for term in {t for words in known.values() for t in words}:
+            beside = [known[i][term] for i in own if term in known[i]]
+            bits = math.log2((sum(term in words for words in split) + 1) / len(beside))
+            small = sum(term.lower() in words for words in split) if term != term.lower() else 0
+            named = any(e["named"] for e in beside) and small <= 0.1 * sum(term in words for words in split)
+            elsewhere = len({e["context"] for e in beside}) > 1
+            if named and bits <= 2 or elsewhere and bits <= 1:
+                least[term] = min(bits, least.get(term, 9))
+    return {term: "revealing" if bits <= 0.5 else "related" for term, bits in least.items()}
+
+
+def test_disclosing_words_match_the_definition(spark):
+    # Made-up names, numbers and addresses.
+    draw = random.Random(13)
+    names = ["Xavierus", "Yolandor", "Zenobiax", "A-7781", "hotline", "Table", "4711"]
+    lines = ["{0} asks {1} at {2} now.", "{1} is here, {2}", "write ({1}) to {0}: {2}", "Table is set. {0} eats", "on the table {1} lay", "the {0} office"]
+    texts = []
+    for _ in range(300):
+        line = draw.choice(lines).format(draw.choice(names), draw.choice(names), f"{draw.choice('abcdefghijk')}@mail.example")
+        texts.append(f"{prose(draw, 6)} {line} {prose(draw, 6)}")
+    texts += [f"only {name} knows {k}@rare.example today" for k, name in enumerate(["Ursulina", "Vladimira", "table", "Quentinus"])] * 2
+    texts += ["Ursulina again", "see vladimira", "meet Quentinus", "meet Quentinus there", "and ask quentinus"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    expected = disclosing_by_definition(texts)
+    assert {"Ursulina", "A-7781"} & expected.keys() and "Vladimira" not in expected
+    for row in privacy.find_personal_data(table).collect():
+        text = texts[row.doc_id]
+        base = privacy.personal_spans(text)
+        added = sorted((expected[w], a, b) for w, a, b in privacy.free_words(text, base) if w in expected)
+        assert row.spans == privacy.span_text([*base, *added])
+
+
 def test_mix_meets_targets(spark):
     draw = random.Random(8)
     rows = [(i, " ".join("w" * draw.randint(1, 90)), "aab"[i % 3] if i % 7 else None) for i in range(3000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = mixing.mix_documents(table, group_rows=400).toPandas()
-    assert found.equals(found) and (found.taken <= 3 * found["size"]).all() and len(found) == 3000
+    assert (found.taken <= 3 * found["size"]).all() and len(found) == 3000
     totals = found.groupby("source_size").agg(target=("target", "first"), taken=("taken", "sum"))
     assert ((totals.taken - totals.target).abs() < 0.02 * totals.target).all()
     assert math.isclose(totals.target.sum(), found["size"].sum())

@@ -1,12 +1,17 @@
 """Personal data and the words that give it away.
 
 Addresses, card and phone numbers are found by their form. Removing them is
-not enough where a word of the same text appears in few others: who knows the
-word then knows the address. So the corpus is counted: a word in the texts of
-an entity discloses ``PMI(entity; word) / IC(entity)``, the share of the
-information needed to single the entity out that the word carries. Words that
-disclose much are replaced by their class, and words that disclose nearly all
-go, wherever they stand in the corpus.
+not enough where a name beside them stands in few other texts: who knows the
+name then knows the address. So the corpus is counted. A word in ``n_t``
+texts, ``n_et`` of them with the entity, leaves ``log2(n_t / n_et)`` bits to
+find out: the entity's information content less the pointwise mutual
+information of both, whatever the size of the corpus. Words that leave few
+bits are replaced by their class, and words that leave next to none go,
+wherever they stand in the corpus.
+
+Any text has words found nowhere else, which tell nothing about an address in
+it. A word counts as evidence only if the corpus shows it to be a name or a
+number, or if it stands with the entity in different surroundings.
 """
 
 from __future__ import annotations
@@ -30,13 +35,16 @@ KINDS = ("email", "ip", "card", "phone")
 GENERALISED, REMOVED = "related", "revealing"
 ORDER = {kind: place for place, kind in enumerate((*KINDS, GENERALISED, REMOVED))}
 
-# Shares of an entity's information from which a word is generalised or removed.
-GENERALISE_FROM = 0.8
-REMOVE_FROM = 0.95
+# Bits left of an entity up to which names and numbers, and other words, are generalised, and up to which either is removed.
+NAME_BITS, OTHER_BITS = 2.0, 1.0
+REMOVE_BITS = 0.5
 
 # Further texts, without the entity, in which each word is taken to stand: what is seen once may be chance.
 UNSEEN = 1
 
+# A capitalised word is a name unless its lower-case form stands in more than this share of its texts.
+LOWER_SHARE = 0.1
+
 PUNCTUATION = ".,;:!?()[]\"'"
 
 # Bits for each word in the filter that texts are searched with, and the most bits it has.
@@ -49,6 +57,8 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+# What stands before a word that a sentence begins with, when read backwards.
+SENTENCE_START = re.compile(r"[ \"'(\[]*(?:[.!?:;\n\r]|$)")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -63,7 +73,8 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _is_ip(found: str) -> bool:
-    return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+    parts = [part.lstrip("0") for part in found.split(".")]
+    return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
 def _is_card(found: str) -> bool:
@@ -106,12 +117,32 @@ def free_words(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[s
             yield term, start, end
 
 
+def evidence(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
+    """Each word of a text that touches no span, whether it may be a name or a number, and a hash of the words beside it."""
+    words = list(free_words(text, spans))
+    beside = [word for word, _, _ in words]
+    found: dict[str, dict] = {}
+    for k, (term, start, _) in enumerate(words):
+        known = found.get(term)
+        if known and known["named"]:
+            continue
+        inside = term[0].isupper() and not SENTENCE_START.match(text[max(start - 20, 0) : start][::-1])
+        named = inside or any(c.isdigit() for c in term)
+        if known:
+            known["named"] = named
+        else:
+            context = zlib.crc32("\0".join(beside[max(k - 1, 0) : k] + beside[k + 1 : k + 2]).encode("utf-8", "surrogatepass"))
+            found[term] = {"term": term, "named": named, "context": context}
+    return list(found.values())
+
+
 FOUND_SCHEMA = (
     "text_hash long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, base string, "
-    "entities array<string>, terms array<string>"
+    "entities array<string>, terms array<struct<term:string,named:boolean,context:long>>"
 )
 FOUND = {f"n_{kind}": pa.int64() for kind in KINDS} | {
-    "base_sha256": pa.string(), "base": pa.string(), "entities": pa.list_(pa.string()), "terms": pa.list_(pa.string())
+    "base_sha256": pa.string(), "base": pa.string(), "entities": pa.list_(pa.string()),
+    "terms": pa.list_(pa.struct([("term", pa.string()), ("named", pa.bool_()), ("context", pa.int64())])),
 }
 
 
@@ -126,7 +157,7 @@ def _detected(texts: DataFrame) -> DataFrame:
                 counts = [sum(s[0] == kind for s in spans) for kind in KINDS]
                 base = span_text(spans)
                 entities = sorted({f"{kind}:{text[start:end]}" for kind, start, end in spans})
-                terms = sorted({term for term, _, _ in free_words(text, spans)}) if spans else []
+                terms = evidence(text, spans) if spans else []
                 rows.append((*counts, hashlib.sha256(base.encode()).hexdigest(), base, entities, terms))
             values = zip(*rows) if rows else [()] * len(FOUND)
             columns = [pa.array(v, kind) for v, kind in zip(values, FOUND.values())]
@@ -139,17 +170,11 @@ def _detected(texts: DataFrame) -> DataFrame:
 def disclosing_words(texts: DataFrame, found: DataFrame) -> DataFrame:
     """``(term, action)`` for words that disclose an entity, counted over all ``texts``.
 
-    With ``n`` texts in all, an entity in ``n_e`` and a term in ``n_t`` of them,
-    and both together in ``n_et``, the share disclosed is
-    ``log(n * n_et / (n_e * (n_t + UNSEEN))) / log(n / n_e)``. The smoothing
-    weighs most for words of few texts, and leaves none of them out.
-
-    As ``n_et`` is at most ``n_e``, only terms of up to
-    ``n ** (1 - GENERALISE_FROM) * n_e ** GENERALISE_FROM`` texts can disclose
-    an entity, so frequent words are never paired. Entities of the same texts
-    are weighed once.
+    A term in ``n_t`` texts, ``n_et`` of them with the entity, leaves
+    ``log2((n_t + UNSEEN) / n_et)`` bits of it. As ``n_et`` is at most the
+    number of the entity's texts, frequent terms are never paired with rare
+    entities. Entities of the same texts are weighed once.
     """
-    total = found.count()
     personal = stored(
         found.where(F.size("entities") > 0)
         .groupBy("text_hash")
@@ -157,27 +182,34 @@ def disclosing_words(texts: DataFrame, found: DataFrame) -> DataFrame:
     )
     mentions = personal.select("text_hash", "copies", F.explode("entities").alias("entity"))
     same_texts = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("text_hash")), F.bit_xor(F.xxhash64("text_hash", F.lit(1))))
-    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("n_e"), same_texts.alias("group")).where(F.col("n_e") < total)
-    reach = 1.000001 * F.pow(F.lit(float(total)), F.lit(1 - GENERALISE_FROM)) * F.pow("n_e", F.lit(GENERALISE_FROM))
-    groups = stored(mentions.join(entities, "entity").select("text_hash", "group", "n_e", reach.alias("most")).distinct())
+    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("n_e"), same_texts.alias("group"))
+    groups = stored(mentions.join(entities, "entity").select("text_hash", "group", (F.col("n_e") * 2**NAME_BITS).alias("most")).distinct())
     most = groups.agg(F.max("most")).first()[0] or 0.0
 
     words = F.transform(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: F.btrim(w, F.lit(PUNCTUATION)))
     counts = texts.select(F.explode(F.array_distinct(words)).alias("term")).groupBy("term").agg(F.count("*").alias("n_t"))
-    rare = personal.select("text_hash", "copies", F.explode("terms").alias("term")).join(
-        counts.where(F.col("n_t") + UNSEEN <= most), "term"
-    )
+    rare = personal.select("text_hash", "copies", F.inline("terms")).join(counts.where(F.col("n_t") + UNSEEN <= most), "term")
     near = rare.alias("r").join(
         groups.alias("g"), (F.col("r.text_hash") == F.col("g.text_hash")) & (F.col("n_t") + UNSEEN <= F.col("most"))
     )
-    pairs = near.groupBy("group", "term").agg(F.sum("copies").alias("n_et"), F.first("n_e").alias("n_e"), F.first("n_t").alias("n_t"))
-    seen = F.greatest("n_t", "n_et") + UNSEEN
-    share = F.log(total * F.col("n_et") / (F.col("n_e") * seen)) / F.log(total / F.col("n_e"))
+    pairs = near.groupBy("group", "term").agg(
+        F.sum("copies").alias("n_et"), F.first("n_t").alias("n_t"), F.bool_or("named").alias("named"),
+        (F.min("context") < F.max("context")).alias("elsewhere"),
+    )
+    bits = F.log2((F.col("n_t") + UNSEEN) / F.col("n_et"))
+    telling = pairs.withColumn("bits", bits).where(
+        (F.col("named") & (F.col("bits") <= NAME_BITS)) | (F.col("elsewhere") & (F.col("bits") <= OTHER_BITS))
+    )
+    terms = telling.groupBy("term").agg(
+        F.min("bits").alias("bits"), F.first("n_t").alias("n_t"), F.min(F.when(F.col("elsewhere"), F.col("bits"))).alias("other_bits")
+    )
+    lower = counts.select(F.col("term").alias("lower"), F.col("n_t").alias("n_lower"))
+    written_small = (F.col("term") != F.lower("term")) & (F.coalesce("n_lower", F.lit(0)) > LOWER_SHARE * F.col("n_t"))
     return (
-        pairs.groupBy("term")
-        .agg(F.max(share).alias("share"))
-        .where(F.col("share") >= GENERALISE_FROM)
-        .select("term", F.when(F.col("share") >= REMOVE_FROM, REMOVED).otherwise(GENERALISED).alias("action"))
+        terms.join(lower, F.lower("term") == F.col("lower"), "left")
+        .withColumn("bits", F.when(~written_small, F.col("bits")).when(F.col("other_bits") <= OTHER_BITS, F.col("other_bits")))
+        .where("bits is not null")
+        .select("term", F.when(F.col("bits") <= REMOVE_BITS, REMOVED).otherwise(GENERALISED).alias("action"))
     )
 
 

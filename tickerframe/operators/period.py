@@ -275,14 +275,20 @@ def kpi_panel(
         sharpe_of_returns(rf, periods).alias("sharpe_ratio"),
         volatility_of_returns(periods).alias("volatility"),
         F.min("_dd").alias("max_drawdown"),
-        F.min("date").alias("_d0"),
-        F.max("date").alias("_d1"),
-        F.min_by("price", "date").alias("_p0"),
-        F.max_by("price", "date").alias("_p1"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.min_by("price", "date").alias("first_price"),
+        F.max_by("price", "date").alias("last_price"),
     )
-    pr, cagr = _price_ratio_metrics(F.col("_p0"), F.col("_p1"), F.col("_d0"), F.col("_d1"))
+    return kpi_columns(agg, keys)
+
+
+def kpi_columns(kpis: DataFrame, keys: Sequence[str] = PERIOD_KEYS) -> DataFrame:
+    """The panel's columns: risk figures as they are, and the labelled return from the prices at both ends."""
+    ends = (F.col(c) for c in ("first_price", "last_price", "first_date", "last_date"))
+    pr, cagr = _price_ratio_metrics(*ends)
     one_month = F.col("range") == F.lit("1M")
-    return agg.select(
+    return kpis.select(
         *keys,
         "sharpe_ratio",
         "volatility",

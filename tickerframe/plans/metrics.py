@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerframe.operators import compare, mart as mart_ops, momentum, quality, risk, series
+from tickerframe.operators import compare, mart as mart_ops, moments, momentum, quality, risk, series
 from tickerframe.plans.tables import BARS_SQL, BENCHMARK, MART_SQL, SERIES_SQL, bars, mart, mart_metrics, metadata
 from tickerframe.sources.sinks import publish_views, replace_table
 
@@ -40,6 +40,11 @@ def rolling_volatility(spark: SparkSession, base_dir: str, window: int = 252) ->
     return series.rolling_volatility(_returns(spark, base_dir), window).select("date", "ticker", "volatility")
 
 
+def volatility_term_structure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volatility of every ticker over one month to three years, side by side for every bar."""
+    return moments.volatility_term_structure(_returns(spark, base_dir))
+
+
 def return_drawdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drawdown of cumulative return relative to its peak return."""
     df = series.return_drawdown(_cumulative(spark, base_dir), "return")
@@ -165,6 +170,24 @@ CUMULATIVE_RETURNS_SQL = _SERIES + "\nSELECT date, ticker, daily_return, cum_ret
 
 ROLLING_VOLATILITY_SQL = _SERIES + "\nSELECT date, ticker, volatility FROM series"
 
+VOLATILITY_TERM_STRUCTURE_SQL = (
+    "WITH "
+    + BARS_SQL
+    + SERIES_SQL
+    + "\nSELECT date, ticker"
+    + "".join(
+        f""",
+       CASE WHEN min(daily_return) OVER w{n} = max(daily_return) OVER w{n} AND count(daily_return) OVER w{n} > 1 THEN 0
+            ELSE stddev_samp(daily_return) OVER w{n} * sqrt(252) END AS vol_{n}"""
+        for n in (21, 63, 126, 252, 756)
+    )
+    + "\nFROM returns WINDOW "
+    + ", ".join(
+        f"w{n} AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+        for n in (21, 63, 126, 252, 756)
+    )
+)
+
 RETURN_DRAWDOWN_SQL = (
     _SERIES
     + """

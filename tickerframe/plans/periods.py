@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerframe.operators import compare, period, sectors
+from tickerframe.operators import compare, period, sectors, summaries
 from tickerframe.plans.tables import (
     AS_OF,
     BARS_SQL,
@@ -20,6 +20,7 @@ from tickerframe.plans.tables import (
     bars,
     mart_metrics,
     metadata,
+    price_returns,
     slices,
 )
 
@@ -76,15 +77,8 @@ def monthly_kpi_snapshots(
     last: date = AS_OF,
     benchmark: str = BENCHMARK,
 ) -> DataFrame:
-    """The KPI panel as of every month end from ``first`` to ``last``, in one job.
-
-    Each mart row is expanded only into the (month end, range) slices that
-    contain it, and every KPI is computed per (as_of, ticker, range) in the
-    same single pass as the one-date panel.
-    """
-    as_ofs = period.month_ends(first, last)
-    s = slices(spark, base_dir, as_ofs)
-    return period.kpi_panel(s, benchmark, keys=period.SNAPSHOT_KEYS)
+    """The KPI panel as of every month end from ``first`` to ``last``, from summaries of months."""
+    return summaries.month_end_panels(price_returns(spark, base_dir), period.month_ends(first, last), benchmark)
 
 
 def kpi_vs_benchmark(

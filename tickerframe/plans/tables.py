@@ -64,20 +64,20 @@ def mart_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def price_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The mart's price and full-history return of every bar, without the company join."""
+    returns = series.daily_returns(bars(spark, base_dir).select("date", "ticker", "close"))
+    return returns.select("ticker", "date", F.col("close").alias("price"), "daily_return")
+
+
 def slices(
     spark: SparkSession,
     base_dir: str,
     as_of: date | str | Iterable[date | str] = AS_OF,
     ranges: Sequence[tuple[str, int]] = LOOKBACK_RANGES,
 ) -> DataFrame:
-    """Mart rows (ticker, date, price, daily_return) cut into the lookback ranges.
-
-    Only the mart's price and full-history return are needed, so they are
-    taken from the bars' return series directly, without the company join.
-    """
-    returns = series.daily_returns(bars(spark, base_dir).select("date", "ticker", "close"))
-    rows = returns.select("ticker", "date", F.col("close").alias("price"), "daily_return")
-    return period.lookback_slices(rows, as_of, ranges)
+    """Mart rows (ticker, date, price, daily_return) cut into the lookback ranges."""
+    return period.lookback_slices(price_returns(spark, base_dir), as_of, ranges)
 
 
 # ---------------------------------------------------------------------------

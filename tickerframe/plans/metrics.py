@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickerframe.operators import compare, mart as mart_ops, moments, momentum, quality, risk, series
+from tickerframe.operators import compare, history, mart as mart_ops, moments, momentum, quality, risk, series
+from tickerframe.plans.loads import COMPANY_PROFILE_HISTORY_SQL, company_profile_history
 from tickerframe.plans.tables import BARS_SQL, BENCHMARK, MART_SQL, SERIES_SQL, bars, mart, mart_metrics, metadata
 from tickerframe.sources.sinks import publish_views, replace_table
 
@@ -137,6 +139,21 @@ def rolling_beta(spark: SparkSession, base_dir: str, benchmark: str = BENCHMARK,
     return risk.rolling_beta(_returns(spark, base_dir), benchmark, window)
 
 
+def sector_at_the_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every bar with the sector its company had on that day, and the day's mean return of that sector.
+
+    A later reclassification doesn't change earlier days. Days before the
+    first known profile take its sector, and are marked as ``assumed``.
+    """
+    versions = company_profile_history(spark, base_dir)
+    # The UTC day, whatever the session's time zone.
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("valid_from") / 86_400_000_000).cast("int"))
+    dated = versions.select("ticker", day.alias("date"), "version", "sector")
+    returns = _returns(spark, base_dir).select("date", "ticker", "daily_return")
+    found = history.sector_returns(history.carry_forward(returns, dated, ["version", "sector"], order="version"))
+    return found.select("date", "ticker", "version", "sector", "assumed", "daily_return", "sector_return")
+
+
 def monthly_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compounded return of every ticker and calendar month, for heat maps."""
     return risk.monthly_returns(_returns(spark, base_dir))
@@ -170,6 +187,27 @@ CUMULATIVE_RETURNS_SQL = _SERIES + "\nSELECT date, ticker, daily_return, cum_ret
 
 ROLLING_VOLATILITY_SQL = _SERIES + "\nSELECT date, ticker, volatility FROM series"
 
+SECTOR_AT_THE_TIME_SQL = (
+    "WITH "
+    + BARS_SQL
+    + SERIES_SQL
+    + f""",
+history AS ({COMPANY_PROFILE_HISTORY_SQL}),
+dated AS (SELECT ticker, version, sector, CAST(valid_from AS DATE) AS day FROM history),
+known AS (
+    SELECT r.date, r.ticker, r.daily_return, max(h.version) FILTER (WHERE h.day <= r.date) AS own, min(h.version) AS first
+    FROM returns r LEFT JOIN dated h ON h.ticker = r.ticker GROUP BY ALL
+),
+placed AS (
+    SELECT k.date, k.ticker, k.daily_return, h.version, h.sector, k.own IS NULL AND k.first IS NOT NULL AS assumed
+    FROM known k LEFT JOIN dated h ON h.ticker = k.ticker AND h.version = coalesce(k.own, k.first)
+)
+SELECT date, ticker, version, sector, assumed, daily_return,
+       CASE WHEN sector IS NULL THEN NULL WHEN abs(avg(daily_return) OVER s) < 1e-12 THEN 0 ELSE avg(daily_return) OVER s END
+           AS sector_return
+FROM placed WINDOW s AS (PARTITION BY date, sector)"""
+)
+
 VOLATILITY_TERM_STRUCTURE_SQL = (
     "WITH "
     + BARS_SQL

@@ -1,14 +1,15 @@
 """Incremental refresh of the prices and the mart.
 
 One new bar changes the lifetime CAGR on every row of its ticker, and vendors
-restate older prices, so a refresh rebuilds whole tickers: those in a bucket
-with any update are recomputed from their complete bar history, and the other
-buckets stay as they are stored. The result equals a full rebuild.
+restate older prices, so a refresh rebuilds whole tickers: those with any
+update are recomputed from their complete bar history, and the others stay as
+they are stored. The result equals a full rebuild.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 from tickerframe import schemas
 from tickerframe.operators import ingest
 from tickerframe.operators.mart import build_mart
-from tickerframe.sources.sinks import BucketedTable
+from tickerframe.sources.sinks import BucketedTable, new_work_path, write_table
 
 BAR_STATE_COLUMNS = [*schemas.MARKET_PRICE_COLUMNS, *schemas.ARRIVAL_ORDER]
 
@@ -48,31 +49,52 @@ def at_or_after(raw: DataFrame, cutoff: str) -> DataFrame:
     return raw.where(F.col("fetched_at") >= utc_instant(cutoff))
 
 
-def upsert_bucketed_bars(bars: BucketedTable, updates_raw: DataFrame, newest: bool) -> list[int]:
-    """Merge landed rows into a bucketed bar state; returns the touched bucket numbers.
+@dataclass(frozen=True)
+class Update:
+    """What a merge of landed rows touched: bucket numbers, and the tickers that received rows."""
+
+    buckets: list[int]
+    tickers: DataFrame
+
+    def __bool__(self) -> bool:
+        return bool(self.buckets)
+
+
+def upsert_bucketed_bars(bars: BucketedTable, updates_raw: DataFrame, newest: bool) -> Update:
+    """Merge landed rows into a bucketed bar state.
 
     Per (ticker, date) the earliest arrival wins, or the latest with
     ``newest=True``. Only the buckets holding a ticker of the update are read
     and rewritten. Either merge is idempotent, so a retried step reaches the
-    same state. Returns an empty list, writing nothing, when no landed row is
-    usable.
+    same state. Without a usable landed row nothing is written.
+    """
+    rows = ingest.clean_bars(updates_raw).select(BAR_STATE_COLUMNS)
+    # One row for each ticker of the update, stored as the merge and the mart's rebuild both need it.
+    path = new_work_path(bars.spark, "updated-tickers")
+    write_table(rows.groupBy("ticker").agg(F.count(F.lit(1)).alias("rows")), path)
+    tickers = bars.spark.read.parquet(path)
+    bars.size_for(tickers.agg(F.sum("rows")).first()[0] or 0)
+    touched = bars.buckets_of(tickers)
+    if touched:
+        rows, current = bars.with_bucket(rows), bars.read_buckets(touched)
+        merged = rows if current is None else current.unionByName(rows)
+        kept = ingest.dedup_bars(merged, newest).select(*BAR_STATE_COLUMNS, bars.BUCKET)
+        bars.replace_buckets(kept, ["ticker", "date"])
+    return Update(touched, tickers.select("ticker"))
+
+
+def rebuild_bucketed_mart(bars: BucketedTable, marts: BucketedTable, update: Update, metadata: DataFrame) -> None:
+    """Rebuild the mart rows of every updated ticker from its whole bar history.
+
+    Other tickers in the touched buckets are copied as they are stored.
     """
-    rows = bars.with_bucket(ingest.clean_bars(updates_raw).select(BAR_STATE_COLUMNS))
-    touched = bars.buckets_of(rows)
-    if not touched:
-        return touched
-    current = bars.read_buckets(touched)
-    merged = rows if current is None else current.unionByName(rows)
-    kept = ingest.dedup_bars(merged, newest).select(*BAR_STATE_COLUMNS, bars.BUCKET)
-    bars.replace_buckets(kept, ["ticker", "date"])
-    return touched
-
-
-def rebuild_bucketed_mart(bars: BucketedTable, marts: BucketedTable, touched: list[int], metadata: DataFrame) -> None:
-    """Rebuild the mart rows of every ticker in the touched buckets from their whole bar history."""
-    history = bars.read_buckets(touched)
-    rebuilt = build_mart(history.select(schemas.MARKET_PRICE_COLUMNS), metadata)
-    marts.replace_buckets(marts.with_bucket(rebuilt), ["ticker", "date"])
+    marts.align_with(bars)
+    history = bars.read_buckets(update.buckets).join(update.tickers, "ticker", "left_semi")
+    rebuilt = marts.with_bucket(build_mart(history.select(schemas.MARKET_PRICE_COLUMNS), metadata))
+    stored = marts.read_buckets(update.buckets)
+    if stored is not None:
+        rebuilt = rebuilt.unionByName(stored.join(update.tickers, "ticker", "left_anti"))
+    marts.replace_buckets(rebuilt, ["ticker", "date"])
 
 
 def read_bucketed_mart(marts: BucketedTable, metadata: DataFrame) -> DataFrame:

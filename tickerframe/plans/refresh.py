@@ -40,8 +40,7 @@ def daily_refresh_replay(spark: SparkSession, base_dir: str, work: str | None =
     """Replay every loader run in start order as one daily refresh each; return the final mart.
 
     Each step upserts the run's downloads into the bar state (latest arrival
-    wins) and rebuilds the mart rows of the tickers in the hash buckets those
-    downloads touch, so after every step the stored mart equals a rebuild
+    wins) and rebuilds the mart rows of those tickers, so after every step the stored mart equals a rebuild
     over the bars applied so far, and a step costs what it touches. The loop
     is over loader runs, one small metadata row each; every step is a
     distributed job, and a step that is rerun reaches the same state.

@@ -169,16 +169,34 @@ class BucketedTable:
     half way has published nothing, so the table is as it was before, and a
     rerun starts from there. The cost of a step follows the keys it touches.
 
-    ``buckets`` holds for a new table; a stored one keeps its own number.
+    ``buckets`` holds for a new table; a stored one keeps its own number. A new
+    table without a given number gets it from :meth:`size_for`.
     """
 
     BUCKET = "key_bucket"
 
-    def __init__(self, spark: SparkSession, root: str, key: str = "ticker", buckets: int = 128):
+    # Rows that a bucket should hold when the table is new, and the fewest and most buckets.
+    BUCKET_ROWS = 1_000_000
+    FEWEST, MOST = 32, 16_384
+
+    def __init__(self, spark: SparkSession, root: str, key: str = "ticker", buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
-        self.buckets = (self._manifest() or {"buckets": buckets})["buckets"]
+        stored = self._manifest()
+        self.fixed = stored is not None or buckets is not None
+        self.buckets = stored["buckets"] if stored else buckets or self.FEWEST
+
+    def size_for(self, rows: int) -> None:
+        """Choose the number of buckets for a new table of about so many rows; others keep theirs."""
+        if not self.fixed:
+            self.buckets = min(max(rows // self.BUCKET_ROWS, self.FEWEST), self.MOST)
+            self.fixed = True
+
+    def align_with(self, other: BucketedTable) -> None:
+        """Take over the buckets of a table with the same keys, if this one is new."""
+        if self._manifest() is None:
+            self.buckets, self.fixed = other.buckets, True
 
     @property
     def data_path(self) -> str:

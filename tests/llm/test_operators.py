@@ -368,6 +368,57 @@ def test_left_out_parts_end_without_end_tags(page):
     assert article.main_text(page.format(long)) == f"{long.strip()}\n\n{long.strip()}"
 
 
+LONG = "A sentence that is long enough to be told from a menu, with more words than one has. " * 2
+STORY = f"<h1>Fish</h1><p>{LONG}</p><p>Short.</p><p>{LONG}</p>"
+STORY_TEXT = "\n\n".join(["Fish", LONG.strip(), "Short.", LONG.strip()])
+
+
+@pytest.mark.parametrize("page", [
+    "<body><form id=aspnet><div class=menu><ul><li><a href=/>Home</a></ul></div>{0}<footer>Imprint</footer></form></body>",
+    "<body class=page><div class='sidebar-right wide'><nav>Home</nav><div>{0}</div></div></body>",
+    "<body><div class=nav-fixed>{0}</div><footer>Imprint and some more words</footer></body>",
+    "<body><div>{0}</div><article><p>Read this next, it is short</p></article></body>",
+    "<body><div style='display: none'>{0}</div></body>",
+    "<body><div>Buy boats now</div><div>{0}</div><div>All about boats since 1950</div></body>",
+    "<body><ul><li><a>Home</a><li><a>Boats</a><li><a>Fish</a></ul>{0}<ul><li><a>Up</a><li><a>Next</a></ul></body>",
+    "<body><article>{0}</article><section id=comments>" + f"<p>{LONG}</p>" * 9 + "</section></body>",
+])
+def test_articles_are_found_whatever_the_page_calls_them(page):
+    assert article.main_text(page.format(STORY)) == STORY_TEXT
+
+
+def test_linked_headlines_and_named_parts_of_an_article_stay():
+    page = f"<body><h1><a href=/a>A linked headline</a></h1><p>{LONG}</p><p>{LONG}</p><p><a href=/b>A linked end</a></p></body>"
+    assert article.main_text(page) == f"A linked headline\n\n{LONG.strip()}\n\n{LONG.strip()}\n\nA linked end"
+    page = f"<article><h2 id=share-prices>Prices</h2><p>{LONG}</p><section id=search-engines><p>Engines.</p></section><p>{LONG}</p></article>"
+    assert article.main_text(page) == f"Prices\n\n{LONG.strip()}\n\nEngines.\n\n{LONG.strip()}"
+
+
+def test_surge_and_dive_points_match_the_definition():
+    draw = random.Random(14)
+    for _ in range(3000):
+        lengths = [draw.choice([0, 0, 0, 1, 9, 30, 100]) for _ in range(draw.randint(0, 25))]
+        sums = [sum(lengths[i : i + article.WINDOW]) for i in range(len(lengths))]
+        runs, run = [], []
+        for i, full in enumerate([*sums, 0]):
+            if full:
+                run.append(i)
+            else:
+                runs, run = runs + [run] * bool(run), []
+        least = min(article.SURGE, max(sums, default=0) / 2)
+        surging = [r for r in runs if max(sums[i] for i in r) >= least]
+        begin, end = article.surge_and_dive(lengths)
+        if not surging:
+            assert begin == end
+        else:
+            assert begin == next(i for i in surging[0] if lengths[i]) and end == surging[-1][-1] + 1
+
+
+def test_deep_and_broken_pages_end_soon():
+    assert article.main_text("<div>" * 50_000 + LONG + "</p>" * 50_000) == LONG.strip()
+    assert article.main_text("<p>" * 50_000 + LONG + "</div></li>" * 50_000) == LONG.strip()
+
+
 def test_licences_by_similarity():
     finder = licences.LicenceFinder()
     text = "Intro about boats.\n" + licences.MIT.replace("any person", "anyone") + "\nReleased under the MIT license!\nmore text here"

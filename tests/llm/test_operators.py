@@ -52,7 +52,7 @@ OPERATORS = {
     "personal data": privacy.find_personal_data,
     "sanitised": privacy.sanitise_documents,
     "shards": sharding.shard_documents,
-    "scores": lambda d: quality_classifier.score_documents(d, quality_classifier.fit_classifier([], [])),
+    "scores": lambda d: quality_classifier.score_documents(d, quality_classifier.CompressionClassifier(b" ", b" ", 0.0, 0.0)),
     "near copies": simhash.near_copy_groups,
     "without near copies": simhash.drop_near_copies,
     "chunks": chunks.compare_edited,
@@ -319,15 +319,34 @@ def test_ranges_of_empty_texts_are_cut_by_rows(spark, monkeypatch):
     assert sum(r.n for r in filled) == 3000 and max(r.n for r in filled) <= 2 * 200
 
 
-def test_classifier_tells_held_out_texts_apart():
+@pytest.mark.parametrize("header", ["", "The same long header of every document in this source. " * 40])
+def test_classifier_tells_held_out_texts_apart(spark, header):
     draw = random.Random(5)
-    good = [prose(draw, 100) for _ in range(80)]
-    bad = [" ".join("".join(draw.choice("#$%xyz") for _ in range(6)) for _ in range(100)) for _ in range(80)]
-    model = quality_classifier.fit_classifier(good[:60], bad[:60])
+    good = [header + prose(draw, 100) for _ in range(80)]
+    bad = [header + " ".join("".join(draw.choice("#$%xyz") for _ in range(6)) for _ in range(100)) for _ in range(80)]
+    rows = [(i, t, int(i < 60), 7) for i, t in enumerate([*good[:60], *bad[:60]])] + [(500, None, 1, 7), (501, "", 0, 7), (None, "", 1, 7)]
+    # Further columns with names that the operator might use itself.
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int, pick int")
+    model = quality_classifier.fit_classifier(table.drop("quality").withColumn("half", F.lit(1)), table.select("doc_id", "quality"))
     scores = model.scores([*good[60:], *bad[60:], ""])
     assert (scores[:20] > 0.5).all() and (scores[20:40] < 0.5).all() and 0 <= scores[40] <= 1
 
 
+def test_classifier_without_labels_gives_the_share_of_good_documents(spark, docs):
+    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (4, None)], "doc_id long, quality int")
+    assert quality_classifier.fit_classifier(docs, labels).scores(["any"])[0] == pytest.approx(3.5 / 4)
+    assert quality_classifier.fit_classifier(docs, labels.where("false")).scores([""])[0] == 0.5
+
+
+def test_passages_come_from_all_over_a_text(spark):
+    text = "".join(chr(0x4E00 + k) for k in range(10_000))
+    rows = spark.createDataFrame([(i, text) for i in range(50)], "id long, text string")
+    found = rows.select(quality_classifier._passages(F.col("text"), F.col("id"), 512).alias("p")).collect()
+    assert all(len(p) == 128 and p in text for r in found for p in r.p.split("\n"))
+    quarters = [ord(p[0]) - 0x4E00 for r in found for p in r.p.split("\n")]
+    assert all(abs(sum(q // 2500 == k for q in quarters) - 50) <= 5 for k in range(4))
+
+
 def test_edited_texts_keep_most_of_their_chunks(docs, texts):
     found = {r.doc_id: r for r in chunks.compare_edited(docs).collect()}
     plain = [t or "" for t in texts]

@@ -15,17 +15,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerframe.llm.corpus import read_table
 
-# Labelled documents of each class that are fitted to, at most, and the
-# characters of each that the driver reads of them.
+# Labelled documents of each class that are fitted to, at most.
 SAMPLE_ROWS = 2000
-SAMPLE_CHARACTERS = 4000
 
+# A dictionary is made of passages from all over the texts, so that what many texts begin with doesn't fill it.
 DICTIONARY_BYTES = 128 * 1024
+PASSAGE = 128
 LEVEL = 6
 
 # Texts are compressed in pieces of this size, so that the dictionaries rather
@@ -67,12 +67,6 @@ def _dictionary(content: bytes) -> zstandard.ZstdCompressionDict:
     return dictionary
 
 
-def _content(texts: list[str]) -> bytes:
-    """A dictionary's content: equal shares of all texts."""
-    share = max(DICTIONARY_BYTES // max(len(texts), 1), 64)
-    return b"\n".join(t.encode("utf-8", "surrogatepass")[:share] for t in texts)[-DICTIONARY_BYTES:]
-
-
 def _logistic(x: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     """Slope and intercept of greatest likelihood, slightly drawn to 0, by Newton's method."""
     scale = float(np.abs(x).max(initial=0)) or 1.0
@@ -84,33 +78,68 @@ def _logistic(x: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(weights[0] / scale), float(weights[1])
 
 
-def fit_classifier(good: list[str], bad: list[str], odds: float | None = None) -> CompressionClassifier:
-    """Dictionaries from every other text of each class, and the curve from the rest.
+def _passages(text: Column, key: Column, length: int) -> Column:
+    """About ``length`` characters of a text, from places spread over all of it; a shorter text whole."""
+    n = max(length // PASSAGE, 1)
+    size, room = min(length, PASSAGE), F.length(text) - min(length, PASSAGE)
+    within = F.pmod(F.xxhash64(key, F.lit("passage")), F.lit(1000)) / 1000
+    cut = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.substring(text, (room * (i + within) / n).cast("int") + 1, F.lit(size)))
+    return F.when(F.length(text) <= length, text).otherwise(F.array_join(cut, "\n"))
+
+
+def _size_differences(docs: DataFrame, model: CompressionClassifier) -> DataFrame:
+    """``(id, difference)`` for the whole text of each row of ``docs(id, text)``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = model.differences([t or "" for t in batch.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found)], ["id", "difference"])
+
+    return docs.select("id", "text").mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, difference double")
+
 
-    ``odds`` are those of a good document among all, where the samples' sizes
-    don't show them. Without texts of both classes the score is the share of
-    good ones, a half if there are none at all.
+def fit_classifier(
+    docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, id_col: str = "doc_id", text_col: str = "text"
+) -> CompressionClassifier:
+    """A classifier from the labelled documents; ``labels`` are ``(id_col, quality)``, 1 for good ones and 0 for bad.
+
+    Up to ``rows`` documents of each class are picked by a hash of their id.
+    Every other one gives passages to its class's dictionary, and the curve is
+    fitted to the whole texts of the rest. The odds of a good document are
+    those of all labels. Without two documents of each class the score is the
+    share of good ones, a half if there are none at all.
     """
-    if len(good) < 2 or len(bad) < 2:
-        return CompressionClassifier(b" ", b" ", 0.0, float(np.log((len(good) + 0.5) / (len(bad) + 0.5))))
-    model = CompressionClassifier(_content(good[::2]), _content(bad[::2]), 0.0, 0.0)
-    rest = good[1::2] + bad[1::2]
-    truth = np.array([1.0] * len(good[1::2]) + [0.0] * len(bad[1::2]))
-    slope, intercept = _logistic(model.differences(rest), truth)
-    if odds is not None:
-        intercept += float(np.log(odds * len(bad) / len(good)))
-    return CompressionClassifier(model.good, model.bad, slope, intercept)
-
-
-def training_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[str], list[str]]:
-    """Up to ``rows`` good and as many bad texts of ``labels(doc_id, quality)``, picked by a hash of the id."""
-    picked = labels.where("quality in (0, 1)").withColumn("pick", F.xxhash64("doc_id"))
-    classes = []
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    known = labels.where("quality in (0, 1)").select(F.col(id_col).alias("id"), "quality")
+    counts = {r.quality: r["count"] for r in known.groupBy("quality").count().collect()}
+    good, bad = counts.get(1, 0), counts.get(0, 0)
+    if min(good, bad) < 2:
+        return CompressionClassifier(b" ", b" ", 0.0, float(np.log((good + 0.5) / (bad + 0.5))))
+    picked = []
+    for quality in (1, 0):
+        first = known.where(F.col("quality") == quality).orderBy(F.xxhash64("id"), "id").limit(rows).collect()
+        picked += [(r.id, quality, place % 2) for place, r in enumerate(first)]
+    sample = docs.sparkSession.createDataFrame(picked, f"id {texts.schema['id'].dataType.simpleString()}, quality int, half int")
+    # At most 2 * rows ids are sent to the texts.
+    sampled = texts.join(F.broadcast(sample), "id")
+
+    dictionaries = []
     for quality in (1, 0):
-        ids = picked.where(F.col("quality") == quality).orderBy("pick", "doc_id").limit(rows).select("doc_id", "pick")
-        texts = docs.join(F.broadcast(ids), "doc_id").select("pick", "doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
-        classes.append([r.text or "" for r in sorted(texts.collect(), key=lambda r: (r.pick, r.doc_id))])
-    return classes[0], classes[1]
+        own = sampled.where((F.col("quality") == quality) & (F.col("half") == 0))
+        share = max(DICTIONARY_BYTES // max(sum(q == quality and not half for _, q, half in picked), 1), PASSAGE // 2)
+        found = own.select("id", _passages(F.col("text"), F.col("id"), share).alias("passages")).orderBy("id", "passages").collect()
+        content = b"\n".join(r.passages.encode("utf-8", "surrogatepass") for r in found)
+        dictionaries.append(content[-DICTIONARY_BYTES:] or b" ")
+
+    model = CompressionClassifier(*dictionaries, 0.0, 0.0)
+    rest = sampled.where("half = 1")
+    found = _size_differences(rest, model).join(F.broadcast(sample), "id").select("difference", "quality").collect()
+    truth = np.array([float(r.quality) for r in found])
+    if len(set(truth)) < 2:
+        return CompressionClassifier(b" ", b" ", 0.0, float(np.log(good / bad)))
+    slope, intercept = _logistic(np.array([r.difference for r in found]), truth)
+    intercept += float(np.log(good / bad * (truth == 0).sum() / (truth == 1).sum()))
+    return CompressionClassifier(*dictionaries, slope, intercept)
 
 
 def score_documents(
@@ -139,8 +168,5 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every stored document, fitted to labels outside the held-out third."""
     docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    known = labels.where(~held_out)
-    counts = {r.quality: r["count"] for r in known.where("quality in (0, 1)").groupBy("quality").count().collect()}
-    odds = counts[1] / counts[0] if len(counts) == 2 else None
-    model = fit_classifier(*training_sample(docs, known), odds)
+    model = fit_classifier(docs, labels.where(~held_out))
     return score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

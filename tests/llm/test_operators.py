@@ -265,6 +265,16 @@ def test_mix_meets_targets(spark):
     assert dict(zip(found.doc_id, found.taken)) == dict(zip(again.doc_id, again.taken))
 
 
+def test_mixed_rows_keep_columns_of_any_name(spark):
+    rows = [(i, "w " * (i % 9 + 1), "ab"[i % 2], 5, 6, 7) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_copies int, copies int, id int")
+    copies = {r.doc_id: r.copies for r in mixing.mix_documents(table).collect()}
+    found = mixing.mixed_documents(table)
+    assert found.columns == table.columns
+    expected = [row for row in rows for _ in range(copies[row[0]])]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_long_documents_do_not_take_a_source_off_its_target(spark):
     draw = random.Random(10)
     sizes = [("a", 5000)] + [("a", draw.randint(1, 90)) for _ in range(3000)]
@@ -288,8 +298,7 @@ def test_tokens_equal_the_library_encoder(docs, texts):
     library = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
     found = {r.doc_id: r for r in pieces.tokenise_documents(docs, pieces.default_model()).collect()}
     for i, text in enumerate(texts):
-        if text is None or len(text) < 15_000 or " " in text:
-            assert found[i].token_ids == library.encode(text or "") and found[i].n_tokens == len(found[i].token_ids)
+        assert found[i].token_ids == library.encode(text or "") and found[i].n_tokens == len(found[i].token_ids)
         assert found[i].decoded_equal
     words, draw = pieces.Vocabulary.load(pieces.default_model()), random.Random(9)
     odd = ["".join(draw.choice(["the", "ing", "  ", "s", "00", "\n", "==", " for", "ß", "漢", "\0"]) for _ in range(20)) for _ in range(500)]

@@ -97,7 +97,7 @@ GNU = {
 
 # Licences whose whole texts are in the folder licence_texts.
 WHOLE = (
-    "AGPL-3.0 Apache-2.0 Artistic-1.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC-BY-NC-4.0 CC-BY-SA-4.0 CC0-1.0 GFDL-1.2 "
+    "Apache-2.0 Artistic-1.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC-BY-SA-4.0 CC0-1.0 GFDL-1.2 "
     "GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 LGPL-3.0 MPL-1.1 MPL-2.0 Unlicense zlib"
 ).split()
 

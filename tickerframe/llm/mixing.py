@@ -187,10 +187,10 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "
 
     Rows that share an id, or have none, are taken equally often.
     """
-    copies = mix_documents(docs, id_col, source_col, text_col).groupBy(id_col).agg(F.max("copies").alias("mix_copies"))
-    taken = copies.where("mix_copies > 0").withColumnRenamed(id_col, "mix_id")
-    rows = docs.join(taken, F.col(id_col).eqNullSafe(F.col("mix_id")))
-    return rows.withColumn("mix_copies", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(docs.columns)
+    mix = mix_documents(docs, id_col, source_col, text_col).groupBy(F.col(id_col).alias("id")).agg(F.max("copies").alias("copies"))
+    same = F.col(f"docs.`{id_col}`").eqNullSafe(F.col("taken.id"))
+    rows = docs.alias("docs").join(mix.where("copies > 0").alias("taken"), same)
+    return rows.select(F.inline(F.array_repeat(F.struct(*(F.col(f"docs.`{c}`") for c in docs.columns)), F.col("taken.copies"))))
 
 
 def corpus_mix(spark: SparkSession, base_dir: str) -> DataFrame:

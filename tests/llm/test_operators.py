@@ -225,12 +225,25 @@ def disclosing_by_definition(texts: list[str]) -> dict[str, str]:
             bits = math.log2((sum(term in words for words in split) + 1) / len(beside))
             small = sum(term.lower() in words for words in split) if term != term.lower() else 0
             named = any(e["named"] for e in beside) and small <= 0.1 * sum(term in words for words in split)
-            elsewhere = len({e["context"] for e in beside}) > 1
+            contexts = {texts[i]: known[i][term]["context"] for i in own if term in known[i]}
+            elsewhere = len(set(contexts.values())) > max(1, len(contexts) / 2)
             if named and bits <= 2 or elsewhere and bits <= 1:
                 least[term] = min(bits, least.get(term, 9))
     return {term: "revealing" if bits <= 0.5 else "related" for term, bits in least.items()}
 
 
+def test_near_copies_with_an_address_keep_their_words(spark):
+    draw = random.Random(15)
+    words = [f"{draw.choice(WORDS)}{k}x".translate(str.maketrans("0123456789", "abcdefghij")) for k in range(200)]
+    rows = []
+    for i in range(60):
+        edited = [draw.choice(WORDS) if draw.random() < 0.05 else w for w in words]
+        rows.append((i, " ".join([*edited, "near@copies.example"])))
+    rows += [(i, " ".join(draw.choices(WORDS, k=40))) for i in range(60, 400)]
+    found = privacy.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum(r.spans.count("re") for r in found) == 0
+
+
 def test_disclosing_words_match_the_definition(spark):
     # Made-up names, numbers and addresses.
     draw = random.Random(13)

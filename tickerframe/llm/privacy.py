@@ -42,6 +42,9 @@ REMOVE_BITS = 0.5
 # Further texts, without the entity, in which each word is taken to stand: what is seen once may be chance.
 UNSEEN = 1
 
+# A word stands in different surroundings if it has more of them than this share of its texts with the entity.
+SPREAD = 0.5
+
 # A capitalised word is a name unless its lower-case form stands in more than this share of its texts.
 LOWER_SHARE = 0.1
 
@@ -189,15 +192,15 @@ def disclosing_words(texts: DataFrame, found: DataFrame) -> DataFrame:
     words = F.transform(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: F.btrim(w, F.lit(PUNCTUATION)))
     counts = texts.select(F.explode(F.array_distinct(words)).alias("term")).groupBy("term").agg(F.count("*").alias("n_t"))
     rare = personal.select("text_hash", "copies", F.inline("terms")).join(counts.where(F.col("n_t") + UNSEEN <= most), "term")
-    near = rare.alias("r").join(
-        groups.alias("g"), (F.col("r.text_hash") == F.col("g.text_hash")) & (F.col("n_t") + UNSEEN <= F.col("most"))
-    )
+    near = rare.join(groups, "text_hash").where(F.col("n_t") + UNSEEN <= F.col("most"))
     pairs = near.groupBy("group", "term").agg(
         F.sum("copies").alias("n_et"), F.first("n_t").alias("n_t"), F.bool_or("named").alias("named"),
-        (F.min("context") < F.max("context")).alias("elsewhere"),
+        F.count_distinct("context").alias("contexts"), F.count_distinct("text_hash").alias("texts"),
     )
     bits = F.log2((F.col("n_t") + UNSEEN) / F.col("n_et"))
-    telling = pairs.withColumn("bits", bits).where(
+    # Near copies repeat a word's surroundings but for a few edits.
+    elsewhere = (F.col("contexts") > 1) & (F.col("contexts") > SPREAD * F.col("texts"))
+    telling = pairs.withColumns({"bits": bits, "elsewhere": elsewhere}).where(
         (F.col("named") & (F.col("bits") <= NAME_BITS)) | (F.col("elsewhere") & (F.col("bits") <= OTHER_BITS))
     )
     terms = telling.groupBy("term").agg(

@@ -51,7 +51,7 @@ LOWER_SHARE = 0.1
 PUNCTUATION = ".,;:!?()[]\"'"
 
 # Bits for each word in the filter that texts are searched with, and the most bits it has.
-WORD_BITS, MOST_BITS = 16, 2**32
+WORD_BITS, MOST_BITS = 1024, 2**32
 
 # The part of an address from its @ on; what stands before is read backwards.
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")

@@ -319,6 +319,18 @@ def test_tokens_equal_the_library_encoder(docs, texts):
     assert ids.tolist() == [i for encoded in library.encode(odd) for i in encoded] and counts.sum() == len(ids)
 
 
+@pytest.mark.parametrize("parts", ["a", "ACGT", "abcdefghijklmnopqrstuvwxyz", ["tion", "ing", "pre", "ß", "漢", "=="]])
+def test_texts_without_spaces_equal_the_library_encoder(parts):
+    library = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
+    draw = random.Random(10)
+    long = "".join(draw.choice(parts) for _ in range(100_000))
+    texts = [long, "a few words", None, long[:70_000] + " end", long[5:40]]
+    ids, counts = pieces.Encoder(pieces.Vocabulary.load(pieces.default_model())).encode(texts)
+    wanted = [library.encode(text or "") for text in texts]
+    assert ids.tolist() == [i for encoded in wanted for i in encoded]
+    assert counts.tolist() == [len(encoded) for encoded in wanted]
+
+
 def test_shards_are_even_and_slots_gapless(docs, spark, monkeypatch):
     monkeypatch.setattr(sharding, "RANGE_ROWS", 200)
     draw = random.Random(2)

@@ -14,7 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import islice
 
 import numpy as np
@@ -36,6 +36,9 @@ CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*")
 # Characters of text that are encoded together.
 BATCH_CHARACTERS = 6_000_000
 
+# Where at most so many words reach on, each is walked by itself; arrays pay only for more.
+FEW_WORDS = 64
+
 NEVER = np.iinfo(np.int64).max
 
 
@@ -177,6 +180,27 @@ class Tables:
             )
         return good
 
+    @cached_property
+    def plain(self) -> tuple[dict[int, int], list[int], list[int], list[int]]:
+        """Merge orders by pair, and when and of what each piece is made, for looking up one at a time."""
+        orders = dict(zip(self.keys.tolist(), self.orders.tolist()))
+        return orders, self.made.tolist(), self.first.tolist(), self.last.tolist()
+
+    def follows(self, a: int, b: int) -> bool:
+        """What ``can_follow`` tells, for one pair."""
+        orders, made, first, last = self.plain
+        until_a = until_b = NEVER
+        while True:
+            order = orders.get(a * self.size + b, NEVER)
+            if order < until_a and order <= until_b:
+                return False
+            if made[a] < 0 and made[b] < 0:
+                return True
+            if made[a] > made[b]:
+                until_a, a = made[a], last[a]
+            else:
+                until_b, b = made[b], first[b]
+
 
 def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     """Positions of ``text`` by the ``depth`` characters from there on.
@@ -256,6 +280,9 @@ def accept_edges(edges: np.ndarray, offset: np.ndarray, tables: Tables) -> np.nd
     bounds = np.searchsorted(offset, np.arange(1, int(offset.max(initial=0)) + 2), sorter=by_offset)
     for distance, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist()), 1):
         ends = by_offset[a:b]
+        if distance > longest and len(ends) <= FEW_WORDS:
+            _accept_onwards(edges, offset, ends.tolist(), accepted, tables)
+            break
         options = edges[ends]
         while len(ends):
             column = np.argmax(options > 0, axis=1)
@@ -271,6 +298,35 @@ def accept_edges(edges: np.ndarray, offset: np.ndarray, tables: Tables) -> np.nd
     return accepted
 
 
+def _accept_onwards(edges: np.ndarray, offset: np.ndarray, ends: list[int], accepted: np.ndarray, tables: Tables) -> None:
+    """Fill in the pieces accepted from each of ``ends`` to the end of its chunk, one position after the other."""
+    longest = edges.shape[1]
+    follows = lru_cache(1 << 20)(tables.follows)
+    borders = np.nonzero(offset == 0)[0]
+    for first in ends:
+        options = edges[first : borders[np.searchsorted(borders, first)]]
+        row, column = np.nonzero(options)
+        choices = zip(row.tolist(), (column - longest).tolist(), options[row, column].tolist())
+        done = accepted[first - longest : first].tolist()
+        for position, back, piece in choices:
+            if position + longest == len(done) and follows(done[back], piece):
+                done.append(piece)
+        accepted[first : first + len(options)] = done[longest:]
+
+
+def _walk_back(accepted: np.ndarray, start: int, place: int, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and pieces of one chunk from ``place`` back to its ``start``."""
+    pieces = accepted[start : place + 1]
+    widths, places = width[pieces].tolist(), []
+    place -= start
+    while place > 0:
+        places.append(place)
+        place -= widths[place]
+    ends = np.array(places, np.int64)
+    token = pieces[ends]
+    return start + ends - width[token], token
+
+
 def encode_chunks(chunks: list[str], words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all chunks one after the other, and the number of each chunk's tokens."""
     tables = words.tables
@@ -287,12 +343,15 @@ def encode_chunks(chunks: list[str], words: Vocabulary) -> tuple[np.ndarray, np.
 
     # Walk back from the chunks' ends.
     place, chunk, found = start + length, np.arange(len(chunks)), []
-    while len(chunk):
+    while len(chunk) > FEW_WORDS:
         token = accepted[place]
         place = place - tables.width[token]
         found.append((chunk, place, token))
         more = place > start[chunk]
         place, chunk = place[more], chunk[more]
+    for number, end in zip(chunk.tolist(), place.tolist()):
+        places, token = _walk_back(accepted, int(start[number]), end, tables.width)
+        found.append((np.full(len(token), number), places, token))
     chunk, place, token = (np.concatenate(x) for x in zip(*found))
     by_place = np.argsort(place)
     chunk, place, token = chunk[by_place], place[by_place], token[by_place]

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerframe.operators import compare, history, mart as mart_ops, moments, momentum, quality, risk, series
+from tickerframe.operators import compare, history, levels, mart as mart_ops, moments, momentum, quality, risk, series
 from tickerframe.plans.loads import COMPANY_PROFILE_HISTORY_SQL, company_profile_history
 from tickerframe.plans.tables import BARS_SQL, BENCHMARK, MART_SQL, SERIES_SQL, bars, mart, mart_metrics, metadata
 from tickerframe.sources.sinks import publish_views, replace_table
@@ -47,6 +47,11 @@ def volatility_term_structure(spark: SparkSession, base_dir: str) -> DataFrame:
     return moments.volatility_term_structure(_returns(spark, base_dir))
 
 
+def volatility_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each ticker's lasting levels of volatility; every start after the first is a break."""
+    return levels.volatility_levels(_returns(spark, base_dir))
+
+
 def return_drawdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drawdown of cumulative return relative to its peak return."""
     df = series.return_drawdown(_cumulative(spark, base_dir), "return")

@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerframe.operators import compare, period, sectors, summaries
+from tickerframe.operators import compare, intervals, period, sectors, sketches, summaries
 from tickerframe.plans.tables import (
     AS_OF,
     BARS_SQL,
@@ -23,6 +23,7 @@ from tickerframe.plans.tables import (
     price_returns,
     slices,
 )
+from tickerframe.sources.sinks import new_work_path
 
 
 def lookback_slices(spark: SparkSession, base_dir: str, as_of: date | str = AS_OF) -> DataFrame:
@@ -42,6 +43,13 @@ def kpi_panel(
     return period.kpi_panel(slices(spark, base_dir, as_of), benchmark)
 
 
+def sharpe_intervals(
+    spark: SparkSession, base_dir: str, as_of: date | str = AS_OF, benchmark: str = BENCHMARK
+) -> DataFrame:
+    """Each period's Sharpe ratio with a 90 % interval, so that chance isn't read as skill."""
+    return intervals.sharpe_intervals(slices(spark, base_dir, as_of), benchmark)
+
+
 def period_drawdown_series(spark: SparkSession, base_dir: str, as_of: date | str = AS_OF) -> DataFrame:
     """Wealth, running peak and drawdown per ticker, range and date (peak from the first wealth)."""
     df = period.drawdown_series(slices(spark, base_dir, as_of), seed_peak=False)
@@ -151,6 +159,14 @@ def approx_sector_return_quantiles(spark: SparkSession, base_dir: str) -> DataFr
     return sectors.approx_return_quantiles(mart_metrics(spark, base_dir), metadata(spark, base_dir))
 
 
+def stored_return_quantiles(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Return quantiles per sector over the year up to each month, from monthly summaries stored at ``target``."""
+    target = target or new_work_path(spark, "return-sketches")
+    returns = price_returns(spark, base_dir)
+    sketches.month_sketches(returns, metadata(spark, base_dir)).write.parquet(target)
+    return sketches.trailing_quantiles(spark.read.parquet(target))
+
+
 def calendar_mismatch_report(spark: SparkSession, base_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
     """Per ticker, bars off the benchmark calendar and benchmark days it lacks."""
     return compare.calendar_mismatch(bars(spark, base_dir), benchmark)

@@ -10,6 +10,7 @@ measured size allows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,9 +20,9 @@ from tickerframe import schemas
 from tickerframe.operators import series
 
 
-def stage_prices(prices: DataFrame) -> DataFrame:
+def stage_prices(prices: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
     """Staged prices: the bar columns used by the models (no ``open``)."""
-    return prices.select("date", "ticker", "high", "low", "close", "volume")
+    return prices.select("date", *keys, "high", "low", "close", "volume")
 
 
 def stage_metadata(metadata: DataFrame) -> DataFrame:
@@ -34,11 +35,15 @@ def enrich_metadata(df: DataFrame, metadata: DataFrame) -> DataFrame:
     return df.join(metadata.select("ticker", "company_name", "sector", "industry"), "ticker", "left")
 
 
-def build_mart(prices: DataFrame, metadata: DataFrame) -> DataFrame:
-    """One mart row per bar: price, return, cumulative return, volatility, drawdown, Sharpe, CAGR."""
-    metrics = series.series_metrics(stage_prices(prices))
+def build_mart(prices: DataFrame, metadata: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
+    """One mart row per bar: price, return, cumulative return, volatility, drawdown, Sharpe, CAGR.
+
+    Several states of a ticker's history are series of their own when ``keys``
+    name what tells them apart; those columns follow the mart's.
+    """
+    metrics = series.series_metrics(stage_prices(prices, keys), keys)
     mart = enrich_metadata(metrics.withColumnRenamed("close", "price"), metadata)
-    return mart.select(schemas.MART_COLUMNS)
+    return mart.select(*schemas.MART_COLUMNS, *(k for k in keys if k != "ticker"))
 
 
 def intermediate_relations(prices: DataFrame, metadata: DataFrame) -> dict[str, DataFrame]:

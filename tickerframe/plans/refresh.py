@@ -10,7 +10,6 @@ and lineage is cut at every step.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerframe.operators import refresh
 from tickerframe.plans.tables import LANDED_BARS_SQL, landed, mart_sql, metadata
@@ -39,28 +38,22 @@ def incremental_mart_refresh(spark: SparkSession, base_dir: str, cutoff: str = "
 def daily_refresh_replay(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Replay every loader run in start order as one daily refresh each; return the final mart.
 
-    Each step upserts the run's downloads into the bar state (latest arrival
-    wins) and rebuilds the mart rows of those tickers, so after every step the stored mart equals a rebuild
-    over the bars applied so far, and a step costs what it touches. The loop
-    is over loader runs, one small metadata row each; every step is a
-    distributed job, and a step that is rerun reaches the same state.
+    Each run's refresh upserts its downloads into the bar state (latest
+    arrival wins) and rebuilds the mart rows of those tickers. The stored mart
+    keeps the result of every refresh, so it can be read as it was after any
+    run (:func:`tickerframe.operators.refresh.read_bucketed_mart`) and then
+    equals a rebuild over the bars applied so far. Tickers don't depend on one
+    another, so the refreshes of all runs are worked out side by side.
     """
     t = landed(spark, base_dir)
-    raw = t.price_bars
-    # One row per universe ticker, used by every step: kept in memory for the loop.
+    # One row per universe ticker.
     meta = metadata(spark, base_dir).cache()
     work = work or new_work_path(spark, "replay")
     bars = BucketedTable(spark, f"{work}/bars")
     marts = BucketedTable(spark, f"{work}/mart")
-    # Laid out by run once, so that each step reads only its own run's files.
-    by_run = f"{work}/by-run"
-    raw.hint("rebalance", "run_id").write.partitionBy("run_id").parquet(by_run)
-    raw = spark.read.schema(raw.schema).parquet(by_run)
-    runs = [row.run_id for row in t.load_runs.orderBy("started_at", "run_id").select("run_id").collect()]
-    for run_id in runs:
-        touched = refresh.upsert_bucketed_bars(bars, raw.where(F.col("run_id") == F.lit(run_id)), newest=True)
-        if touched:
-            refresh.rebuild_bucketed_mart(bars, marts, touched, meta)
+    touched = refresh.upsert_bucketed_bars(bars, t.price_bars, newest=True, runs=t.load_runs)
+    if touched:
+        refresh.rebuild_bucketed_mart(bars, marts, touched, meta)
     mart = refresh.read_bucketed_mart(marts, meta)
     meta.unpersist()
     return mart

@@ -66,3 +66,9 @@ def test_only_month_ends_are_reported(spark):
     with pytest.raises(ValueError):
         summaries.month_end_panels(rows, [dt.date(2024, 2, 28)], "^B")
     assert summaries.month_end_panels(rows, [dt.date(2024, 2, 29)], "^B").count() == 0
+
+
+def test_trailing_volatilities_sort_the_series_once(spark):
+    returns = series.daily_returns(spark.createDataFrame(series_of({"a": prices(50, 6)}), PRICES))
+    plan = moments.volatility_term_structure(returns)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") <= 2 and plan.count("Exchange hashpartitioning") == 1

@@ -1,81 +1,99 @@
-"""Count, mean and spread of returns that can be merged, and trailing frames made from them.
+"""Count, mean and spread of returns, as aggregates and over the trailing frames of a series.
 
-The moments of two stretches of a series give those of both together (the
-parallel variance formula), so long frames need not be computed from their
-rows again for every bar. The smallest and largest value go along: where they
-are equal the deviation is exactly 0, which rounding would otherwise blur.
+The smallest and largest value go along with the aggregates: where they are
+equal the deviation is exactly 0, which rounding would otherwise blur.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerframe.config import PERIODS_PER_YEAR
 
+# Trailing frames of one series that are held in memory together.
+FRAMES_AT_ONCE = 256
 
-def moments(value: str, over: Callable[[Column], Column] = lambda c: c) -> Column:
+
+def moments(value: str) -> Column:
     """Moments ``(n, mean, m2, low, high)`` of a column's non-NULL values, as an aggregate.
 
-    ``m2`` is the sum of squares about the mean. ``over`` puts each aggregate
-    over a window.
+    ``m2`` is the sum of squares about the mean.
     """
-    n = over(F.count(value))
+    n = F.count(value)
     return F.struct(
-        n.alias("n"), F.coalesce(over(F.avg(value)), F.lit(0.0)).alias("mean"),
-        F.coalesce(over(F.var_pop(value)) * n, F.lit(0.0)).alias("m2"),
-        over(F.min(value)).alias("low"), over(F.max(value)).alias("high"),
+        n.alias("n"), F.coalesce(F.avg(value), F.lit(0.0)).alias("mean"),
+        F.coalesce(F.var_pop(value) * n, F.lit(0.0)).alias("m2"),
+        F.min(value).alias("low"), F.max(value).alias("high"),
     )
 
 
-def merged(a: Column, b: Column) -> Column:
-    """Moments of two stretches together; a NULL stretch has no values."""
-    n = a["n"] + b["n"]
-    apart = b["mean"] - a["mean"]
-    both = F.struct(
-        n.alias("n"), F.when(n > 0, a["mean"] + apart * b["n"] / n).otherwise(0.0).alias("mean"),
-        F.when(n > 0, a["m2"] + b["m2"] + apart * apart * a["n"] * b["n"] / n).otherwise(0.0).alias("m2"),
-        F.least(a["low"], b["low"]).alias("low"), F.greatest(a["high"], b["high"]).alias("high"),
-    )
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(both)
-
-
 def deviation(m: Column) -> Column:
     """Sample deviation from moments; NULL with under two values, exactly 0 if all are equal."""
     return F.when(m["n"] >= 2, F.when(m["low"] == m["high"], 0.0).otherwise(F.sqrt(m["m2"] / (m["n"] - 1))))
 
 
-def trailing_moments(df: DataFrame, value: str, lengths: Sequence[int], keys: Sequence[str] = ("ticker",)) -> DataFrame:
-    """Add ``moments_<n>`` for each length: those of the last ``n`` rows of the series, this one included.
+def _alike(values: np.ndarray, valid: np.ndarray, n: int) -> np.ndarray:
+    """Whether all valid ones among the last ``n`` values up to each are equal."""
+    # The last place so far of a value that differs from the latest one.
+    places = np.flatnonzero(valid)
+    changed = np.flatnonzero(np.diff(values[places]) != 0)
+    other = np.full(len(values), -1)
+    other[places[changed + 1]] = places[changed]
+    return np.maximum.accumulate(other) <= np.maximum(np.arange(len(values)) - n, -1)
+
 
-    The work for each row does not depend on the lengths. A series is cut into
-    blocks of ``n`` rows, and moments run through each block forwards and
-    backwards. Any ``n`` rows in sequence are the end of one block and the
-    beginning of the next, so two of these running moments are merged. Values
-    outside a frame take no part in it and leave no rounding behind.
+def trailing_pairs(a: np.ndarray, b: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Number of pairs among the last ``n`` of two series, and sums of ``a*a``, ``b*b`` and ``a*b`` about the means.
+
+    A pair with a NaN takes a place but doesn't count. Each frame is computed
+    from its own values, so that those outside leave no rounding behind, and
+    has spread exactly 0 where all are equal.
     """
-    in_order = Window.partitionBy(*keys).orderBy("date")
-    df = df.withColumn("_row", F.row_number().over(in_order) - 1)
-    for n in lengths:
-        block = Window.partitionBy(*keys, F.floor(F.col("_row") / n))
-        for name, order in (("head", F.col("_row")), ("tail", F.col("_row").desc())):
-            running = block.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            df = df.withColumn(f"_{name}_{n}", moments(value, lambda c, w=running: c.over(w)))
-    ends = {n: F.lag(f"_tail_{n}", n - 1).over(in_order) for n in lengths}
-    df = df.withColumns({f"_end_{n}": end for n, end in ends.items()})
-    # The last row of a block has the whole frame in its own block.
-    split = {n: F.when(F.col("_row") % n != n - 1, F.col(f"_end_{n}")) for n in lengths}
-    df = df.withColumns({f"moments_{n}": merged(split[n], F.col(f"_head_{n}")) for n in lengths})
-    return df.drop("_row", *(f"_{part}_{n}" for part in ("head", "tail", "end") for n in lengths))
+    valid = ~(np.isnan(a) | np.isnan(b))
+    held = sliding_window_view(np.concatenate([np.zeros(n - 1), valid]), n)
+    counted = np.concatenate([np.zeros(n, np.int64), np.cumsum(valid)])
+    count = counted[n:] - counted[:-n]
+    series = [a] if a is b else [a, b]
+    frames = [sliding_window_view(np.concatenate([np.zeros(n - 1), np.where(valid, v, 0.0)]), n) for v in series]
+    sums = np.empty((3, len(a)))
+    for at in range(0, len(a), FRAMES_AT_ONCE):
+        part = slice(at, at + FRAMES_AT_ONCE)
+        size = np.maximum(count[part], 1)
+        apart = [(f[part] - (f[part].sum(axis=1) / size)[:, None]) * held[part] for f in frames]
+        for k, (x, y) in enumerate(((0, 0), (-1, -1), (0, -1)) if a is not b else ((0, 0),)):
+            sums[k, part] = np.einsum("ij,ij->i", apart[x], apart[y])
+    for k, v in enumerate(series):
+        sums[k, _alike(v, valid, n)] = 0.0
+    return count, sums[0], sums[1 if a is not b else 0], sums[2 if a is not b else 0]
+
+
+def trailing_deviation(values: np.ndarray, n: int) -> np.ndarray:
+    """Sample deviation of the last ``n`` values up to each one that aren't NaN; NaN with under two of them."""
+    count, spread, *_ = trailing_pairs(values, values, n)
+    return np.where(count >= 2, np.sqrt(spread / np.maximum(count - 1, 1)), np.nan)
 
 
 def volatility_term_structure(
     returns: DataFrame, lengths: Sequence[int] = (21, 63, 126, 252, 756), periods: int = PERIODS_PER_YEAR
 ) -> DataFrame:
-    """Annualised volatility over the last ``n`` bars of each ticker as ``vol_<n>``, side by side."""
-    df = trailing_moments(returns, "daily_return", lengths)
-    volatility = [(deviation(F.col(f"moments_{n}")) * F.lit(math.sqrt(periods))).alias(f"vol_{n}") for n in lengths]
-    return df.select("date", "ticker", *volatility)
+    """Annualised volatility over the last ``n`` bars of each ticker as ``vol_<n>``, side by side.
+
+    A task holds one ticker's returns at a time, one number per trading day,
+    so the rows are sorted once, however many lengths there are.
+    """
+
+    def of_ticker(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("date")
+        values = rows["daily_return"].to_numpy()
+        found = {f"vol_{n}": trailing_deviation(values, n) * math.sqrt(periods) for n in lengths}
+        return pa.table({"date": rows["date"], "ticker": rows["ticker"]} | {k: pa.array(v, mask=np.isnan(v)) for k, v in found.items()})
+
+    columns = ", ".join(["date date", "ticker string", *(f"vol_{n} double" for n in lengths)])
+    return returns.select("date", "ticker", "daily_return").groupBy("ticker").applyInArrow(of_ticker, columns)

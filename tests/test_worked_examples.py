@@ -228,3 +228,15 @@ def test_beta_months_and_falls_of_a_short_series(spark):
     falls = {r.ticker: r for r in risk.drawdown_episodes(wealth).collect()}
     assert tuple(falls["A"])[1:4] == (days[1], days[2], days[4]) and falls["A"].depth == pytest.approx(-0.1)
     assert falls["M"].recovery_date is None and falls["M"].length_days == 5
+
+
+def test_a_constant_price_has_beta_0_and_no_correlation(spark):
+    from tickerframe.operators import risk, series
+
+    rows = [(t, date(2024, 1, 1 + k), c) for k in range(9) for t, c in (("A", 5.0), ("M", 100.0 + k % 3), ("B", 50.0 + k % 3))]
+    returns = series.daily_returns(spark.createDataFrame(rows, "ticker STRING, date DATE, close DOUBLE"))
+    found = {(r.ticker, r.date.day): r for r in risk.rolling_beta(returns, "M", 4).collect()}
+    assert found["A", 9].pairs == 4 and found["A", 9].beta == 0 and found["A", 9].correlation is None
+    assert found["B", 9].correlation == pytest.approx(1.0, abs=1e-4)
+    # A constant benchmark gives neither.
+    assert {(r.beta, r.correlation) for r in risk.rolling_beta(returns, "A", 4).collect()} == {(None, None)}

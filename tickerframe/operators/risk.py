@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerframe.config import VOLATILITY_WINDOW
-from tickerframe.operators.series import ROUNDING, trailing
+from tickerframe.operators.moments import trailing_pairs
+from tickerframe.operators.series import ROUNDING
 
 # A bar is under water when its drawdown is below this; nearer ones are rounding.
 UNDER_WATER = -1e-9
@@ -18,26 +21,26 @@ def rolling_beta(returns: DataFrame, benchmark: str, window: int = VOLATILITY_WI
     Only bars on which both have a return count, ``pairs`` of them. Beta is
     NULL with under two pairs or a constant benchmark, the correlation also
     where the ticker's returns are constant. The benchmark's returns, one row
-    per trading day, are broadcast.
+    per trading day, are broadcast. A task holds one ticker's pairs at a time.
     """
-    market = returns.where(F.col("ticker") == benchmark).select("date", F.col("daily_return").alias("market"))
-    joined = returns.where(F.col("ticker") != benchmark).join(F.broadcast(market), "date", "left")
-    own = F.when(F.col("market").isNotNull(), F.col("daily_return"))
-    market_return = F.when(F.col("daily_return").isNotNull(), F.col("market"))
-    paired = joined.select("date", "ticker", own.alias("own"), market_return.alias("market"))
-    frame = trailing(window)
 
-    def varies(column: str) -> Column:
-        return F.min(column).over(frame) < F.max(column).over(frame)
+    def of_ticker(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("date")
+        found = trailing_pairs(rows["own"].to_numpy(), rows["market"].to_numpy(), window)
+        pairs, own, market, together = found
+        with np.errstate(divide="ignore", invalid="ignore"):
+            beta, correlation = together / market, together / (np.sqrt(own) * np.sqrt(market))
+        unknown = (pairs < 2) | (market == 0)
+        return pa.table({
+            "date": rows["date"], "ticker": rows["ticker"], "pairs": pairs,
+            "beta": pa.array(beta, mask=unknown), "correlation": pa.array(correlation, mask=unknown | (own == 0)),
+        })
 
-    beta = F.covar_pop("own", "market").over(frame) / F.var_pop("market").over(frame)
-    correlation = F.corr("own", "market").over(frame)
-    return paired.select(
-        "date",
-        "ticker",
-        F.count("own").over(frame).alias("pairs"),
-        F.when(varies("market"), beta).alias("beta"),
-        F.when(varies("market") & varies("own"), correlation).alias("correlation"),
+    market = returns.where(F.col("ticker") == benchmark).select("date", F.col("daily_return").alias("market"))
+    joined = returns.where(F.col("ticker") != benchmark).join(F.broadcast(market), "date", "left")
+    paired = joined.select("date", "ticker", F.col("daily_return").alias("own"), "market")
+    return paired.groupBy("ticker").applyInArrow(
+        of_ticker, "date date, ticker string, pairs long, beta double, correlation double"
     )
 
 

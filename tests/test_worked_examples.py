@@ -240,3 +240,14 @@ def test_a_constant_price_has_beta_0_and_no_correlation(spark):
     assert found["B", 9].correlation == pytest.approx(1.0, abs=1e-4)
     # A constant benchmark gives neither.
     assert {(r.beta, r.correlation) for r in risk.rolling_beta(returns, "A", 4).collect()} == {(None, None)}
+
+
+def test_facts_are_carried_without_reading_the_rest_of_a_series_for_each_row(spark):
+    from tickerframe.operators import history
+
+    rows = spark.createDataFrame([("A", date(2024, 1, k)) for k in (1, 3, 5)], "ticker STRING, date DATE")
+    facts = spark.createDataFrame([("A", date(2024, 1, 2), 1, "x"), ("A", date(2024, 1, 4), 2, "y")], "ticker STRING, date DATE, n INT, s STRING")
+    found = history.carry_forward(rows, facts, ["s"], order="n")
+    assert [(r.s, r.assumed) for r in found.orderBy("date").collect()] == [("x", True), ("x", False), ("y", False)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "currentrow$(), unboundedfollowing$()" not in plan and "unboundedfollowing$()" in plan

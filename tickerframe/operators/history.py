@@ -27,11 +27,11 @@ def carry_forward(rows: DataFrame, facts: DataFrame, columns: Sequence[str], ord
     # Facts come before the rows of their day.
     in_order = Window.partitionBy(key).orderBy("date", F.col("_fact").isNull(), "_fact._order")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    later = in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     known = stacked.withColumns({
         "_is_row": F.col("_fact").isNull(),
         "_known": F.last("_fact", ignorenulls=True).over(so_far),
-        "_first": F.first("_fact", ignorenulls=True).over(later),
+        "_first": F.first("_fact", ignorenulls=True).over(whole),
     })
     return known.where("_is_row").select(
         *rows.columns, *(F.coalesce("_known", "_first")[c].alias(c) for c in columns),

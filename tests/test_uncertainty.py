@@ -56,6 +56,14 @@ def test_levels_cost_as_little_as_with_every_start_tried(seed):
     assert cut_cost(returns, starts) == pytest.approx(least_cost(returns, shortest), abs=1e-5)
 
 
+def test_levels_are_sought_for_many_ends_at_once(monkeypatch):
+    rounds, least = [], np.argmin
+    monkeypatch.setattr(levels.np, "argmin", lambda *a, **k: rounds.append(1) or least(*a, **k))
+    draw = random.Random(1)
+    assert levels.level_starts(np.array([draw.gauss(0, 0.02) for _ in range(900)]))[0] == 0
+    assert len(rounds) <= 900 / levels.SHORTEST_LEVEL + 1
+
+
 def test_levels_hold_every_return_once(spark):
     draw = random.Random(3)
     rows = [("a", day(k), draw.gauss(0, 0.005 if k < 100 else 0.05)) for k in range(200)]

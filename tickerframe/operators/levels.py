@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickerframe.config import PERIODS_PER_YEAR
@@ -32,23 +32,33 @@ def level_starts(returns: np.ndarray, shortest: int = SHORTEST_LEVEL, charge: fl
     same as with every start kept.
     """
     n = len(returns)
-    # Wide sums, so that a huge return leaves the small ones their digits.
-    centred = (returns - np.median(returns)).astype(np.longdouble)
+    centred = returns - np.median(returns)
+    # Wide sums where a huge return would leave the small ones too few digits.
+    if not np.sum(centred**2) < 10:
+        centred = centred.astype(np.longdouble)
     total = np.concatenate([[0], np.cumsum(centred)])
     square = np.concatenate([[0], np.cumsum(centred**2)])
     further = charge * math.log(n)
     best, before = np.full(n + 1, -further), np.zeros(n + 1, np.int64)
-    starts, until = np.array([0]), np.array([n + 1])
-    for end in range(shortest, n + 1):
-        if end >= 2 * shortest:
-            starts, until = np.append(starts, end - shortest), np.append(until, n + 1)
-        size = end - starts
-        variance = (square[end] - square[starts]) / size - ((total[end] - total[starts]) / size) ** 2
-        cost = best[starts] + size * np.log(np.maximum(variance.astype(float), 0) + LEAST_VARIANCE)
-        cheapest = int(np.argmin(cost))
-        best[end], before[end] = cost[cheapest] + further, starts[cheapest]
-        until = np.where(cost > best[end], np.minimum(until, end + shortest), until)
-        starts, until = starts[until > end + 1], until[until > end + 1]
+    starts = np.array([0])
+    # The ends of one round lie so near that none of them can start a level that ends at another.
+    for first in range(shortest, n + 1, shortest):
+        ends = np.arange(first, min(first + shortest, n + 1))
+        fresh = np.arange(max(first - shortest, shortest), ends[-1] - shortest + 1)
+        # Up to its first end a fresh start would have too short a level.
+        starts = np.append(starts, fresh)
+        size = (ends[:, None] - starts).astype(float)
+        too_short = size < shortest
+        size[too_short] = 1
+        mean = (total[ends, None] - total[starts]) / size
+        variance = (square[ends, None] - square[starts]) / size - mean * mean
+        cost = best[starts] + size * np.log(np.maximum(variance.astype(float, copy=False), 0) + LEAST_VARIANCE)
+        cost[too_short] = np.inf
+        cheapest = np.argmin(cost, axis=1)
+        best[ends], before[ends] = cost[np.arange(len(ends)), cheapest] + further, starts[cheapest]
+        # Only a start that is dearer at the first end is out for the whole next round.
+        out = (cost[0] > best[first]) & ~too_short[0]
+        starts = starts[~out]
     found, end = [], n
     while end > 0:
         end = int(before[end])
@@ -56,18 +66,24 @@ def level_starts(returns: np.ndarray, shortest: int = SHORTEST_LEVEL, charge: fl
     return found[::-1]
 
 
-def _levels(rows: pd.DataFrame) -> pd.DataFrame:
+def _levels(rows: pa.Table) -> pa.Table:
     """The levels of one ticker's returns."""
-    rows = rows.sort_values("date")
-    returns, dates = rows["daily_return"].to_numpy(), rows["date"].to_numpy()
-    starts = level_starts(returns)
-    found = []
-    for number, (a, b) in enumerate(zip(starts, [*starts[1:], len(returns)]), 1):
-        own = returns[a:b]
+    rows = rows.sort_by("date")
+    returns, dates = rows["daily_return"].to_numpy(), rows["date"]
+    starts = np.array(level_starts(returns))
+    ends = np.append(starts[1:], len(returns))
+    volatility = []
+    for own in (returns[a:b] for a, b in zip(starts, ends)):
         deviation = None if len(own) < 2 else 0.0 if np.ptp(own) == 0 else float(np.std(own, ddof=1))
-        volatility = None if deviation is None else deviation * math.sqrt(PERIODS_PER_YEAR)
-        found.append((rows["ticker"].iat[0], number, dates[a], dates[b - 1], b - a, volatility))
-    return pd.DataFrame(found, columns=["ticker", "level", "start_date", "end_date", "days", "volatility"])
+        volatility.append(None if deviation is None else deviation * math.sqrt(PERIODS_PER_YEAR))
+    return pa.table({
+        "ticker": rows["ticker"].take(starts),
+        "level": pa.array(range(1, len(starts) + 1), pa.int32()),
+        "start_date": dates.take(starts),
+        "end_date": dates.take(ends - 1),
+        "days": ends - starts,
+        "volatility": pa.array(volatility, pa.float64()),
+    })
 
 
 def volatility_levels(returns: DataFrame) -> DataFrame:
@@ -78,4 +94,4 @@ def volatility_levels(returns: DataFrame) -> DataFrame:
     one ticker's returns at a time, one number per trading day.
     """
     rows = returns.where("daily_return IS NOT NULL").select("ticker", "date", "daily_return")
-    return rows.groupBy("ticker").applyInPandas(_levels, LEVEL_COLUMNS)
+    return rows.groupBy("ticker").applyInArrow(_levels, LEVEL_COLUMNS)

@@ -72,3 +72,10 @@ def test_trailing_volatilities_sort_the_series_once(spark):
     returns = series.daily_returns(spark.createDataFrame(series_of({"a": prices(50, 6)}), PRICES))
     plan = moments.volatility_term_structure(returns)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") <= 2 and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_slices_that_share_a_month_dont_multiply_its_summary(spark):
+    returns = series.daily_returns(spark.createDataFrame(series_of({"^B": prices(200, 7)}), PRICES)).withColumnRenamed("close", "price")
+    found = summaries.month_end_panels(returns.select("ticker", "date", "price", "daily_return"), [dt.date(2021, 6, 30)], "^B")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 5 and "as_of" not in "".join(line for line in plan.splitlines() if "Sort [" in line or "Window [" in line)

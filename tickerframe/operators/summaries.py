@@ -13,6 +13,8 @@ import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,28 +49,63 @@ def month_parts(rows: DataFrame, starts: Sequence[date]) -> DataFrame:
     )
 
 
-def merge_parts(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One summary for each key from its parts, which follow one another by ``start``."""
-    before = Window.partitionBy(*keys).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
-    n, mean = F.col("returns.n"), F.col("returns.mean")
-    parts = parts.withColumns({
-        "wealth": F.coalesce(F.product("growth").over(before), F.lit(1.0)),
-        "mean": F.try_divide(F.sum(n * mean).over(whole), F.sum(n).over(whole)),
-    })
-    parts = parts.withColumn("top", F.max(F.col("wealth") * F.col("high")).over(before))
-    # The worst fall lies within a part, or from the highest wealth before a part to the lowest in it.
-    fall = F.least("fall", F.try_divide(F.col("wealth") * F.col("low"), F.col("top")) - 1)
-    apart = mean - F.col("mean")
-    returns = F.struct(
-        F.sum(n).alias("n"), F.first("mean").alias("mean"), F.sum(F.col("returns.m2") + n * apart * apart).alias("m2"),
-        F.min("returns.low").alias("low"), F.max("returns.high").alias("high"),
-    )
-    return parts.groupBy(*keys).agg(
-        F.min(fall).alias("fall"), returns.alias("returns"),
-        F.min("first_date").alias("first_date"), F.min_by("first_price", "start").alias("first_price"),
-        F.max("last_date").alias("last_date"), F.max_by("last_price", "start").alias("last_price"),
+MERGED = (
+    "ticker string, as_of date, range string, n long, mean double, m2 double, low double, high double, fall double, "
+    "first_date date, last_date date, first_price double, last_price double"
+)
+
+
+def merge_parts(parts: DataFrame, slices: Sequence[tuple[date, str, Sequence[date]]]) -> DataFrame:
+    """One summary for each ticker and slice that it has parts of.
+
+    A slice is ``(as_of, range, starts)``, its parts following one another by
+    ``start``. A task holds the parts of one ticker at a time, so the many
+    slices that share a part don't multiply it.
+    """
+    begins = np.array([s for *_, starts in slices for s in starts], "datetime64[D]")
+    bounds = np.cumsum([0, *(len(starts) for *_, starts in slices)])
+
+    def of_ticker(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("start")
+        column = {c: rows[c].to_numpy() for c in ("growth", "top", "bottom", "fall", "n", "mean", "m2", "low", "high")}
+        own = rows["start"].to_numpy().astype("datetime64[D]")
+        place = np.minimum(np.searchsorted(own, begins), len(own) - 1)
+        stored = own[place] == begins
+        found, first, last, chosen = [], [], [], []
+        for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
+            at = place[a:b][stored[a:b]]
+            if not len(at):
+                continue
+            growth, top, bottom, fall, n, mean, m2, low, high = (c[at] for c in column.values())
+            wealth = np.cumprod(np.concatenate([[1.0], np.where(np.isnan(growth), 1.0, growth)]))[:-1]
+            highest = np.fmax.accumulate(wealth * top)[:-1]
+            highest[highest == 0] = np.nan
+            # The worst fall lies within a part, or from the highest wealth before a part to the lowest in it.
+            worst = np.fmin.reduce(np.concatenate([fall, (wealth * bottom)[1:] / highest - 1]))
+            count = n.sum()
+            whole = (n * mean).sum() / count if count else 0.0
+            spread = (m2 + n * (mean - whole) ** 2).sum()
+            found.append((count, whole, spread, np.fmin.reduce(low), np.fmax.reduce(high), worst))
+            first.append(at[0])
+            last.append(at[-1])
+            chosen.append(k)
+        figures = np.array(found, float).reshape(-1, 6).T
+        known = {c: pa.array(v, mask=np.isnan(v)) for c, v in zip(("mean", "m2", "low", "high", "fall"), figures[1:])}
+        first, last = pa.array(first, pa.int64()), pa.array(last, pa.int64())
+        return pa.table({
+            "ticker": rows["ticker"].take(first),
+            "as_of": pa.array([slices[k][0] for k in chosen], pa.date32()),
+            "range": pa.array([slices[k][1] for k in chosen], pa.string()),
+            "n": figures[0].astype(np.int64), **known,
+            "first_date": rows["first_date"].take(first), "last_date": rows["last_date"].take(last),
+            "first_price": rows["first_price"].take(first), "last_price": rows["last_price"].take(last),
+        })
+
+    flat = parts.select(
+        "ticker", "start", "growth", F.col("high").alias("top"), F.col("low").alias("bottom"), "fall",
+        *("returns." + c for c in ("n", "mean", "m2", "low", "high")), "first_date", "last_date", "first_price", "last_price",
     )
+    return flat.groupBy("ticker").applyInArrow(of_ticker, MERGED)
 
 
 def month_end_panels(
@@ -91,15 +128,17 @@ def month_end_panels(
         if next_month(as_of) - as_of != timedelta(days=1):
             raise ValueError(f"{as_of} is not the end of a month")
         for label, days in ranges:
-            start = as_of - timedelta(days=days)
-            while start <= as_of:
-                slices.append((as_of, label, start))
-                start = next_month(start)
+            starts = [as_of - timedelta(days=days)]
+            while next_month(starts[-1]) <= as_of:
+                starts.append(next_month(starts[-1]))
+            slices.append((as_of, label, starts))
     if not slices:
         raise ValueError("no month ends")
-    calendar = rows.sparkSession.createDataFrame(slices, "as_of date, range string, start date")
-    parts = month_parts(rows, [start for *_, start in slices]).join(F.broadcast(calendar), "start")
-    merged = merge_parts(require_benchmark(parts, benchmark, SNAPSHOT_KEYS), SNAPSHOT_KEYS)
+    parts = month_parts(rows, [start for *_, starts in slices for start in starts])
+    # Filtered before it is merged, so that only the benchmark's bars are read for it.
+    own = merge_parts(parts.where(F.col("ticker") == benchmark), slices)
+    merged = require_benchmark(merge_parts(parts, slices), benchmark, SNAPSHOT_KEYS, own)
+    merged = merged.withColumn("returns", F.struct("n", "mean", "m2", "low", "high"))
     risk = deviation(F.col("returns"))
     excess = F.col("returns.mean") - F.lit(float(rf) / periods)
     return kpi_columns(

@@ -49,6 +49,24 @@ def test_vendor_bars_find_columns_by_name_and_keep_the_first_landed(spark):
     assert sorted(map(tuple, vendor.rejected_files(files).collect())) == [(3, "BB"), (4, "BB"), (5, "CC")]
 
 
+def test_column_places_are_found_once_per_file_not_per_line(spark):
+    bars = vendor.vendor_bars(spark.createDataFrame(FILES, schemas.VENDOR_FILES))
+    plan = bars._jdf.queryExecution().executedPlan().toString()
+    of_lines, of_files = plan.split("Generate posexplode", 1)
+    assert "array_position" not in of_lines and "array_position" in of_files
+
+
+def test_vendor_files_without_text_or_ticker_and_with_short_lines(spark):
+    # Made-up exports.
+    rows = [
+        (1, "AA", at(1), None),
+        (2, None, at(1), "open,date,close,volume\n1,2024-01-02\n\n2,2024-01-03,3,4,5\n,,,"),
+        (None, None, None, "date,close\n2024-01-03,7"),
+    ]
+    bars = vendor.vendor_bars(spark.createDataFrame(rows, schemas.VENDOR_FILES)).orderBy("date").collect()
+    assert [(b.date.day, b.ticker, b.open, b.close, b.volume) for b in bars] == [(2, None, 1.0, None, None), (3, None, None, 7.0, None)]
+
+
 def test_publishing_without_a_bar_keeps_the_previous_bars(spark, tmp_path):
     target, rejects = str(tmp_path / "bars"), str(tmp_path / "rejects")
     full = landing(spark, tmp_path / "full", FILES)

vendor_file_load: find each column's place once per vendor file

Symptom: Loading vendor export files took far more CPU than splitting their lines into bars needs.
Evidence: The scan stage used 49 of 51 task seconds over the large input; for every cell of every line it searched the column names several times over, in a very large generated method.
Fix: The places of the columns are looked up once per file, before its lines are taken apart, and cells are read by place.
Effect: at 1 GB of input CPU 1101 -> 330 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 90 -> 20 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5538 -> 1194 s, shuffle 2.68 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 375 -> 76 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1081 -> 347 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 84 -> 22 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -41,21 +41,21 @@ def vendor_bars(files: DataFrame) -> DataFrame:
     Columns are found by name, whatever their order. Lines without a readable
     date are skipped, and cells that are absent or no finite number are NULL.
     """
-    exports = _with_lines(files).where(_is_export())
-    lines = exports.select("ticker", "landed_at", "file_id", "names", F.posexplode("lines").alias("line_no", "line"))
-    rows = lines.where("line_no > 0").withColumn("cells", F.split("line", ","))
-
-    def cell(name: str) -> Column:
-        place = F.array_position("names", name).cast("int")
-        return F.when(place > 0, F.get("cells", place - 1))
-
-    bars = rows.select(
-        trading_day(cell("date")).alias("date"),
+    named = ["date", *PRICE_COLUMNS, "volume", "dividends", "stock_splits"]
+    # A column's place is the same in all lines of a file, so it is looked up once, before the lines are taken apart.
+    places = [(F.array_position("names", name) - 1).cast("int").alias(f"{name}_at") for name in named]
+    exports = _with_lines(files).where(_is_export()).select("ticker", "landed_at", "file_id", "lines", *places)
+    lines = exports.select("*", F.posexplode("lines").alias("line_no", "line")).where("line_no > 0")
+    # NULL for the place -1 of an absent column, and for places after a short line's end.
+    texts = lines.withColumn("cells", F.split("line", ",")).withColumns({name: F.get("cells", f"{name}_at") for name in named})
+
+    bars = texts.select(
+        trading_day("date").alias("date"),
         "ticker",
-        *[finite_number(cell(name)).alias(name) for name in PRICE_COLUMNS],
-        whole_number(cell("volume")).alias("volume"),
-        finite_number(cell("dividends")).alias("dividends"),
-        finite_number(cell("stock_splits")).alias("stock_splits"),
+        *[finite_number(name).alias(name) for name in PRICE_COLUMNS],
+        whole_number("volume").alias("volume"),
+        finite_number("dividends").alias("dividends"),
+        finite_number("stock_splits").alias("stock_splits"),
         "landed_at",
         "file_id",
         "line_no",
